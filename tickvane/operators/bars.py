@@ -19,7 +19,7 @@ def bar_end(ts: Column | str, every: str = EVERY, offset: str = OFFSET) -> Colum
 
 
 def trade_bars(trades: DataFrame, every: str = EVERY, offset: str = OFFSET,
-               tie: str = "trade_id", dedupe: bool = True) -> DataFrame:
+               tie: str | tuple[str, ...] = "trade_id", dedupe: bool = True) -> DataFrame:
     """Per symbol, window and UTC trade date: last price and total volume.
 
     ``ts`` is the window end; a window spanning midnight yields two rows with
@@ -29,14 +29,16 @@ def trade_bars(trades: DataFrame, every: str = EVERY, offset: str = OFFSET,
 
     Plan: a hash aggregate by trade (map-side partial distinct), then a hash
     aggregate by bar with partial aggregation, so only per-bar partials cross
-    the second shuffle. The ordering key is a fixed-width decimal so that
-    ``max_by`` stays on the hash aggregate.
+    the second shuffle. With one tie column the ordering key is a fixed-width
+    decimal so that ``max_by`` stays on the hash aggregate; several tie columns
+    order by a struct.
     """
     t = trades.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
+    key = time_id_key("ts", tie) if isinstance(tie, str) else F.struct("ts", *tie)
     if dedupe:
         t = distinct_trades(t)
     return (
         t.groupBy("symbol", bar_end("ts", every, offset).alias("ts"), utc_day("ts").alias("trade_date"))
-        .agg(F.max_by("price", time_id_key("ts", tie)).alias("price"), exact_sum("volume").alias("volume"))
+        .agg(F.max_by("price", key).alias("price"), exact_sum("volume").alias("volume"))
         .select("symbol", "ts", "trade_date", "price", "volume")
     )
