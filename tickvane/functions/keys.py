@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHIFT = F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))")
-_BIAS = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
+
+def _decimal(digits: str) -> Column:
+    return F.expr(f"CAST({digits} AS DECIMAL(38,0))")
 
 
 def time_id_key(ts: Column | str, ident: Column | str) -> Column:
@@ -18,7 +19,8 @@ def time_id_key(ts: Column | str, ident: Column | str) -> Column:
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     i = F.col(ident) if isinstance(ident, str) else ident
-    return F.unix_micros(t).cast("decimal(38,0)") * _SHIFT + (i.cast("decimal(38,0)") + _BIAS)
+    shift, bias = _decimal("100000000000000000000"), _decimal("9223372036854775808")
+    return F.unix_micros(t).cast("decimal(38,0)") * shift + (i.cast("decimal(38,0)") + bias)
 
 
 def uniform(*parts: Column | str) -> Column:

@@ -61,6 +61,6 @@ def adjust_sentiment(label: Column | str, p: Column | str, key: Column | str, se
 
 def encode_label(label: Column | str) -> Column:
     """negative, neutral, positive (trimmed, any case) to 0, 1, 2; anything else NULL."""
-    c = F.lower(F.trim(F.col(label) if isinstance(label, str) else label))
+    c = F.lower(F.regexp_replace(F.col(label) if isinstance(label, str) else label, r"^\s+|\s+$", ""))
     return (F.when(c == "negative", F.lit(0)).when(c == "neutral", F.lit(1))
             .when(c == "positive", F.lit(2)).otherwise(F.lit(None).cast("int")))

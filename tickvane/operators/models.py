@@ -151,9 +151,16 @@ def best_run(runs: DataFrame) -> DataFrame:
     return runs.orderBy(F.col("rmse").asc(), F.col("run_date").asc(), F.col("line_no").asc()).limit(1)
 
 
-def promote_model(runs: DataFrame) -> DataFrame:
-    """The candidate (latest line) if strictly better than every earlier run, else the best earlier run."""
-    cand = runs.orderBy(F.col("line_no").desc()).limit(1)
+def promote_model(runs: DataFrame, candidate_id: int | None = None) -> DataFrame:
+    """The candidate if strictly better than every earlier run, else the best earlier run.
+
+    The candidate is the run with ``line_no == candidate_id``, or the latest
+    line when no id is given; all other runs are the earlier runs.
+    """
+    if candidate_id is None:
+        cand = runs.orderBy(F.col("line_no").desc()).limit(1)
+    else:
+        cand = runs.filter(F.col("line_no") == F.lit(candidate_id))
     earlier = runs.join(cand.select("line_no"), "line_no", "left_anti")
     floor = earlier.agg(F.min("rmse").alias("m")).scalar()
     wins = F.coalesce(F.col("rmse") < floor, F.lit(True))

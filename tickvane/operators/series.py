@@ -121,12 +121,14 @@ def minmax_inverse(x: Column | str, lo: Column | str = "lo", hi: Column | str =
     return cx * (chi - clo) + clo
 
 
-def supervised_windows(scaled: DataFrame, size: int = WINDOW, value: str = "x") -> DataFrame:
+def supervised_windows(scaled: DataFrame, size: int = WINDOW, value: str = "x",
+                       by: tuple[str, ...] = ("symbol", "split")) -> DataFrame:
     """Features f1..f<size> = the previous ``size`` values (oldest first), label = the current value.
 
-    Built within (symbol, split), so a window never crosses from train to test.
+    Built within ``by`` (symbol and split; add ``streak`` so that a window never
+    spans two runs), so a window never crosses from train to test.
     """
-    w = Window.partitionBy("symbol", "split").orderBy("day")
+    w = Window.partitionBy(*by).orderBy("day")
     cols = [F.lag(value, size - i).over(w).alias(f"f{i + 1}") for i in range(size)]
     out = scaled.select("*", *cols, F.row_number().over(w).alias("_n"))
     return out.filter(F.col("_n") > size).drop("_n").withColumn("label", F.col(value))

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # A token: a run of letters, digits and apostrophes starting with a letter or digit,
 # or one character that is neither a letter, a digit nor white space.
 TOKEN = r"(?U)[\p{L}\p{N}][\p{L}\p{N}']*|[^\p{L}\p{N}\s]"
-# A vocabulary term: a lower-cased run of two or more word characters.
-TERM = r"(?U)\w{2,}"
+# A vocabulary term: a lower-cased run of two or more letters, digits or underscores.
+TERM = r"[\p{L}\p{N}_]{2,}"
 # Lexicon tags that mark stop words (determiners and prepositions).
 STOP_TAGS = ["DT", "IN"]
 # Largest lexicon or vocabulary inlined as a literal map expression.
