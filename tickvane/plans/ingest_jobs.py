@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators import bars, models, quality
+from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
 from tickvane.session import run_folder
 from tickvane.sources import files, stores
 from tickvane.sources.json_messages import parse_bar_messages, parse_news_responses, parse_trade_frames
@@ -67,6 +68,9 @@ def run_ingest_bar_messages(spark: SparkSession, root: str) -> DataFrame:
     return write_table(spark, accepted, f"{out}/bars")
 
 
+INGEST_BAR_MESSAGES_SQL = ACCEPTED_BARS_SQL
+
+
 def run_ingest_news_responses(spark: SparkSession, root: str) -> DataFrame:
     """Article-search responses to one article row each; unreadable responses are quarantined."""
     out = run_folder(spark, "ingest-news-responses")
@@ -75,6 +79,20 @@ def run_ingest_news_responses(spark: SparkSession, root: str) -> DataFrame:
     return write_table(spark, articles, f"{out}/articles")
 
 
+INGEST_NEWS_RESPONSES_SQL = """
+WITH r AS (SELECT response_id, retrieved_at, query, body FROM news_responses
+           WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.articles') = 'ARRAY'),
+e AS (SELECT *, unnest(range(CAST(json_array_length(body, '$.articles') AS BIGINT))) AS pos FROM r)
+SELECT response_id, CAST(pos AS INTEGER) AS pos, query,
+       json_extract_string(body, '$.articles[' || pos || '].title') AS title,
+       json_extract_string(body, '$.articles[' || pos || '].description') AS description,
+       timezone('UTC', try_strptime(json_extract_string(body, '$.articles[' || pos || '].publishedAt'),
+                                    '%Y-%m-%dT%H:%M:%SZ')) AS date_time,
+       json_extract_string(body, '$.articles[' || pos || '].source.name') AS source, retrieved_at
+FROM e
+"""
+
+
 def run_read_forecast_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive lines parsed to forecast rows, blank and malformed lines skipped."""
     from tickvane.sources.json_messages import parse_archive_lines
@@ -82,6 +100,18 @@ def run_read_forecast_archive(spark: SparkSession, root: str) -> DataFrame:
     return parse_archive_lines(read_table(spark, root, "archive_lines"))
 
 
+READ_FORECAST_ARCHIVE_SQL = """
+WITH l AS (SELECT line_id, line FROM archive_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+p AS (SELECT line_id, json_extract_string(line, '$.symbol') AS symbol,
+             timezone('UTC', try_strptime(json_extract_string(line, '$.timestamp'), '%Y-%m-%dT%H:%M:%S')) AS ts,
+             CAST(json_extract(line, '$.price') AS DOUBLE) AS price, CAST(json_extract(line, '$.volume') AS DOUBLE) AS volume,
+             timezone('UTC', try_strptime(json_extract_string(line, '$.prediction_time'), '%Y-%m-%dT%H:%M:%S'))
+               AS prediction_time,
+             CAST(json_extract(line, '$.predicted_price') AS DOUBLE) AS predicted_price FROM l)
+SELECT * FROM p WHERE ts IS NOT NULL
+"""
+
+
 def run_append_forecast_archive(spark: SparkSession, root: str) -> DataFrame:
     """Append every forecast row to a new archive and read it back."""
     path = run_folder(spark, "forecast-archive")

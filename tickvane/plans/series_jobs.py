@@ -212,3 +212,30 @@ def run_warm_start(spark: SparkSession, root: str) -> DataFrame:
 def run_local_time(spark: SparkSession, root: str) -> DataFrame:
     """Bar topic timestamps parsed and shifted to UTC+7 wall-clock time."""
     return bar_timestamps(read_table(spark, root, "bar_messages").distinct(), hours=7)
+
+
+ACCEPTED_BARS_SQL = """
+WITH m AS (SELECT DISTINCT msg_offset, value FROM bar_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+p AS (SELECT msg_offset, json_extract_string(value, '$.symbol') AS symbol,
+             CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
+             CAST(json_extract(value, '$.volume') AS DOUBLE) AS volume,
+             timezone('UTC', try_strptime(json_extract_string(value, '$."@timestamp"'), '%Y-%m-%dT%H:%M:%SZ')) AS ts
+      FROM m)
+SELECT msg_offset, symbol, ts, price, volume FROM p
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL AND ts IS NOT NULL
+"""
+
+LOCAL_TIME_SQL = """
+WITH m AS (SELECT DISTINCT msg_offset, value FROM bar_messages WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+p AS (SELECT msg_offset, json_extract_string(value, '$."@timestamp"') AS raw FROM m),
+t AS (SELECT *, timezone('UTC', try_strptime(raw, '%Y-%m-%dT%H:%M:%SZ')) AS ts FROM p)
+SELECT msg_offset, raw, ts, ts + INTERVAL 7 HOUR AS local_ts FROM t
+"""
+
+WARM_START_SQL = f"""
+WITH s AS ({SEED_PRICES_SQL}),
+l AS (SELECT * FROM ({ACCEPTED_BARS_SQL}) WHERE symbol = 'KORVA:ZEN-USD' AND ts >= TIMESTAMPTZ '2024-02-15 00:00:00+00'),
+u AS (SELECT ts, price, true AS is_seed, NULL::BIGINT AS msg_offset FROM s
+      UNION ALL SELECT ts, price, false, msg_offset FROM l)
+SELECT CAST(row_number() OVER (ORDER BY is_seed DESC, ts, msg_offset) AS INTEGER) AS seq, ts, price, is_seed FROM u
+"""
