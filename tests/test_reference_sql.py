@@ -1,0 +1,55 @@
+"""Every job with reference SQL equals DuckDB's answer over the same tables (sf0.01 and the odd copy)."""
+
+import os
+
+import pytest
+
+from tests.support import data_dir, data_root, duck, rows_equal, spark_rows
+from tickvane.plans import ingest_jobs, market_jobs, news_jobs, series_jobs, stream_jobs, text_jobs
+
+MODULES = [market_jobs, news_jobs, series_jobs, ingest_jobs, text_jobs]
+STREAMS = {"stream_forecasts": "STREAM_FORECASTS_SQL", "stream_to_stores": "STREAM_TO_STORES_SQL",
+           "stream_daily_snapshot": "STREAM_DAILY_SNAPSHOT_SQL", "stream_trade_dedup": "STREAM_TRADE_DEDUP_SQL"}
+
+
+def _cases():
+    out = []
+    for mod in MODULES:
+        for name in sorted(dir(mod)):
+            if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, "run_" + name[:-4].lower()):
+                out.append((mod, name[:-4].lower(), getattr(mod, name)))
+    return out
+
+
+CASES = _cases()
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _folder(name):
+    path = data_dir(name) if name.startswith("sf") else os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables")
+    return path
+
+
+@pytest.fixture(scope="module")
+def ducks():
+    return {}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("mod,query,sql", CASES, ids=[c[1] for c in CASES])
+def test_job_equals_reference_sql(spark, ducks, folder, mod, query, sql):
+    path = _folder(folder)
+    con = ducks.setdefault(folder, duck(path))
+    got = spark_rows(getattr(mod, "run_" + query)(spark, path))
+    ok, msg = rows_equal(got, con.execute(sql).fetchall())
+    assert ok, msg
+
+
+@pytest.mark.parametrize("query", sorted(STREAMS))
+def test_stream_equals_reference_sql(spark, query):
+    path = _folder("sf0.01")
+    got = spark_rows(getattr(stream_jobs, "run_" + query)(spark, path))
+    ok, msg = rows_equal(got, duck(path).execute(getattr(stream_jobs, STREAMS[query])).fetchall())
+    assert ok, msg

@@ -21,7 +21,12 @@ def articles_in_days(articles: DataFrame, start: str, end: str, *cols: str) -> D
 
 def sentiment_counts(articles: DataFrame, start: str, end: str) -> DataFrame:
     """Articles per stored label (compared exactly) in the day range, ranked by count then label."""
-    counts = (articles_in_days(articles, start, end, "sentiment")
+    return ranked_label_counts(articles_in_days(articles, start, end, "sentiment"))
+
+
+def ranked_label_counts(news: DataFrame) -> DataFrame:
+    """Articles per non-NULL label, ranked by count descending, then label."""
+    counts = (news.select("news_id", "sentiment").distinct()
               .filter(F.col("sentiment").isNotNull())
               .groupBy("sentiment").agg(F.count("*").alias("n")))
     rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("sentiment").asc()))

@@ -18,6 +18,7 @@ DAY_RANGE = ("2024-01-08", "2024-01-21")
 TARGET_RANGE = ("2024-01-15", "2024-01-28")
 LATEST_RANGE = ("2024-02-01T00:00", "2024-02-03T23:59")
 VOLUME_RANGE = ("2024-01-08T00:00", "2024-01-10T12:30")
+V1_RANGE = ("2024-01-08T00:00", "2024-01-09T06:29")
 CHOSEN_SYMBOLS = ["KORVA:ZEN-USD", "TELLIS:QAAK-USDX"]
 
 
@@ -283,3 +284,27 @@ p AS (SELECT CAST(prediction_time AT TIME ZONE 'UTC' AS DATE) AS day,
              arg_min(predicted_price, (ts, forecast_id)) AS forecast FROM f GROUP BY 1)
 SELECT coalesce(a.day, p.day) AS day, a.close, p.forecast FROM a FULL OUTER JOIN p ON a.day = p.day
 """
+
+
+def run_range_report_v1(spark: SparkSession, root: str) -> DataFrame:
+    """The minute-range API response as named result sets."""
+    from tickvane.plans import reports
+
+    return reports.as_records(reports.report_v1(read_table(spark, root, "forecasts"),
+                                                read_table(spark, root, "articles"), *V1_RANGE))
+
+
+def run_range_report_v2(spark: SparkSession, root: str) -> DataFrame:
+    """The day-range API response with separate actual and forecast series."""
+    from tickvane.plans import reports
+
+    return reports.as_records(reports.report_v2(read_table(spark, root, "forecasts"),
+                                                read_table(spark, root, "articles"), *DAY_RANGE))
+
+
+def run_range_report_v3(spark: SparkSession, root: str) -> DataFrame:
+    """The day-range API response with one combined daily series."""
+    from tickvane.plans import reports
+
+    return reports.as_records(reports.report_v3(read_table(spark, root, "forecasts"),
+                                                read_table(spark, root, "articles"), *DAY_RANGE))

@@ -93,3 +93,11 @@ def run_adjust_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return (labels.join(moves, "news_id")
             .select("news_id", "sentiment", "p", uniform(F.lit("adjust:"), F.col("news_id")).alias("u"),
                     adjust_sentiment("sentiment", "p", F.col("news_id")).alias("adjusted")))
+
+
+def run_walk_forward_retraining(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retraining replayed over the whole history: refit at each month end, score the next month,
+    and promote a refit only when it beats every earlier one."""
+    from tickvane.operators import series, walkforward
+
+    return walkforward.walk_forward(series.daily_closes(read_table(spark, root, "price_history")))
