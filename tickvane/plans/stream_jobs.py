@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators import text
+from tickvane.schemas import TRADES
 from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
 from tickvane.session import run_folder
 from tickvane.sources import stores
@@ -79,7 +80,7 @@ def run_stream_trade_bars(spark: SparkSession, root: str) -> DataFrame:
                 .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
 
     _two_phases(spark, read_table(spark, root, "trades"), "trade_id", work, start)
-    return spark.read.parquet(out)
+    return stores.read_or_empty(spark, out, "symbol STRING, ts TIMESTAMP, trade_date DATE, price DOUBLE, volume DOUBLE")
 
 
 def run_stream_trade_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +88,7 @@ def run_stream_trade_frames(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-trade-frames")
     _two_phases(spark, read_table(spark, root, "trade_frames"), "frame_id", work,
                 lambda s: ingest.stream_trade_frames(s, work, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/trades").drop("batch")
+    return stores.read_or_empty(spark, f"{work}/trades", TRADES + ", batch STRING").drop("batch")
 
 
 def run_stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +97,8 @@ def run_stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     out = f"{work}/trades"
     _two_phases(spark, read_table(spark, root, "trades"), "trade_id", work,
                 lambda s: ingest.stream_trade_dedup(s, out, f"{work}/checkpoint"))
-    return spark.read.parquet(out).select("trade_id", "frame_id", "ts", "symbol", "price", "volume")
+    schema = "trade_id BIGINT, frame_id BIGINT, ts TIMESTAMP, symbol STRING, price DOUBLE, volume DOUBLE"
+    return stores.read_or_empty(spark, out, schema).select("trade_id", "frame_id", "ts", "symbol", "price", "volume")
 
 
 def run_stream_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +134,7 @@ def run_stream_to_stores(spark: SparkSession, root: str) -> DataFrame:
                 .trigger(availableNow=True).start())
 
     _two_phases(spark, read_table(spark, root, "forecasts"), "forecast_id", work, start)
-    stored = spark.read.parquet(archive)
+    stored = stores.read_or_empty(spark, archive, "forecast_id BIGINT, line STRING")
     return parse_archive_lines(stored.select("forecast_id", "line")).select("forecast_id", "symbol", "ts",
                                                                             "predicted_price")
 

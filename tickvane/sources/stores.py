@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 from tickvane.functions.timeparse import utc_day
 from tickvane.session import checkpoint_root
 
+SERVING_SCHEMA = ("symbol STRING, ts TIMESTAMP, trade_date DATE, day DATE, forecast_id BIGINT, price DOUBLE, "
+                  "volume DOUBLE, prediction_time TIMESTAMP, predicted_price DOUBLE")
+NEWS_SCHEMA = ("news_id BIGINT, title STRING, date_time TIMESTAMP, source STRING, retrieved_at TIMESTAMP, "
+               "sentiment STRING, description_hash STRING, merged_ids ARRAY<BIGINT>, day DATE")
 SERVING_KEY = ["symbol", "ts", "trade_date"]
 SERVING_COLUMNS = ["symbol", "ts", "trade_date", "day", "forecast_id", "price", "volume", "prediction_time",
                    "predicted_price"]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty frame of ``schema`` when nothing has been written there yet."""
+    df = _read_or_none(spark, path)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         reader = spark.read
@@ -65,7 +75,7 @@ def merge_serving(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
 def read_serving(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     """Scan the serving table; with bounds, the ``day`` filter prunes partitions before ``ts`` is tested."""
-    df = spark.read.parquet(path)
+    df = read_or_empty(spark, path, SERVING_SCHEMA)
     if start is not None:
         from tickvane.functions.timeparse import in_range
 
@@ -106,7 +116,7 @@ def merge_news(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
 def read_news(spark: SparkSession, path: str) -> DataFrame:
     """The news table with the number of ids merged into each article."""
-    return spark.read.parquet(path).select(
+    return read_or_empty(spark, path, NEWS_SCHEMA).select(
         "news_id", "title", "date_time", "source", "retrieved_at", "sentiment",
         F.size("merged_ids").cast("bigint").alias("copies"))
 

@@ -45,7 +45,10 @@ def stream_daily_snapshot(forecasts: DataFrame, out: str, checkpoint: str, refre
 
 def read_snapshot(spark, out: str) -> DataFrame:
     """The current snapshot: for each (symbol, day) the row written by the latest batch."""
-    u = spark.read.parquet(out)
+    from tickvane.sources.stores import read_or_empty
+
+    u = read_or_empty(spark, out, "symbol STRING, day DATE, last_ts TIMESTAMP, close DOUBLE, predicted_price DOUBLE, "
+                                  "prediction_time TIMESTAMP, volume DOUBLE, batch_id BIGINT")
     cols = ["last_ts", "close", "predicted_price", "prediction_time", "volume"]
     return (u.groupBy("symbol", "day").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
             .select("symbol", "day", *[F.col(f"r.{c}").alias(c) for c in cols]))
