@@ -23,6 +23,12 @@ def time_id_key(ts: Column | str, ident: Column | str) -> Column:
     return F.unix_micros(t).cast("decimal(38,0)") * shift + (i.cast("decimal(38,0)") + bias)
 
 
+def bar_key(ts: Column | str = "ts", trade_date: Column | str = "trade_date") -> Column:
+    """Fixed-width key ordering bars by (ts, trade_date): the date enters as days since the epoch."""
+    d = F.col(trade_date) if isinstance(trade_date, str) else trade_date
+    return time_id_key(ts, F.unix_date(d))
+
+
 def uniform(*parts: Column | str) -> Column:
     """A reproducible draw in [0, 1): the first 8 hex digits of md5 of the joined parts over 2^32."""
     text = F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])

@@ -42,3 +42,22 @@ def trade_bars(trades: DataFrame, every: str = EVERY, offset: str = OFFSET,
         .agg(F.max_by("price", key).alias("price"), exact_sum("volume").alias("volume"))
         .select("symbol", "ts", "trade_date", "price", "volume")
     )
+
+
+def frame_trade_bars(trades: DataFrame, every: str = EVERY, offset: str = OFFSET) -> DataFrame:
+    """Bars from frame-keyed trades (frame_id, pos), last price by (ts, frame_id, pos).
+
+    All trades of a frame share its receive time, so the frame's own last
+    trade is the one with the largest position. Two hash aggregates: per frame
+    within a bar (last price by position, exact volume partial), then per bar
+    by the fixed-width key (ts, frame_id).
+    """
+    t = trades.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
+    per_frame = (t.groupBy("symbol", bar_end("ts", every, offset).alias("bar"), utc_day("ts").alias("trade_date"),
+                           "frame_id")
+                 .agg(F.max("ts").alias("ts"), F.max_by("price", "pos").alias("price"),
+                      F.sum(F.col("volume").cast("decimal(38,10)")).alias("v")))
+    return (per_frame.groupBy("symbol", "bar", "trade_date")
+            .agg(F.max_by("price", time_id_key("ts", "frame_id")).alias("price"),
+                 F.sum("v").cast("double").alias("volume"))
+            .select("symbol", F.col("bar").alias("ts"), "trade_date", "price", "volume"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvane.functions.keys import exact_sum, time_id_key
+from tickvane.functions.keys import bar_key, exact_sum, time_id_key
 from tickvane.functions.timeparse import in_range, parse_day_bounds, parse_minute_bounds, utc_day
 from tickvane.operators.common import distinct_bars, distinct_forecasts
 
@@ -19,7 +19,7 @@ def daily_close(forecasts: DataFrame, start: str | None = None, end: str | None
     return (
         bars.groupBy("symbol", utc_day("ts").alias("day"))
         .agg(F.max("ts").alias("last_ts"),
-             F.max_by("price", F.struct("ts", "trade_date")).alias("close"),
+             F.max_by("price", bar_key()).alias("close"),
              exact_sum("volume").alias("volume"))
         .select("symbol", "day", "last_ts", "close", "volume")
     )
@@ -44,7 +44,7 @@ def daily_snapshot(forecasts: DataFrame, start: str | None = None, end: str | No
     close, last_ts, predicted_price and prediction_time; volume sums the day's distinct bars.
 
     Two aggregation levels: per bar (latest score of the bar, its volume once),
-    then per day over bars.
+    then per day over bars. Both order by fixed-width keys, so both stay hash aggregates.
     """
     fc = forecasts
     if start is not None:
@@ -56,14 +56,13 @@ def daily_snapshot(forecasts: DataFrame, start: str | None = None, end: str | No
              F.max_by("predicted_price", "forecast_id").alias("predicted_price"),
              F.max_by("prediction_time", "forecast_id").alias("prediction_time"))
     )
+    key = bar_key()
     return (
         per_bar.groupBy("symbol", utc_day("ts").alias("day"))
-        .agg(F.max_by(F.struct("ts", "price", "predicted_price", "prediction_time"),
-                      F.struct("ts", "trade_date")).alias("last"),
+        .agg(F.max("ts").alias("last_ts"), F.max_by("price", key).alias("close"),
+             F.max_by("predicted_price", key).alias("predicted_price"),
+             F.max_by("prediction_time", key).alias("prediction_time"),
              exact_sum("volume").alias("volume"))
-        .select("symbol", "day", F.col("last.ts").alias("last_ts"), F.col("last.price").alias("close"),
-                F.col("last.predicted_price").alias("predicted_price"),
-                F.col("last.prediction_time").alias("prediction_time"), "volume")
     )
 
 
@@ -139,3 +138,10 @@ def forecast_backtest(forecasts: DataFrame) -> DataFrame:
     return m.groupBy("symbol").agg(
         F.count("*").alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(naive * naive)).alias("naive_rmse"))
+
+
+def day_coverage(forecasts: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: distinct hours that have a bar, and how many of the 24 are missing."""
+    hours = (distinct_bars(forecasts).select("symbol", utc_day("ts").alias("day"), F.hour("ts").alias("h"))
+             .distinct().groupBy("symbol", "day").agg(F.count("*").alias("hours")))
+    return hours.withColumn("missing_hours", F.lit(24) - F.col("hours"))

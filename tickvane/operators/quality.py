@@ -11,7 +11,11 @@ from tickvane.operators.common import distinct_articles
 LATE_MINUTES = 10
 
 
-def running_max_before(df: DataFrame, order: str, value: str, blocks: int) -> DataFrame:
+ROWS_PER_BLOCK = 1_000_000
+
+
+def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
+                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Adds ``prior_max``: the greatest ``value`` over all rows with a smaller ``order`` (NULL for the first).
 
     A global running maximum computed without moving all rows into one task.
@@ -19,12 +23,14 @@ def running_max_before(df: DataFrame, order: str, value: str, blocks: int) -> Da
     deterministic function of ``order``; a block of width w holds at most w
     distinct keys). Each block's maximum (one small row per block) is
     prefix-maximised over the blocks and combined with the running maximum
-    inside the block.
+    inside the block. The number of blocks grows with the row count
+    (about ``rows_per_block`` rows each, at least ``blocks``).
     """
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count("*")).first()
     if lo is None:
         return df.withColumn("prior_max", F.lit(None).cast(df.schema[value].dataType))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max(1, blocks)))
+    n_blocks = max(1, blocks, -(-int(n) // rows_per_block))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // n_blocks))
     b = df.withColumn("_block", ((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("bigint"))
     per_block = b.groupBy("_block").agg(F.max(value).alias("_bmax"))
     prefix = per_block.select(

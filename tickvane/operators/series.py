@@ -134,11 +134,12 @@ def supervised_windows(scaled: DataFrame, size: int = WINDOW, value: str = "x",
     return out.filter(F.col("_n") > size).drop("_n").withColumn("label", F.col(value))
 
 
-def trailing_windows(bars: DataFrame, size: int = WINDOW) -> DataFrame:
-    """For each bar with at least ``size - 1`` earlier bars: its own and the previous prices, oldest first."""
+def trailing_windows(bars: DataFrame, size: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
+    """For each bar with at least ``size - 1`` earlier bars: its own and the previous prices, oldest first
+    (plus any ``keep`` columns of the bar)."""
     w = _by_symbol("ts", "trade_date")
     cols = [F.lag("price", size - 1 - i).over(w).alias(f"p{i + 1}") for i in range(size)]
-    out = bars.select("symbol", "ts", "trade_date", *cols, F.row_number().over(w).alias("_n"))
+    out = bars.select("symbol", "ts", "trade_date", *keep, *cols, F.row_number().over(w).alias("_n"))
     return out.filter(F.col("_n") >= size).drop("_n")
 
 

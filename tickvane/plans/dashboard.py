@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvane.functions.keys import bar_key, time_id_key
 from tickvane.functions.sentiment import sentiment_ratio
 from tickvane.functions.timeparse import in_range, parse_day_bounds, utc_day
 from tickvane.operators.common import distinct_articles, distinct_bars
@@ -38,7 +39,9 @@ def market_dashboard(forecasts: DataFrame, articles: DataFrame, start: str, end:
     n_days = (hi - lo).days
     if n_days <= BROADCAST_DAYS:
         news = F.broadcast(news)
-    symbols = actual.select("symbol").union(forecast.select("symbol")).distinct()
+    # Symbols with a bar or a forecast target in range: one filtered scan.
+    symbols = (forecasts.filter(in_range("ts", lo, hi) | in_range("prediction_time", lo, hi))
+               .select("symbol").distinct())
     # Every (symbol, day) of the range is a candidate; the output has at most that many rows.
     days = F.explode(F.sequence(F.lit(lo.date()), F.lit((hi - timedelta(days=1)).date())))
     axis = symbols.select("symbol", days.alias("day"))
@@ -57,10 +60,10 @@ def headline_metrics(forecasts: DataFrame, articles: DataFrame, start: str, end:
     in_ts = forecasts.filter(in_range("ts", lo, hi))
     vol = (distinct_bars(in_ts).groupBy("symbol")
            .agg(F.sum(F.col("volume").cast("decimal(38,10)")).alias("v")))
-    last = (in_ts.groupBy("symbol")
-            .agg(F.max_by("price", F.struct("ts", "trade_date", "forecast_id")).alias("last_price")))
+    # Rows of one bar share its price, so the latest bar by (ts, trade_date) gives the last price.
+    last = in_ts.groupBy("symbol").agg(F.max_by("price", bar_key()).alias("last_price"))
     target = (forecasts.filter(in_range("prediction_time", lo, hi)).groupBy("symbol")
-              .agg(F.max_by("predicted_price", F.struct("prediction_time", "forecast_id")).alias("last_forecast")))
+              .agg(F.max_by("predicted_price", time_id_key("prediction_time", "forecast_id")).alias("last_forecast")))
     news = (articles.filter(in_range("date_time", lo, hi)).agg(F.count_distinct("news_id").alias("news")))
     return (vol.join(last, "symbol").join(target, "symbol", "left")
             .select("symbol", news.scalar().alias("news"),

@@ -47,7 +47,7 @@ FROM e
 def run_frames_to_bars(spark: SparkSession, root: str) -> DataFrame:
     """Captured frames straight to hourly bars, with (frame_id, pos) as the trade tie-break."""
     trades, _ = parse_trade_frames(read_table(spark, root, "trade_frames"))
-    return bars.trade_bars(trades, tie=("frame_id", "pos"), dedupe=False)
+    return bars.frame_trade_bars(trades)
 
 
 FRAMES_TO_BARS_SQL = f"""

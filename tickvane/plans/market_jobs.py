@@ -308,3 +308,38 @@ def run_range_report_v3(spark: SparkSession, root: str) -> DataFrame:
 
     return reports.as_records(reports.report_v3(read_table(spark, root, "forecasts"),
                                                 read_table(spark, root, "articles"), *DAY_RANGE))
+
+
+def run_bar_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bars from trades scored with the fixed seven-price weights, as forecast records."""
+    from tickvane.operators import models, series
+    from tickvane.streaming.forecasts import WEIGHTS
+
+    b = bars.trade_bars(read_table(spark, root, "trades"))
+    scored = series.trailing_windows(b, keep=("price", "volume")).withColumn(
+        "predicted_price", models.fixed_weight_forecast([F.col(f"p{i}") for i in range(1, 8)], WEIGHTS))
+    return prices.forecast_records(scored, keys=("trade_date",)).select(
+        "symbol", "ts", "trade_date", "price", "volume", "prediction_time", "predicted_price")
+
+
+BAR_FORECASTS_SQL = f"""
+WITH b AS ({TRADE_BARS_SQL}),
+w AS (SELECT *, row_number() OVER p AS n, lag(price, 6) OVER p AS p1, lag(price, 5) OVER p AS p2,
+             lag(price, 4) OVER p AS p3, lag(price, 3) OVER p AS p4, lag(price, 2) OVER p AS p5,
+             lag(price, 1) OVER p AS p6 FROM b WINDOW p AS (PARTITION BY symbol ORDER BY ts, trade_date))
+SELECT symbol, ts, trade_date, price, volume, ts + INTERVAL 7 DAY AS prediction_time,
+       (p1 * 1.0 + p2 * 1.0 + p3 * 2.0 + p4 * 4.0 + p5 * 8.0 + p6 * 16.0 + price * 32.0) / 64.0 AS predicted_price
+FROM w WHERE n >= 7
+"""
+
+
+def run_symbol_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and UTC day: distinct bar hours, out of 24, in the forecast table."""
+    return prices.day_coverage(read_table(spark, root, "forecasts"))
+
+
+SYMBOL_DAY_COVERAGE_SQL = """
+SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT hour(ts AT TIME ZONE 'UTC')) AS hours,
+       24 - count(DISTINCT hour(ts AT TIME ZONE 'UTC')) AS missing_hours
+FROM forecasts GROUP BY 1, 2
+"""
