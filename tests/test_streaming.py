@@ -57,3 +57,25 @@ def test_news_merge_counts_copies_once(spark, tmp_path):
     stores.merge_news(spark, rows, path)
     got = sorted((r.news_id, r.sentiment, r.copies) for r in stores.read_news(spark, path).collect())
     assert got == [(2, "Negative", 2), (3, None, 1)]
+
+
+def test_topic_chain_scores_each_newer_bar_from_its_last_seven(spark):
+    import duckdb
+
+    root = data_dir("sf0.01")
+    got = spark_rows(stream_jobs.run_stream_bar_topic(spark, root))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("b", stream_jobs.run_stream_trade_bars(spark, root).toPandas())
+    want = con.execute("""
+        WITH t AS (SELECT *, max(ts) OVER (PARTITION BY symbol ORDER BY ts, trade_date
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM b),
+        k AS (SELECT * FROM t WHERE prior IS NULL OR ts > prior),
+        w AS (SELECT *, row_number() OVER p AS n, lag(price, 6) OVER p p1, lag(price, 5) OVER p p2,
+                     lag(price, 4) OVER p p3, lag(price, 3) OVER p p4, lag(price, 2) OVER p p5, lag(price, 1) OVER p p6
+              FROM k WINDOW p AS (PARTITION BY symbol ORDER BY ts))
+        SELECT symbol, ts, price, volume, ts + INTERVAL 7 DAY,
+               (p1 * 1.0 + p2 * 1.0 + p3 * 2.0 + p4 * 4.0 + p5 * 8.0 + p6 * 16.0 + price * 32.0) / 64.0
+        FROM w WHERE n >= 7""").fetchall()
+    ok, msg = rows_equal(got, want)
+    assert ok, msg

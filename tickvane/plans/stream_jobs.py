@@ -163,3 +163,42 @@ def run_stream_news_sentiment(spark: SparkSession, root: str) -> DataFrame:
                     s, lambda: spark.read.parquet(forecasts_path),
                     lambda: PipelineModel.load(f"{work}/served-model"), lex, table, f"{work}/checkpoint"))
     return stores.read_news(spark, table)
+
+
+def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The price pipeline end to end: trades stream into hourly bars published to the bar topic; a second
+    stream reads the topic, scores each new bar from its symbol's last seven prices and stores the forecasts."""
+    from tickvane.functions.timeparse import parse_iso_instant
+    from tickvane.schemas import BAR_MESSAGE
+    from tickvane.sources.json_messages import bar_message_json
+    from tickvane.streaming import topics
+
+    work = run_folder(spark, "stream-bar-topic")
+    topic, serving, archive = f"{work}/bar-topic", f"{work}/serving", f"{work}/archive"
+
+    def publish(stream):
+        bars_stream = sbars.stream_trade_bars(stream)
+        return topics.write_topic(bars_stream, bar_message_json(bars_stream), topic, f"{work}/checkpoint-bars")
+
+    def score():
+        msgs = topics.read_topic(spark, topic, BAR_MESSAGE)
+        ts = parse_iso_instant(F.col("m.`@timestamp`"))
+        # Bars reach the topic in time order; the topic position is the bar time in microseconds, less one
+        # for the part of a midnight window that belongs to the previous day, so it orders by (ts, trade_date).
+        day_shift = F.unix_date(F.to_date(F.col("m.trade_date"))) - F.unix_date(F.to_date(ts))
+        accepted = msgs.select((F.unix_micros(ts) + day_shift).alias("msg_offset"), F.col("m.symbol").alias("symbol"),
+                               ts.alias("ts"), F.col("m.price").alias("price"), F.col("m.volume").alias("volume"))
+        fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(accepted))
+        return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint-forecasts")
+
+    parts = ordered_chunks(read_table(spark, root, "trades"), "trade_id", CHUNKS)
+    source = f"{work}/source"
+    trades_schema = read_table(spark, root, "trades").schema
+    half = len(parts) // 2
+    for phase in (range(half), range(half, len(parts))):
+        for i in phase:
+            add_chunk(parts[i], source, i)
+        run_available(lambda: publish(file_stream(spark, trades_schema, source)))
+        run_available(score)
+    return stores.read_serving(spark, serving).select(
+        "symbol", "ts", "price", "volume", "prediction_time", "predicted_price")
