@@ -38,3 +38,28 @@ def test_sentiment_classifier_separates_planted_words(spark):
     acc = pred.filter(F.lower("predicted") == F.element_at(
         F.array(F.lit("negative"), F.lit("neutral"), F.lit("positive")), F.col("label") + 1)).count() / 300
     assert acc > 0.99
+
+
+def test_model_scores_price_windows_in_price_units(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from tickvane.streaming.forecasts import model_forecasts
+
+    x = [0.5, 0.4, 0.6, 0.5, 0.45, 0.55, 0.5]
+    for _ in range(200):
+        x.append(0.6 * x[-1] + 0.3 * x[-2] + 0.05)
+    base = date(2020, 1, 1).toordinal()
+    df = spark.createDataFrame([("S", "train", date.fromordinal(base + i), float(v)) for i, v in enumerate(x)],
+                               "symbol STRING, split STRING, day DATE, x DOUBLE")
+    model = models.train_forecaster(series.supervised_windows(df))
+    # Prices are x scaled into [100, 200]; the scored forecast must come back in price units.
+    stats = spark.createDataFrame([("S", 100.0, 200.0)], "symbol STRING, lo DOUBLE, hi DOUBLE")
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    last = x[-7:]
+    win = spark.createDataFrame([(1, "S", t0, 0.0, 1.0, *[100.0 + 100.0 * v for v in last])],
+                                "msg_offset BIGINT, symbol STRING, ts TIMESTAMP, price DOUBLE, volume DOUBLE, "
+                                + ", ".join(f"p{i} DOUBLE" for i in range(1, 8)))
+    r = model_forecasts(win, model, stats).first()
+    want = 100.0 + 100.0 * (0.6 * last[-1] + 0.3 * last[-2] + 0.05)
+    assert abs(r.predicted_price - want) < 1e-3
+    assert r.prediction_time == (t0 + timedelta(days=7)).replace(tzinfo=None)

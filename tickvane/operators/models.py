@@ -100,12 +100,23 @@ def sentiment_features(vocabulary: list[str], input_col: str = "terms") -> Count
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol="features")
 
 
-def train_sentiment(train: DataFrame, vocabulary: list[str], max_iter: int = 100, reg: float = 0.01) -> PipelineModel:
-    """Three-class classifier on n-gram counts of cleaned text (multinomial logistic regression)."""
+def train_sentiment(train: DataFrame, vocabulary: list[str], max_iter: int = 100, reg: float = 0.01,
+                    kind: str = "logistic", hidden: tuple[int, ...] = (64,)) -> PipelineModel:
+    """Three-class classifier on n-gram counts of cleaned text.
+
+    ``logistic``: multinomial logistic regression (L-BFGS). ``mlp``: a
+    feed-forward network with ``hidden`` sigmoid layers and a softmax output.
+    """
     data = train.withColumn("terms", terms("cleaned"))
     cv = sentiment_features(vocabulary)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter,
-                            regParam=reg, elasticNetParam=0.0, standardization=False)
+    if kind == "mlp":
+        from pyspark.ml.classification import MultilayerPerceptronClassifier
+
+        lr = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, seed=0,
+                                            layers=[len(vocabulary), *hidden, 3])
+    else:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter,
+                                regParam=reg, elasticNetParam=0.0, standardization=False)
     feats = cv.transform(data).cache()
     model = lr.fit(feats)
     feats.unpersist()

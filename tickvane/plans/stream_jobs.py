@@ -96,7 +96,7 @@ def run_stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-trade-dedup")
     out = f"{work}/trades"
     _two_phases(spark, read_table(spark, root, "trades"), "trade_id", work,
-                lambda s: ingest.stream_trade_dedup(s, out, f"{work}/checkpoint"))
+                lambda s: ingest.stream_trade_dedup(s, out, f"{work}/checkpoint", granularity="day"))
     schema = "trade_id BIGINT, frame_id BIGINT, ts TIMESTAMP, symbol STRING, price DOUBLE, volume DOUBLE"
     return stores.read_or_empty(spark, out, schema).select("trade_id", "frame_id", "ts", "symbol", "price", "volume")
 

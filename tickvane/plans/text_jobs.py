@@ -23,13 +23,9 @@ def cleaned_records(spark: SparkSession, root: str) -> DataFrame:
     return text.clean_text(read_table(spark, root, "labelled_text"), lexicon(spark, root))
 
 
-def training_documents(spark: SparkSession, root: str) -> DataFrame:
+def training_documents(docs: DataFrame) -> DataFrame:
     """Cleaned records of the train part of the seeded split."""
-    return models.random_split(cleaned_records(spark, root)).filter(F.col("split") == "train")
-
-
-def vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    return text.ngram_vocabulary(training_documents(spark, root))
+    return models.random_split(docs).filter(F.col("split") == "train")
 
 
 def run_tokenize(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +52,13 @@ def run_clean_text(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ngram_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """The 4,000 most frequent unigrams and bigrams of the training text."""
-    return vocabulary(spark, root)
+    return text.ngram_vocabulary(training_documents(cleaned_records(spark, root)))
 
 
 def run_count_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Term counts of every record over the training vocabulary."""
-    return text.count_vectors(cleaned_records(spark, root), vocabulary(spark, root))
+    docs = cleaned_records(spark, root)
+    return text.count_vectors(docs, text.ngram_vocabulary(training_documents(docs)))
 
 
 def run_word_index(spark: SparkSession, root: str) -> DataFrame:

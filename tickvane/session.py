@@ -14,13 +14,21 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickvane") -> SparkSession:
-    """A session configured the way the library expects (UTC, adaptive execution, no UI)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickvane",
+                  advisory_partition_bytes: str = "128m", max_partition_bytes: str = "128m") -> SparkSession:
+    """A session configured the way the library expects (UTC, adaptive execution, no UI).
+
+    On a cluster, size ``shuffle_partitions`` to roughly the largest shuffle
+    divided by ``advisory_partition_bytes``; adaptive execution then coalesces
+    small partitions and splits skewed ones at run time.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -95,3 +95,23 @@ def to_stores(forecasts: DataFrame, archive: str, serving: str, checkpoint: str,
 
     w = forecasts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
+
+
+def model_forecasts(windows: DataFrame, model, stats: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Forecast rows from price windows with a trained forecaster and its per-symbol scaling statistics.
+
+    Prices are scaled with the saved (lo, hi) of their symbol, the model
+    predicts the next scaled value, and the prediction is mapped back to price
+    units. Works on batch and streaming windows alike (a join with the static
+    statistics, then a column transform).
+    """
+    from tickvane.operators.series import minmax_inverse
+
+    j = windows.join(F.broadcast(stats.select("symbol", "lo", "hi")), "symbol")
+    span = F.col("hi") - F.col("lo")
+    feats = [F.when(span == 0, F.lit(0.0)).otherwise((F.col(f"p{i}") - F.col("lo")) / span).alias(f"f{i}")
+             for i in range(1, WINDOW + 1)]
+    scored = model.transform(j.select("*", *feats))
+    return scored.select("msg_offset", "symbol", "ts", "price", "volume",
+                         (F.col("ts") + F.make_dt_interval(F.lit(horizon_days))).alias("prediction_time"),
+                         minmax_inverse("prediction").alias("predicted_price"))
