@@ -15,7 +15,7 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tickvane",
-                  advisory_partition_bytes: str = "128m", max_partition_bytes: str = "128m") -> SparkSession:
+                  advisory_partition_bytes: str = "64m", max_partition_bytes: str = "128m") -> SparkSession:
     """A session configured the way the library expects (UTC, adaptive execution, no UI).
 
     On a cluster, size ``shuffle_partitions`` to roughly the largest shuffle
