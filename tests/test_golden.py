@@ -214,3 +214,15 @@ def test_best_run_is_the_lowest_rmse(spark):
     assert models.best_run(runs).first().line_no == 1
     chosen = models.promote_model(runs).first()
     assert (chosen.line_no, chosen.promoted) == (1, False)
+
+
+def test_correlation_of_a_constant_series_is_null(spark):
+    from datetime import timedelta
+
+    days = [utc(2024, 5, 1) + timedelta(days=i) for i in range(4)]
+    a = spark.createDataFrame([(i, d, "Positive") for i, d in enumerate(days)],
+                              "news_id BIGINT, date_time TIMESTAMP, sentiment STRING")
+    fc = _forecast_rows(spark, [(i, news.TRACKED_SYMBOL, d, 1.0, 1.0, d, float(i), d.date())
+                                for i, d in enumerate(days + [utc(2024, 5, 5)])])
+    r = news.sentiment_move_link(a, fc).first()
+    assert r.n == 4 and r.corr is None and r.up_share_when_positive == 1.0

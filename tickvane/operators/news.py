@@ -128,8 +128,10 @@ def sentiment_move_link(articles: DataFrame, forecasts: DataFrame, symbol: str =
     ratio = daily_sentiment_ratio(articles).select("day", "ratio")
     moves = next_day_move(forecasts, symbol).filter(F.col("move").isNotNull()).select("day", "move")
     j = ratio.join(moves, "day")
+    # Pearson correlation; NULL (never an error) for fewer than two days or a constant series.
+    corr = F.try_divide(F.covar_pop("ratio", "move"), F.stddev_pop("ratio") * F.stddev_pop("move"))
     return j.agg(
         F.count("*").alias("n"),
-        F.corr("ratio", "move").alias("corr"),
+        corr.alias("corr"),
         (F.count_if((F.col("ratio") > 0) & (F.col("move") > 0))
          / F.nullif(F.count_if(F.col("ratio") > 0), F.lit(0))).cast("double").alias("up_share_when_positive"))
