@@ -31,7 +31,7 @@ def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
         return df.withColumn("prior_max", F.lit(None).cast(df.schema[value].dataType))
     n_blocks = max(1, blocks, -(-int(n) // rows_per_block))
     width = max(1, -(-(int(hi) - int(lo) + 1) // n_blocks))
-    b = df.withColumn("_block", ((F.col(order) - F.lit(int(lo))) / F.lit(width)).cast("bigint"))
+    b = df.withColumn("_block", F.expr(f"({order} - {int(lo)}) div {width}"))
     per_block = b.groupBy("_block").agg(F.max(value).alias("_bmax"))
     prefix = per_block.select(
         "_block", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))

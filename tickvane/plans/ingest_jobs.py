@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.operators import bars, models, quality
+from tickvane.plans.market_jobs import TRADE_BARS_SQL
 from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
 from tickvane.session import run_folder
 from tickvane.sources import files, stores
@@ -236,6 +237,10 @@ def run_write_bar_topic(spark: SparkSession, root: str) -> DataFrame:
     return files.read_bar_topic(spark, path)
 
 
+# Parsing the topic back must return exactly the hourly bars.
+WRITE_BAR_TOPIC_SQL = TRADE_BARS_SQL
+
+
 def run_trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw trade defects per symbol and day."""
     return quality.trade_quality_report(read_table(spark, root, "trades"))

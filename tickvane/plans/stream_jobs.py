@@ -185,7 +185,7 @@ def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
         ts = parse_iso_instant(F.col("m.`@timestamp`"))
         # Bars reach the topic in time order; the topic position is the bar time in microseconds, less one
         # for the part of a midnight window that belongs to the previous day, so it orders by (ts, trade_date).
-        day_shift = F.unix_date(F.to_date(F.col("m.trade_date"))) - F.unix_date(F.to_date(ts))
+        day_shift = F.unix_date(F.try_to_date(F.col("m.trade_date"), "yyyy-MM-dd")) - F.unix_date(F.to_date(ts))
         accepted = msgs.select((F.unix_micros(ts) + day_shift).alias("msg_offset"), F.col("m.symbol").alias("symbol"),
                                ts.alias("ts"), F.col("m.price").alias("price"), F.col("m.volume").alias("volume"))
         fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(accepted))

@@ -16,7 +16,7 @@ _NULL_MARK = "\u0000"
 def read_price_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """The daily history file with a header; columns are taken by name."""
     return spark.read.csv(path, header=True, schema=None, inferSchema=False).select(
-        F.col("Date").alias("date"), F.col("Close").cast("double").alias("close"))
+        F.col("Date").alias("date"), F.col("Close").try_cast("double").alias("close"))
 
 
 def read_labelled_text(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

@@ -123,5 +123,5 @@ def parse_bar_topic(messages: DataFrame, value: str = "value") -> DataFrame:
     """Bar topic messages written by :func:`bar_message_json` back to bars."""
     b = messages.select(F.from_json(F.col(value), schemas.BAR_MESSAGE).alias("b"))
     return b.select(F.col("b.symbol").alias("symbol"), parse_iso_instant(F.col("b.`@timestamp`")).alias("ts"),
-                    F.to_date(F.col("b.trade_date")).alias("trade_date"), F.col("b.price").alias("price"),
+                    F.try_to_date(F.col("b.trade_date"), "yyyy-MM-dd").alias("trade_date"), F.col("b.price").alias("price"),
                     F.col("b.volume").alias("volume"))
