@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.keys import bar_key, time_id_key
 from tickvane.functions.sentiment import sentiment_ratio
-from tickvane.functions.timeparse import in_range, parse_day_bounds, utc_day
+from tickvane.functions.timeparse import in_range, parse_day_bounds
 from tickvane.operators.common import distinct_articles, distinct_bars
 from tickvane.operators.news import TRACKED_SYMBOL, sentiment_day_counts
 from tickvane.operators.prices import daily_close, forecast_by_target_day
