@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals DuckDB's answer over the same tables (sf0.01 and the odd copy)."""
+"""Every job with a DuckDB statement of its result equals DuckDB's answer over the same tables (sf0.01 and the odd copy)."""
 
 import os
 
@@ -39,7 +39,7 @@ def ducks():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("mod,query,sql", CASES, ids=[c[1] for c in CASES])
-def test_job_equals_reference_sql(spark, ducks, folder, mod, query, sql):
+def test_job_equals_its_sql(spark, ducks, folder, mod, query, sql):
     path = _folder(folder)
     con = ducks.setdefault(folder, duck(path))
     got = spark_rows(getattr(mod, "run_" + query)(spark, path))
@@ -48,7 +48,7 @@ def test_job_equals_reference_sql(spark, ducks, folder, mod, query, sql):
 
 
 @pytest.mark.parametrize("query", sorted(STREAMS))
-def test_stream_equals_reference_sql(spark, query):
+def test_stream_equals_its_sql(spark, query):
     path = _folder("sf0.01")
     got = spark_rows(getattr(stream_jobs, "run_" + query)(spark, path))
     ok, msg = rows_equal(got, duck(path).execute(getattr(stream_jobs, STREAMS[query])).fetchall())
