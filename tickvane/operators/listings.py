@@ -22,13 +22,26 @@ def _numbered(top: DataFrame, order, first: int = 1) -> DataFrame:
     return top.withColumn("pos", (F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)).cast("int"))
 
 
+def top_articles(articles: DataFrame, order, sort_cols: list[str], cols: list[str], k: int) -> DataFrame:
+    """The first ``k`` distinct articles by ``order``, with ``cols``.
+
+    Only the id and the sort columns are deduplicated and ranked (a top-k);
+    the full rows, text included, are then fetched for those ``k`` ids by a
+    broadcast join, whose size is bounded by ``k``. Article text never crosses
+    a shuffle.
+    """
+    keys = articles.select("news_id", *sort_cols).distinct().orderBy(*order).limit(k).select("news_id")
+    rows = articles.join(F.broadcast(keys), "news_id", "left_semi")
+    return distinct_articles(rows, *[c for c in cols if c != "news_id"])
+
+
 def news_listing(articles: DataFrame, start: str, end: str, limit: int = LISTING_LIMIT) -> DataFrame:
     """Up to ``limit`` articles of a day range by (date_time, news_id), with display defaults."""
     lo, hi = parse_day_bounds(start, end)
-    a = distinct_articles(articles.filter(in_range("date_time", lo, hi)),
-                          "date_time", "title", "description", "source", "sentiment")
     order = [F.col("date_time").asc(), F.col("news_id").asc()]
-    top = _numbered(a.orderBy(*order).limit(limit), order)
+    a = top_articles(articles.filter(in_range("date_time", lo, hi)), order, ["date_time"],
+                     ["date_time", "title", "description", "source", "sentiment"], limit)
+    top = _numbered(a, order)
     return top.select(
         "pos", "news_id", iso_text("date_time").alias("date_time"),
         F.coalesce("title", F.lit(NO_TITLE)).alias("title"),
@@ -46,20 +59,20 @@ def span_limit(start: str, end: str, cap: int = SPAN_LIMIT) -> int:
 def news_listing_by_span(articles: DataFrame, start: str, end: str, cap: int = SPAN_LIMIT) -> DataFrame:
     """Articles retrieved in a minute range, at most one per minute of the range and at most ``cap``."""
     lo, hi = parse_minute_bounds(start, end)
-    a = distinct_articles(articles.filter(in_range("retrieved_at", lo, hi)), "retrieved_at", "title", "sentiment")
     order = [F.col("retrieved_at").asc(), F.col("news_id").asc()]
-    top = _numbered(a.orderBy(*order).limit(span_limit(start, end, cap)), order)
+    a = top_articles(articles.filter(in_range("retrieved_at", lo, hi)), order, ["retrieved_at"],
+                     ["retrieved_at", "title", "sentiment"], span_limit(start, end, cap))
+    top = _numbered(a, order)
     return top.select("pos", "news_id", "retrieved_at", "title", "sentiment")
 
 
 def news_page(articles: DataFrame, search: str, page: int = 1, size: int = 10) -> DataFrame:
     """One page of the articles whose title or description contains ``search`` (case-insensitive),
     newest first (NULL times last), then by id."""
-    hits = distinct_articles(articles.filter(mentions(search, "title", "description")),
-                             "date_time", "title", "source", "sentiment")
     order = [F.col("date_time").desc_nulls_last(), F.col("news_id").asc()]
     first = (page - 1) * size
-    top = hits.orderBy(*order).limit(first + size)
+    top = top_articles(articles.filter(mentions(search, "title", "description")), order, ["date_time"],
+                       ["date_time", "title", "source", "sentiment"], first + size)
     numbered = _numbered(top, order)
     return (numbered.filter(F.col("pos") > first)
             .select("pos", "news_id", "date_time", "title", "source", "sentiment"))
