@@ -49,15 +49,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session, as in tests) is a fresh local folder created
-    and registered as the checkpoint folder.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set. Only a local session without it (as in tests) gets a fresh
+    local folder, registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tickvane-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
