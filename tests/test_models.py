@@ -63,3 +63,31 @@ def test_model_scores_price_windows_in_price_units(spark):
     want = 100.0 + 100.0 * (0.6 * last[-1] + 0.3 * last[-2] + 0.05)
     assert abs(r.predicted_price - want) < 1e-3
     assert r.prediction_time == (t0 + timedelta(days=7)).replace(tzinfo=None)
+
+
+def test_retraining_without_a_long_enough_streak_trains_nothing(spark, tmp_path):
+    from tickvane.plans.retraining import retrain_forecaster
+
+    hist = spark.createDataFrame([("S", f"2024-01-{d:02d}", float(d)) for d in range(1, 30)],
+                                 "symbol STRING, date STRING, close DOUBLE")
+    runs = spark.createDataFrame([], "run_id BIGINT, dataset STRING, run_date DATE, model_path STRING, "
+                                     "scaler_path STRING, train_samples BIGINT, rmse DOUBLE")
+    out = retrain_forecaster(spark, hist, runs, str(tmp_path / "work"), min_days=90)
+    assert out.count() == 0
+    assert not (tmp_path / "work" / "models").exists()
+
+
+def test_batch_scoring_labels_every_article(spark):
+    from tests.support import data_dir
+    from tickvane.operators import news as news_ops
+    from tickvane.plans import model_jobs
+    from tickvane.sources.tables import read_table
+
+    root = data_dir("sf0.01")
+    got = model_jobs.run_score_sentiment(spark, root)
+    arts = read_table(spark, root, "articles")
+    assert got.count() == arts.select("news_id").distinct().count()
+    assert {r[0] for r in got.select("predicted").distinct().collect()} <= {"Negative", "Neutral", "Positive"}
+    p = news_ops.news_move_probability(arts, read_table(spark, root, "forecasts"))
+    j = got.join(p, "news_id")
+    assert j.filter(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0

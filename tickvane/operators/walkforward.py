@@ -81,7 +81,7 @@ def fit_by_cutoff(cumulative: DataFrame) -> DataFrame:
 def walk_forward(daily: DataFrame) -> DataFrame:
     """Per symbol and cutoff month: training size, next-month test size, RMSE of the refit model and of
     repeating the last close, whether the refit was promoted, and the cutoff of the model then served."""
-    windows = raw_windows(daily).persist()
+    windows = raw_windows(daily)
     coefs = fit_by_cutoff(cumulative_moments(monthly_moments(windows)))
     test = windows.withColumn("cutoff", F.add_months("month", -1).cast("date"))
     pred = F.col("b0")
