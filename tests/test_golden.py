@@ -226,3 +226,15 @@ def test_correlation_of_a_constant_series_is_null(spark):
                                 for i, d in enumerate(days + [utc(2024, 5, 5)])])
     r = news.sentiment_move_link(a, fc).first()
     assert r.n == 4 and r.corr is None and r.up_share_when_positive == 1.0
+
+
+def test_hour_offset_shifts_both_sides(spark):
+    # A forecast at 20:04 UTC and an article at 21:00 UTC fall on the next day at UTC+7.
+    fc = _forecast_rows(spark, [
+        (1, news.TRACKED_SYMBOL, utc(2024, 5, 1, 20, 4), 1.0, 1.0, utc(2024, 5, 8, 20, 4), 10.0, date(2024, 5, 1)),
+        (2, news.TRACKED_SYMBOL, utc(2024, 5, 2, 20, 4), 1.0, 1.0, utc(2024, 5, 9, 20, 4), 12.0, date(2024, 5, 2))])
+    a = spark.createDataFrame([(7, utc(2024, 5, 1, 21))], "news_id BIGINT, date_time TIMESTAMP")
+    utc_row = news.news_price_move(a, fc).first()
+    local_row = news.news_price_move(a, fc, hours=7).first()
+    assert (utc_row.day, utc_row.move) == (date(2024, 5, 1), 2.0)
+    assert (local_row.day, local_row.price_day, local_row.price_next) == (date(2024, 5, 2), 10.0, 12.0)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.sentiment import adjust_sentiment, move_probability, sentiment_ratio
-from tickvane.functions.timeparse import in_range, parse_day_bounds, utc_day
+from tickvane.functions.keys import time_id_key
+from tickvane.functions.timeparse import in_range, local_time, parse_day_bounds, utc_day
 from tickvane.operators.common import distinct_articles
 from tickvane.operators.prices import first_forecast_of_day
 
@@ -75,9 +76,17 @@ def fill_sentiment_days(axis: DataFrame, counts: DataFrame) -> DataFrame:
             .select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("pos", "neg", "neu")]))
 
 
-def daily_first_price(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFrame:
-    """``first(d)``: the tracked symbol's first predicted price on each UTC day."""
-    return first_forecast_of_day(forecasts, symbol).select("day", F.col("predicted_price").alias("first_price"))
+def daily_first_price(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL, hours: int = 0) -> DataFrame:
+    """``first(d)``: the tracked symbol's first predicted price on each day.
+
+    Days are UTC days, or days of local time ``hours`` ahead of UTC; the same
+    offset must be used for the news side.
+    """
+    if hours == 0:
+        return first_forecast_of_day(forecasts, symbol).select("day", F.col("predicted_price").alias("first_price"))
+    fc = forecasts.filter(F.col("symbol") == symbol)
+    return (fc.groupBy(utc_day(local_time("ts", hours)).alias("day"))
+            .agg(F.min_by("predicted_price", time_id_key("ts", "forecast_id")).alias("first_price")))
 
 
 def next_day_move(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFrame:
@@ -94,10 +103,13 @@ def next_day_move(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFra
                     (F.col("price_next") - F.col("first_price")).alias("move")))
 
 
-def news_price_move(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFrame:
-    """Each distinct article with the tracked symbol's first forecast of its day and of the next day."""
-    news = distinct_articles(articles, "date_time").select("news_id", utc_day("date_time").alias("day"))
-    first = daily_first_price(forecasts, symbol)
+def news_price_move(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL,
+                    hours: int = 0) -> DataFrame:
+    """Each distinct article with the tracked symbol's first forecast of its day and of the next day
+    (days shifted by ``hours`` on both sides)."""
+    news = distinct_articles(articles, "date_time").select(
+        "news_id", utc_day(local_time("date_time", hours) if hours else F.col("date_time")).alias("day"))
+    first = daily_first_price(forecasts, symbol, hours)
     today = first.select("day", F.col("first_price").alias("price_day"))
     tomorrow = first.select((F.col("day") - F.expr("INTERVAL 1 DAY")).cast("date").alias("day"),
                             F.col("first_price").alias("price_next"))
@@ -107,10 +119,10 @@ def news_price_move(articles: DataFrame, forecasts: DataFrame, symbol: str = TRA
 
 
 def news_move_probability(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL,
-                          max_rise: float | None = None, max_fall: float | None = None) -> DataFrame:
+                          max_rise: float | None = None, max_fall: float | None = None, hours: int = 0) -> DataFrame:
     """Each article's move and its signed adjustment probability."""
     kw = {k: v for k, v in (("max_rise", max_rise), ("max_fall", max_fall)) if v is not None}
-    moves = news_price_move(articles, forecasts, symbol)
+    moves = news_price_move(articles, forecasts, symbol, hours)
     return moves.select("news_id", "move", move_probability("move", **kw).alias("p"))
 
 
