@@ -79,3 +79,40 @@ def test_topic_chain_scores_each_newer_bar_from_its_last_seven(spark):
         FROM w WHERE n >= 7""").fetchall()
     ok, msg = rows_equal(got, want)
     assert ok, msg
+
+
+class _State:
+    """A minimal stand-in for the streaming group state, holding one value."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_seeded_state_scores_the_first_live_bar_and_skips_older_bars():
+    import pandas as pd
+
+    from tickvane.streaming.forecasts import _window_function
+
+    seed_ts = pd.Timestamp("2024-02-14 23:04")
+    seeds = {"S": (seed_ts.value // 1000, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0])}
+    fn = _window_function(seeds)
+    bars = pd.DataFrame({"msg_offset": [2, 1, 3], "symbol": ["S"] * 3,
+                         "ts": [pd.Timestamp("2024-02-15 01:04"), pd.Timestamp("2024-02-15 00:04"),
+                                pd.Timestamp("2024-02-14 22:04")],
+                         "price": [10.0, 9.0, 99.0], "volume": [1.0, 1.0, 1.0]})
+    state = _State()
+    out = pd.concat(list(fn(("S",), iter([bars]), state)))
+    assert list(out.msg_offset) == [1, 2]
+    assert list(out.iloc[0][[f"p{i}" for i in range(1, 8)]]) == [3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0]
+    assert state.get[1] == [4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0]

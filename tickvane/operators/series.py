@@ -153,6 +153,15 @@ def seed_prices(forecasts: DataFrame, symbol: str, as_of: date, days: int = 8, h
     return per_day.select(F.row_number().over(Window.orderBy("day")).cast("int").alias("seq"), "day", "ts", "price")
 
 
+def seed_prices_all(forecasts: DataFrame, as_of: date, days: int = 8, hour: int = 23) -> DataFrame:
+    """For every symbol and each of the ``days`` days before ``as_of``: its first row in hour ``hour``."""
+    start = datetime.combine(as_of - timedelta(days=days), datetime.min.time(), tzinfo=timezone.utc)
+    stop = datetime.combine(as_of, datetime.min.time(), tzinfo=timezone.utc)
+    rows = forecasts.filter(in_range("ts", start, stop) & (F.hour("ts") == hour))
+    return (rows.groupBy("symbol", utc_day("ts").alias("day"))
+            .agg(F.min("ts").alias("ts"), F.min_by("price", time_id_key("ts", "forecast_id")).alias("price")))
+
+
 def warm_start(seeds: DataFrame, live: DataFrame) -> DataFrame:
     """Seed prices ahead of live bars; ``seq`` numbers seeds by ts, then live bars by (ts, msg_offset)."""
     s = seeds.select("ts", "price", F.lit(True).alias("is_seed"), F.lit(None).cast("bigint").alias("msg_offset"))

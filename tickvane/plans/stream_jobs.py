@@ -202,3 +202,49 @@ def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
         run_available(score)
     return stores.read_serving(spark, serving).select(
         "symbol", "ts", "price", "volume", "prediction_time", "predicted_price")
+
+
+def run_stream_warm_start(spark: SparkSession, root: str) -> DataFrame:
+    """Live bars from the as-of date on, scored by the streaming job with each symbol's state seeded
+    from its stored hour-23 prices of the eight days before, so early bars are already scored."""
+    from datetime import datetime, timezone
+
+    from tickvane.operators import series
+    from tickvane.plans.series_jobs import AS_OF
+
+    work = run_folder(spark, "stream-warm-start")
+    archive, serving = f"{work}/archive", f"{work}/serving"
+    seeds = sfc.collect_seeds(series.seed_prices_all(read_table(spark, root, "forecasts"), AS_OF))
+    start = datetime.combine(AS_OF, datetime.min.time(), tzinfo=timezone.utc)
+
+    def begin(stream):
+        accepted, _ = parse_bar_messages(stream)
+        live = accepted.filter(F.col("ts") >= F.lit(start))
+        fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(live, seeds))
+        return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint")
+
+    _two_phases(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
+    return stores.read_serving(spark, serving).select(
+        F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
+        "predicted_price")
+
+
+STREAM_WARM_START_SQL = """
+WITH s AS (SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, min(ts) AS ts,
+                  arg_min(price, (ts, forecast_id)) AS price
+           FROM forecasts WHERE ts >= TIMESTAMPTZ '2024-02-07 00:00:00+00' AND ts < TIMESTAMPTZ '2024-02-15 00:00:00+00'
+             AND hour(ts AT TIME ZONE 'UTC') = 23 GROUP BY 1, 2),
+l AS (SELECT * FROM ({accepted}) WHERE ts >= TIMESTAMPTZ '2024-02-15 00:00:00+00'),
+u AS (SELECT symbol, ts, price, CAST(NULL AS DOUBLE) AS volume, CAST(NULL AS BIGINT) AS msg_offset, 0 AS grp,
+             row_number() OVER (PARTITION BY symbol ORDER BY ts) AS o FROM s
+      UNION ALL SELECT symbol, ts, price, volume, msg_offset, 1, msg_offset FROM l),
+t AS (SELECT *, max(ts) OVER (PARTITION BY symbol ORDER BY grp, o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS prior FROM u),
+k AS (SELECT * FROM t WHERE grp = 0 OR prior IS NULL OR ts > prior),
+w AS (SELECT *, row_number() OVER p AS n, lag(price, 6) OVER p AS p1, lag(price, 5) OVER p AS p2,
+             lag(price, 4) OVER p AS p3, lag(price, 3) OVER p AS p4, lag(price, 2) OVER p AS p5,
+             lag(price, 1) OVER p AS p6 FROM k WINDOW p AS (PARTITION BY symbol ORDER BY grp, o))
+SELECT msg_offset, symbol, ts, price, volume, ts + INTERVAL 7 DAY AS prediction_time,
+       (p1 * 1.0 + p2 * 1.0 + p3 * 2.0 + p4 * 4.0 + p5 * 8.0 + p6 * 16.0 + price * 32.0) / 64.0 AS predicted_price
+FROM w WHERE grp = 1 AND n >= 7
+""".replace("{accepted}", ACCEPTED_BARS_SQL)

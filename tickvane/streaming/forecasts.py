@@ -31,37 +31,57 @@ STATE_SCHEMA = "last_us BIGINT, prices ARRAY<DOUBLE>"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One symbol's bars of a micro-batch, in offset order, against its stored last ts and prices."""
-    (symbol,) = key
-    last_us, prices = (None, [])
-    if state.exists:
-        last_us, prices = state.get
-        prices = list(prices)
-    bars = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset", kind="mergesort")
-    rows = []
-    for r in bars.itertuples(index=False):
-        us = pd.Timestamp(r.ts).value // 1000
-        if last_us is not None and us <= last_us:
-            continue
-        last_us = us
-        prices = (prices + [float(r.price)])[-WINDOW:]
-        if len(prices) == WINDOW:
-            rows.append((r.msg_offset, symbol, r.ts, r.price, r.volume, *prices))
-    if last_us is not None:
-        state.update((int(last_us), prices))
-    if rows:
-        yield pd.DataFrame(rows, columns=["msg_offset", "symbol", "ts", "price", "volume",
-                                          *[f"p{i}" for i in range(1, WINDOW + 1)]])
-
-
-def trailing_price_windows(bars: DataFrame) -> DataFrame:
+def _window_function(seeds: dict):
+    """The state function; ``seeds`` maps a symbol to (last seed time in microseconds, seed prices oldest first)."""
+
+    def windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """One symbol's bars of a micro-batch, in offset order, against its stored last ts and prices."""
+        (symbol,) = key
+        last_us, prices = (None, [])
+        if state.exists:
+            last_us, prices = state.get
+            prices = list(prices)
+        elif symbol in seeds:
+            last_us, prices = seeds[symbol]
+            prices = list(prices)[-WINDOW:]
+        bars = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset", kind="mergesort")
+        rows = []
+        for r in bars.itertuples(index=False):
+            us = pd.Timestamp(r.ts).value // 1000
+            if last_us is not None and us <= last_us:
+                continue
+            last_us = us
+            prices = (prices + [float(r.price)])[-WINDOW:]
+            if len(prices) == WINDOW:
+                rows.append((r.msg_offset, symbol, r.ts, r.price, r.volume, *prices))
+        if last_us is not None:
+            state.update((int(last_us), prices))
+        if rows:
+            yield pd.DataFrame(rows, columns=["msg_offset", "symbol", "ts", "price", "volume",
+                                              *[f"p{i}" for i in range(1, WINDOW + 1)]])
+
+    return windows
+
+
+def collect_seeds(seed_prices: DataFrame) -> dict:
+    """Seed prices (symbol, ts, price) as a small dict for the state function: at most a week or so of
+    daily prices per symbol, so the size is bounded by the number of symbols."""
+    per = (seed_prices.groupBy("symbol")
+           .agg(F.max(F.unix_micros("ts")).alias("last_us"),
+                F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("p"))
+           .select("symbol", "last_us", F.col("p.price").alias("prices")))
+    return {r.symbol: (int(r.last_us), [float(x) for x in r.prices]) for r in per.collect()}
+
+
+def trailing_price_windows(bars: DataFrame, seeds: dict | None = None) -> DataFrame:
     """Streaming per-symbol windows of the last seven taken prices (a bar not newer than the last taken is skipped).
 
-    State per symbol is one timestamp and at most seven prices, kept in the checkpoint.
+    State per symbol is one timestamp and at most seven prices, kept in the
+    checkpoint. ``seeds`` (from :func:`collect_seeds`) starts a symbol's state
+    from stored prices, so its first live bar can already be scored.
     """
     return bars.groupBy("symbol").applyInPandasWithState(
-        _windows, outputStructType=WINDOW_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="append",
+        _window_function(seeds or {}), outputStructType=WINDOW_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
 
 
