@@ -116,3 +116,28 @@ def test_seeded_state_scores_the_first_live_bar_and_skips_older_bars():
     assert list(out.msg_offset) == [1, 2]
     assert list(out.iloc[0][[f"p{i}" for i in range(1, 8)]]) == [3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0]
     assert state.get[1] == [4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0]
+
+
+def test_model_scored_stream_equals_batch_scoring(spark):
+    from tests.support import duck
+    from tickvane.operators import models
+    from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
+    from tickvane.streaming.forecasts import model_forecasts
+
+    root = data_dir("sf0.01")
+    got = spark_rows(stream_jobs.run_stream_model_forecasts(spark, root))
+    windows, stats = stream_jobs.bar_training_windows(bars.trade_bars(read_table(spark, root, "trades")))
+    model = models.train_forecaster(windows)
+    taken = duck(root).execute(f"""
+        WITH a AS ({ACCEPTED_BARS_SQL}),
+        t AS (SELECT *, max(ts) OVER (PARTITION BY symbol ORDER BY msg_offset
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM a),
+        k AS (SELECT * FROM t WHERE prior IS NULL OR ts > prior),
+        w AS (SELECT *, row_number() OVER p AS n, lag(price, 6) OVER p AS p1, lag(price, 5) OVER p AS p2,
+                     lag(price, 4) OVER p AS p3, lag(price, 3) OVER p AS p4, lag(price, 2) OVER p AS p5,
+                     lag(price, 1) OVER p AS p6, price AS p7 FROM k WINDOW p AS (PARTITION BY symbol ORDER BY msg_offset))
+        SELECT msg_offset, symbol, ts, price, volume, p1, p2, p3, p4, p5, p6, p7 FROM w WHERE n >= 7""").df()
+    win = spark.createDataFrame(taken)
+    want = spark_rows(model_forecasts(win, model, stats))
+    ok, msg = rows_equal(got, want, rel=1e-9, abs_tol=1e-6)
+    assert ok, msg

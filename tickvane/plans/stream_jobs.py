@@ -248,3 +248,45 @@ SELECT msg_offset, symbol, ts, price, volume, ts + INTERVAL 7 DAY AS prediction_
        (p1 * 1.0 + p2 * 1.0 + p3 * 2.0 + p4 * 4.0 + p5 * 8.0 + p6 * 16.0 + price * 32.0) / 64.0 AS predicted_price
 FROM w WHERE grp = 1 AND n >= 7
 """.replace("{accepted}", ACCEPTED_BARS_SQL)
+
+
+def bar_training_windows(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seven-bar training windows from hourly bars (one bar per symbol and close time: a window
+    split at midnight keeps its later part), with the per-symbol scaling statistics of the train split."""
+    from tickvane.functions.keys import bar_key
+    from tickvane.operators import series
+
+    per_ts = (bars.groupBy("symbol", "ts").agg(F.max_by("price", bar_key()).alias("close"))
+              .withColumnRenamed("ts", "day"))
+    split = series.chronological_split(per_ts)
+    stats = series.fit_minmax(split)
+    return series.supervised_windows(series.minmax_scale(split, stats)), stats
+
+
+def run_stream_model_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts from a trained model, at the bar size it was trained on.
+
+    The forecaster is fitted on seven-bar windows of hourly bars rolled up
+    from the trades and saved with its scaling statistics; the bar topic is
+    then streamed through the per-symbol window state and scored with the
+    loaded model, and the forecasts go to the archive and the serving table.
+    """
+    from tickvane.operators import bars as bar_ops
+    from tickvane.plans.retraining import fit_and_evaluate
+    from tickvane.sources.model_store import load_model
+
+    work = run_folder(spark, "stream-model-forecasts")
+    windows, stats = bar_training_windows(bar_ops.trade_bars(read_table(spark, root, "trades")))
+    _, _, path, _, _, _ = fit_and_evaluate(spark, windows, stats, f"{work}/models")
+    model, saved_stats = load_model(spark, path)
+    archive, serving = f"{work}/archive", f"{work}/serving"
+
+    def begin(stream):
+        accepted, _ = parse_bar_messages(stream)
+        fc = sfc.model_forecasts(sfc.trailing_price_windows(accepted), model, saved_stats)
+        return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint")
+
+    _two_phases(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
+    return stores.read_serving(spark, serving).select(
+        F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
+        "predicted_price")
