@@ -147,3 +147,17 @@ def sentiment_move_link(articles: DataFrame, forecasts: DataFrame, symbol: str =
         corr.alias("corr"),
         (F.count_if((F.col("ratio") > 0) & (F.col("move") > 0))
          / F.nullif(F.count_if(F.col("ratio") > 0), F.lit(0))).cast("double").alias("up_share_when_positive"))
+
+
+def source_week_sentiment(articles: DataFrame) -> DataFrame:
+    """Per news source and week (starting Monday, UTC): label counts and the signed sentiment ratio.
+
+    Distinct articles with a publication time and a source; other labels and NULL count as neutral.
+    """
+    a = distinct_articles(articles, "date_time", "source", "sentiment").filter(
+        F.col("date_time").isNotNull() & F.col("source").isNotNull())
+    s = F.col("sentiment")
+    c = (a.groupBy("source", F.date_trunc("week", "date_time").cast("date").alias("week"))
+         .agg(F.count_if(s.eqNullSafe("Positive")).alias("pos"), F.count_if(s.eqNullSafe("Negative")).alias("neg"),
+              F.count_if(~s.eqNullSafe("Positive") & ~s.eqNullSafe("Negative")).alias("neu")))
+    return c.withColumn("ratio", sentiment_ratio("pos", "neg", "neu"))

@@ -241,3 +241,21 @@ SELECT DISTINCT news_id, coalesce(strftime(date_time AT TIME ZONE 'UTC', '%Y-%m-
        coalesce(source, 'No source') AS source, coalesce(title, 'No title') AS title
 FROM articles
 """
+
+
+def run_news_source_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts and signed sentiment ratio per news source and week."""
+    return news.source_week_sentiment(read_table(spark, root, "articles"))
+
+
+NEWS_SOURCE_SENTIMENT_SQL = """
+WITH a AS (SELECT DISTINCT news_id, date_time, source, sentiment FROM articles
+           WHERE date_time IS NOT NULL AND source IS NOT NULL),
+c AS (SELECT source, CAST(date_trunc('week', date_time AT TIME ZONE 'UTC') AS DATE) AS week,
+             count(*) FILTER (WHERE sentiment IS NOT DISTINCT FROM 'Positive') AS pos,
+             count(*) FILTER (WHERE sentiment IS NOT DISTINCT FROM 'Negative') AS neg,
+             count(*) FILTER (WHERE sentiment IS DISTINCT FROM 'Positive' AND sentiment IS DISTINCT FROM 'Negative')
+               AS neu FROM a GROUP BY 1, 2)
+SELECT *, CASE WHEN pos + neg + neu = 0 THEN 0.0 WHEN neg > pos THEN -neg / (pos + neg + neu)
+               ELSE pos / (pos + neg + neu) END AS ratio FROM c
+"""
