@@ -54,3 +54,20 @@ def test_ratio_is_bounded(spark, counts):
     df = spark.createDataFrame(counts, "p BIGINT, n BIGINT, u BIGINT")
     for (r,) in df.select(sentiment_ratio("p", "n", "u")).collect():
         assert -1.0 <= r <= 1.0
+
+
+def test_lexicon_join_path_equals_inline_path(spark):
+    from tickvane.operators import text
+
+    root = data_dir("sf0.01")
+    tags, lemmas = read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas")
+    docs = read_table(spark, root, "labelled_text")
+    inline = text.load_lexicon(tags, lemmas)
+    joined = text.load_lexicon(tags, lemmas, max_entries=10)
+    assert inline.inline and not joined.inline
+    for fn in (text.kept_token_rows, text.lemmatized_tokens):
+        ok, msg = rows_equal(spark_rows(fn(docs, inline)), spark_rows(fn(docs, joined)), rel=0, abs_tol=0)
+        assert ok, msg
+    a = spark_rows(text.clean_text(docs, inline).select("line_no", "cleaned"))
+    b = spark_rows(text.clean_text(docs, joined).select("line_no", "cleaned"))
+    assert sorted(a) == sorted(b)

@@ -1,11 +1,12 @@
 """Text preparation: tokens, stop words, lemmas, n-grams, vocabularies and id sequences.
 
 Per-record work is expressed on arrays (``regexp_extract_all``, ``filter``,
-``transform``), so a document never leaves its partition. Lexicons and
-vocabularies are small tables; after a size check they become literal map
-expressions evaluated inside the same stage. A lexicon above the size limit
-takes the join path instead (token rows joined to the lexicon, then regrouped
-by record).
+``transform``), so a document never leaves its partition. A small lexicon
+(checked by row count) becomes literal map expressions evaluated in the same
+stage; a map lookup scans the map's keys, so only lexicons up to
+``MAX_LITERAL_ENTRIES`` are inlined. Larger lexicons, and the word index of
+id sequences, take the join path: token rows joined to the table by a
+broadcast hash join (size bounded by the table), then regrouped by record.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvane.operators.common import broadcast_if_small
+
 # A token: a run of letters, digits and apostrophes starting with a letter or digit,
 # or one character that is neither a letter, a digit nor white space.
 TOKEN = r"(?U)[\p{L}\p{N}][\p{L}\p{N}']*|[^\p{L}\p{N}\s]"
@@ -22,8 +25,8 @@ TOKEN = r"(?U)[\p{L}\p{N}][\p{L}\p{N}']*|[^\p{L}\p{N}\s]"
 TERM = r"[\p{L}\p{N}_]{2,}"
 # Lexicon tags that mark stop words (determiners and prepositions).
 STOP_TAGS = ["DT", "IN"]
-# Largest lexicon or vocabulary inlined as a literal map expression.
-MAX_LITERAL_ENTRIES = 100_000
+# Largest lexicon inlined as a literal map expression (lookups scan the map's keys).
+MAX_LITERAL_ENTRIES = 2_000
 VOCAB_SIZE = 4000
 MAX_DF = 0.9
 NUM_WORDS = 10000
@@ -179,14 +182,13 @@ def padded_sequences(docs: DataFrame, index: DataFrame, key: str = "line_no", cl
                      length: int = SEQ_LENGTH) -> DataFrame:
     """Word ids (unknown words dropped), last ``length`` kept, left-padded with 0; long form without padding.
 
-    The index has fewer than ``num_words`` rows, so it is inlined as a literal map.
+    Words are looked up by a broadcast hash join against the index (fewer than
+    ``num_words`` rows, checked); the last ``length`` ids of a record are chosen
+    by a window over that record's words, counted from its end.
     """
-    rows = index.select("word", "rank").collect()
-    ids = F.map_from_arrays(F.lit([r.word for r in rows]), F.lit([int(r.rank) for r in rows]))
-    seq = F.filter(F.transform(words(cleaned), lambda w: F.element_at(ids, w)), lambda i: i.isNotNull())
-    last = F.slice(seq, -length, length)
-    kept = F.when(F.size(seq) > length, last).otherwise(seq)
-    out = docs.select(key, kept.alias("_ids"))
-    return (out.select(key, F.size("_ids").alias("_n"), F.posexplode("_ids").alias("_p", "id"))
-            .select(key, (F.lit(length) - F.col("_n") + F.col("_p")).cast("int").alias("slot"),
-                    F.col("id").cast("int").alias("id")))
+    ids = broadcast_if_small(index.select("word", F.col("rank").cast("int").alias("id")))
+    toks = docs.select(key, F.posexplode(words(cleaned)).alias("_p", "word"))
+    known = toks.join(ids, "word")
+    back = F.row_number().over(Window.partitionBy(key).orderBy(F.col("_p").desc()))
+    return (known.withColumn("_back", back).filter(F.col("_back") <= length)
+            .select(key, (F.lit(length) - F.col("_back")).cast("int").alias("slot"), "id"))
