@@ -103,34 +103,54 @@ def next_day_move(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFra
                     (F.col("price_next") - F.col("first_price")).alias("move")))
 
 
-def news_price_move(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL,
-                    hours: int = 0) -> DataFrame:
-    """Each distinct article with the tracked symbol's first forecast of its day and of the next day
-    (days shifted by ``hours`` on both sides)."""
-    news = distinct_articles(articles, "date_time").select(
-        "news_id", utc_day(local_time("date_time", hours) if hours else F.col("date_time")).alias("day"))
+def day_prices(forecasts: DataFrame, symbol: str = TRACKED_SYMBOL, hours: int = 0) -> DataFrame:
+    """One small row per day: the tracked symbol's first price of the day and of the next calendar day.
+
+    A full outer join of the daily first prices with themselves shifted by a
+    day, so a day with only a next-day price is kept; at most one row per
+    calendar day, whatever the size of the news.
+    """
     first = daily_first_price(forecasts, symbol, hours)
     today = first.select("day", F.col("first_price").alias("price_day"))
     tomorrow = first.select((F.col("day") - F.expr("INTERVAL 1 DAY")).cast("date").alias("day"),
                             F.col("first_price").alias("price_next"))
-    return (news.join(today, "day", "left").join(tomorrow, "day", "left")
-            .select("news_id", "day", "price_day", "price_next",
-                    (F.col("price_next") - F.col("price_day")).alias("move")))
+    return today.join(tomorrow, "day", "full_outer")
+
+
+def with_moves(news: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL, hours: int = 0,
+               max_rise: float | None = None, max_fall: float | None = None) -> DataFrame:
+    """Adds day, price_day, price_next, move and the signed probability ``p`` to article rows.
+
+    One lookup join on ``day`` against the per-day table; the article side is
+    never joined with another article-sized frame.
+    """
+    kw = {k: v for k, v in (("max_rise", max_rise), ("max_fall", max_fall)) if v is not None}
+    when = local_time("date_time", hours) if hours else F.col("date_time")
+    d = news.withColumn("day", utc_day(when))
+    j = d.join(day_prices(forecasts, symbol, hours), "day", "left")
+    move = F.col("price_next") - F.col("price_day")
+    return j.withColumn("move", move).withColumn("p", move_probability("move", **kw))
+
+
+def news_price_move(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL,
+                    hours: int = 0) -> DataFrame:
+    """Each distinct article with the tracked symbol's first forecast of its day and of the next day
+    (days shifted by ``hours`` on both sides)."""
+    news = distinct_articles(articles, "date_time")
+    return with_moves(news, forecasts, symbol, hours).select("news_id", "day", "price_day", "price_next", "move")
 
 
 def news_move_probability(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL,
                           max_rise: float | None = None, max_fall: float | None = None, hours: int = 0) -> DataFrame:
     """Each article's move and its signed adjustment probability."""
-    kw = {k: v for k, v in (("max_rise", max_rise), ("max_fall", max_fall)) if v is not None}
-    moves = news_price_move(articles, forecasts, symbol, hours)
-    return moves.select("news_id", "move", move_probability("move", **kw).alias("p"))
+    news = distinct_articles(articles, "date_time")
+    return with_moves(news, forecasts, symbol, hours, max_rise, max_fall).select("news_id", "move", "p")
 
 
 def news_sentiment_adjust(articles: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMBOL) -> DataFrame:
     """Stored labels nudged toward the next-day forecast move, with a reproducible draw per article."""
-    labels = distinct_articles(articles, "sentiment")
-    moves = news_move_probability(articles, forecasts, symbol)
-    return (labels.join(moves, "news_id")
+    news = distinct_articles(articles, "date_time", "sentiment")
+    return (with_moves(news, forecasts, symbol)
             .select("news_id", "move", F.col("p").alias("probability"),
                     adjust_sentiment("sentiment", "p", F.col("news_id")).alias("sentiment")))
 

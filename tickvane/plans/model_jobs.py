@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.keys import uniform
 from tickvane.operators import models, text
-from tickvane.operators.news import news_move_probability
+from tickvane.operators.news import with_moves
 from tickvane.operators.common import distinct_articles
 from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.plans import retraining
@@ -88,9 +88,8 @@ def run_score_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def run_adjust_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Stored labels forced toward the next-day move with chance |p|, with the per-article draw shown."""
-    labels = distinct_articles(read_table(spark, root, "articles"), "sentiment")
-    moves = news_move_probability(read_table(spark, root, "articles"), read_table(spark, root, "forecasts"))
-    return (labels.join(moves, "news_id")
+    labels = distinct_articles(read_table(spark, root, "articles"), "date_time", "sentiment")
+    return (with_moves(labels, read_table(spark, root, "forecasts"))
             .select("news_id", "sentiment", "p", uniform(F.lit("adjust:"), F.col("news_id")).alias("u"),
                     adjust_sentiment("sentiment", "p", F.col("news_id")).alias("adjusted")))
 

@@ -18,7 +18,7 @@ from tickvane.functions.sentiment import TRAIN_LABELS
 from tickvane.operators import models, series, text
 from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.operators.common import distinct_articles
-from tickvane.operators.news import news_move_probability
+from tickvane.operators.news import with_moves
 from tickvane.sources import stores
 from tickvane.sources.model_store import new_run_id, save_model
 from tickvane.sources.tables import read_table
@@ -117,11 +117,10 @@ def sentiment_report(model, test: DataFrame) -> DataFrame:
 
 def score_articles(spark: SparkSession, root: str, model, lex: text.Lexicon) -> DataFrame:
     """Clean, featurise, predict, decode and adjust each distinct stored article (description only)."""
-    arts = distinct_articles(read_table(spark, root, "articles"), "description")
+    arts = distinct_articles(read_table(spark, root, "articles"), "description", "date_time")
     cleaned = text.clean_text(arts, lex, text="description", key="news_id")
-    pred = models.predict_sentiment(cleaned, model).select("news_id", "predicted")
-    moves = news_move_probability(read_table(spark, root, "articles"), read_table(spark, root, "forecasts"))
-    return (pred.join(moves, "news_id", "left")
-            .select("news_id", "predicted", "move", F.coalesce("p", F.lit(0.0)).alias("probability"),
-                    adjust_sentiment("predicted", F.coalesce("p", F.lit(0.0)), F.col("news_id")).alias("sentiment")))
+    pred = models.predict_sentiment(cleaned, model).select("news_id", "date_time", "predicted")
+    return (with_moves(pred, read_table(spark, root, "forecasts"))
+            .select("news_id", "predicted", "move", F.col("p").alias("probability"),
+                    adjust_sentiment("predicted", "p", F.col("news_id")).alias("sentiment")))
 

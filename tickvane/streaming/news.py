@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.operators import models, text
-from tickvane.operators.news import TRACKED_SYMBOL, news_move_probability
+from tickvane.operators.news import TRACKED_SYMBOL, with_moves
 from tickvane.sources import stores
 
 
@@ -25,11 +25,10 @@ def score_batch(batch: DataFrame, forecasts: DataFrame, model, lex: text.Lexicon
     ok = F.col("description").isNotNull() & F.col("date_time").isNotNull()
     good = batch.filter(ok)
     cleaned = text.clean_text(good, lex, text="description", key="news_id")
-    pred = models.predict_sentiment(cleaned, model).select("news_id", "predicted")
-    moves = news_move_probability(good, forecasts, symbol).select("news_id", "p")
-    scored = (good.join(pred, "news_id", "left").join(moves, "news_id", "left")
-              .withColumn("sentiment", adjust_sentiment("predicted", F.coalesce("p", F.lit(0.0)), F.col("news_id")))
-              .drop("predicted", "p"))
+    pred = models.predict_sentiment(cleaned, model)
+    scored = (with_moves(pred, forecasts, symbol)
+              .withColumn("sentiment", adjust_sentiment("predicted", "p", F.col("news_id")))
+              .select(*batch.columns))
     return scored.unionByName(batch.filter(~ok))
 
 
