@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.timeparse import utc_day
-from tickvane.operators.common import distinct_articles
+from tickvane.operators.common import broadcast_if_small, distinct_articles
 
 LATE_MINUTES = 10
 
@@ -38,7 +38,7 @@ def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
         .alias("_before_block"))
     inner = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in_block", F.max(value).over(inner))
-    return (within.join(F.broadcast(prefix), "_block")
+    return (within.join(broadcast_if_small(prefix), "_block")
             .withColumn("prior_max", F.greatest("_before_block", "_in_block"))
             .drop("_block", "_before_block", "_in_block"))
 

@@ -113,7 +113,7 @@ def kept_token_rows(df: DataFrame, lex: Lexicon, text: str = "text", key: str =
     if lex.inline:
         return token_rows(df, key, kept_tokens(tokenize(text), lex))
     toks = token_rows(df, key, tokenize(text)).filter(_is_word(F.col("token")))
-    stop = lex.tags.filter(F.col("tag").isin(STOP_TAGS)).select(F.col("word").alias("_w"))
+    stop = broadcast_if_small(lex.tags.filter(F.col("tag").isin(STOP_TAGS)).select(F.col("word").alias("_w")))
     kept = toks.join(stop, F.lower(F.col("token")) == F.col("_w"), "left_anti")
     w = Window.partitionBy(key).orderBy("pos")
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
@@ -124,10 +124,10 @@ def lemmatized_tokens(df: DataFrame, lex: Lexicon, text: str = "text", key: str
     if lex.inline:
         return token_rows(df, key, lemmas(tokenize(text), lex), "lemma")
     kept = kept_token_rows(df, lex, text, key).withColumn("_w", F.lower("token"))
-    tagged = kept.join(lex.tags.select(F.col("word").alias("_w"), "tag"), "_w", "left")
+    tagged = kept.join(broadcast_if_small(lex.tags.select(F.col("word").alias("_w"), "tag")), "_w", "left")
     tagged = tagged.withColumn("_pos", tag_to_pos(F.coalesce(F.col("tag"), F.lit(""))))
     lem = lex.lemmas.select(F.col("word").alias("_w"), F.col("pos").alias("_pos"), F.col("lemma").alias("_lemma"))
-    j = tagged.join(lem, ["_w", "_pos"], "left")
+    j = tagged.join(broadcast_if_small(lem), ["_w", "_pos"], "left")
     return j.select(key, "pos", F.coalesce("_lemma", "token").alias("lemma"))
 
 

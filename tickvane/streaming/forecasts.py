@@ -127,7 +127,9 @@ def model_forecasts(windows: DataFrame, model, stats: DataFrame, horizon_days: i
     """
     from tickvane.operators.series import minmax_inverse
 
-    j = windows.join(F.broadcast(stats.select("symbol", "lo", "hi")), "symbol")
+    from tickvane.operators.common import broadcast_if_small
+
+    j = windows.join(broadcast_if_small(stats.select("symbol", "lo", "hi")), "symbol")
     span = F.col("hi") - F.col("lo")
     feats = [F.when(span == 0, F.lit(0.0)).otherwise((F.col(f"p{i}") - F.col("lo")) / span).alias(f"f{i}")
              for i in range(1, WINDOW + 1)]
