@@ -71,3 +71,17 @@ def test_lexicon_join_path_equals_inline_path(spark):
     a = spark_rows(text.clean_text(docs, inline).select("line_no", "cleaned"))
     b = spark_rows(text.clean_text(docs, joined).select("line_no", "cleaned"))
     assert sorted(a) == sorted(b)
+
+
+def test_blocked_running_maximum_equals_a_global_window(spark):
+    from pyspark.sql import Window
+
+    from tickvane.operators.quality import running_max_before
+
+    t = read_table(spark, data_dir("sf0.01"), "trades").select("trade_id", "ts").distinct()
+    blocked = running_max_before(t, "trade_id", "ts", blocks=1, rows_per_block=100)
+    w = Window.orderBy("trade_id").rowsBetween(Window.unboundedPreceding, -1)
+    exact = t.withColumn("prior_max", F.max("ts").over(w))
+    ok, msg = rows_equal(spark_rows(blocked.select("trade_id", "prior_max")),
+                         spark_rows(exact.select("trade_id", "prior_max")), rel=0, abs_tol=0)
+    assert ok, msg
