@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickvane.llm import simhash
+from tickvane.llm import decontaminate, licences, simhash
 from tickvane.sources.tables import read_table
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def run_benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it stands in the benchmark, and a digest of the items found."""
+    hits = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                       F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def run_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and labels of every document; the score is what its notices permit."""
+    found = licences.scan_licences(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+                        F.col("permission").alias("score"), F.array_join("expressions", "; ").alias("expressions"))

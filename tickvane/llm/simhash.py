@@ -119,9 +119,10 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
         def emit(parts):
             cols = [np.concatenate(c) for c in zip(*parts)]
+            cols[1] = cols[1].view(np.uint64)  # the sign bit is a bit like any other
             a, b = bucket_links(*cols, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a).astype(np.int64)),
-                                               pa.array(np.concatenate(b).astype(np.int64))], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a).view(np.int64)),
+                                               pa.array(np.concatenate(b).view(np.int64))], ["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
