@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm import decontaminate, licences, simhash
+from tickvane.llm import decontaminate, licences, pieces, quality, secrets, simhash
 from tickvane.sources.tables import read_table
 
 
@@ -29,3 +31,36 @@ def run_licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
                         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
                         F.col("permission").alias("score"), F.array_join("expressions", "; ").alias("expressions"))
+
+
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by known form, and all spans as text."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), count("tagged"),
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good text for every document, with the evidence and site rate behind it."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "source", "lang", "quality_evidence", "site_rate", "quality",
+                         (F.col("quality") >= quality.MIN_PROBABILITY).alias("keep"))
+
+
+def default_pieces() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def run_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token ids of every document, and whether decoding them gives the text back."""
+    coded = pieces.encode_documents(read_table(spark, data_dir, "documents"), model_file or default_pieces())
+    return coded.select("doc_id", "n_tokens", "token_ids", "restored")
