@@ -11,6 +11,7 @@ it can stand next to.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 START = -1
-# Texts are read in groups of this many characters, and new words indexed in groups of half a million.
-GROUP_CHARS = 4_000_000
-INDEX_CHARS = 500_000
+# Texts are read in groups of this many characters, and new words indexed in groups of a quarter of a million.
+GROUP_CHARS = 1_000_000
+INDEX_CHARS = 250_000
 # Words and piece pairs remembered by a Python worker before it starts afresh.
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 300_000
 
 
 class Pieces:
@@ -184,20 +185,20 @@ def load_pieces(spark: SparkSession, model_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Pieces(model_file))
 
 
-def encode(text: Column, pieces: Broadcast) -> Column:
-    """Piece ids of a text column. Whole texts are encoded; a missing text has no ids."""
+def _encoded(texts: pd.Series, pieces: Pieces) -> Iterator[np.ndarray]:
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield from pieces.encode(group)
+            group, size = [], 0
+    yield from pieces.encode(group)
 
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        out, group, size = [], [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                out += pieces.value.encode(group)
-                group, size = [], 0
-        return pd.Series(out + pieces.value.encode(group), dtype=object)
 
+def encode(text: Column, pieces: Broadcast) -> Column:
+    """Piece ids of a text column. Whole texts are encoded; a missing text has no ids."""
+    run = F.pandas_udf(lambda texts: pd.Series(list(_encoded(texts, pieces.value)), dtype=object), "array<int>")
     return run(text)
 
 
@@ -215,6 +216,13 @@ def decode(ids: Column, pieces: Broadcast) -> Column:
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens`` and ``restored`` (decoding gives the text back)."""
     pieces = load_pieces(docs.sparkSession, model_file)
-    coded = docs.withColumn("token_ids", encode(F.col("text"), pieces))
-    return (coded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-            .withColumn("restored", decode(F.col("token_ids"), pieces) == F.coalesce("text", F.lit(""))))
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        ids = list(_encoded(texts, pieces.value))
+        restored = [pieces.value.decode(row.tolist()) == (text or "") for row, text in zip(ids, texts)]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": restored}, columns=["token_ids", "restored"])
+
+    coded = docs.withColumn("coded", run("text"))
+    return coded.select(*docs.columns, "coded.token_ids", F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
+                        "coded.restored")
