@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm import decontaminate, licences, pieces, quality, secrets, simhash
+from tickvane.llm import decontaminate, licences, pieces, quality, secrets, simhash, toxicity
 from tickvane.sources.tables import read_table
 
 
@@ -64,3 +64,8 @@ def run_encoding(spark: SparkSession, data_dir: str, model_file: str | None = No
     """Token ids of every document, and whether decoding them gives the text back."""
     coded = pieces.encode_documents(read_table(spark, data_dir, "documents"), model_file or default_pieces())
     return coded.select("doc_id", "n_tokens", "token_ids", "restored")
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity and grade of every document."""
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
