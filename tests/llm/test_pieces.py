@@ -29,7 +29,7 @@ def test_small_caches_change_nothing(monkeypatch):
     vocabulary = pieces.Pieces(MODEL)
     texts = [f"word{i} another{i * 7} the end" for i in range(300)]
     expected = [x.tolist() for x in vocabulary.encode(texts)]
-    for name in ("CACHED_WORDS", "CACHED_PAIRS", "INDEX_CHARS"):
+    for name in ("CACHED_WORDS", "PAIR_SLOTS", "INDEX_CHARS"):
         monkeypatch.setattr(pieces, name, 50)
     small = pieces.Pieces(MODEL)
     assert [x.tolist() for t in texts for x in small.encode([t])] == expected

@@ -62,8 +62,7 @@ def default_pieces() -> str:
 
 def run_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    coded = pieces.encode_documents(read_table(spark, data_dir, "documents"), model_file or default_pieces())
-    return coded.select("doc_id", "n_tokens", "token_ids", "restored")
+    return pieces.encode_documents(read_table(spark, data_dir, "documents"), model_file or default_pieces())
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +29,9 @@ START = -1
 # Texts are read in groups of this many characters, and new words indexed in groups of a quarter of a million.
 GROUP_CHARS = 1_000_000
 INDEX_CHARS = 250_000
-# Words and piece pairs remembered by a Python worker before it starts afresh.
-CACHED_WORDS = 200_000
-CACHED_PAIRS = 300_000
+# Words and piece pairs that a Python worker remembers.
+CACHED_WORDS = 300_000
+PAIR_SLOTS = 1 << 20
 
 
 class Pieces:
@@ -44,20 +46,26 @@ class Pieces:
         self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
         if len(self.bytes) != 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model must have byte pieces, and no piece may reach over a space")
+        self.halves = {p: halves for p in self.ids if (halves := self._last_merge(p)) is not None}
         self.spelling = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
         self.spelling |= {i: bytes([b]) for b, i in self.bytes.items()}
 
     def __getstate__(self):
-        return {k: v for k, v in vars(self).items() if k not in ("words", "pairs", "names", "searched", "alphabet")}
+        return {k: v for k, v in vars(self).items() if k not in ("words", "older", "pairs", "names", "searched", "alphabet", "steady")}
 
     @cached_property
     def words(self) -> dict[str, bytes]:
         return {}
 
     @cached_property
-    def pairs(self) -> dict[int, bool]:
+    def older(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of pieces looked at lately, each in the slot of its hash, and whether they can be neighbours."""
+        return np.full(PAIR_SLOTS, -1, np.int64), np.zeros(PAIR_SLOTS, bool)
+
     @cached_property
     def names(self) -> dict[int, str]:
         return {i: p for p, i in self.ids.items()}
@@ -73,27 +81,79 @@ class Pieces:
     def alphabet(self) -> np.ndarray:
         return np.array(sorted(ord(p) for p in self.ids if len(p) == 1), np.uint32)
 
-    def merged(self, text: str) -> list[int]:
-        """Short text by the merge rules: always join the two neighbours that make the best piece."""
+    def merges(self, text: str) -> Iterator[list[str]]:
+        """The parts of a short text after each merge: always the two neighbours that make the best piece."""
         parts = list(text)
-        while len(parts) > 1:
+        while True:
+            yield parts
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
-            i = scores.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ids[p] for p in parts]
+            if not scores or max(scores) == -np.inf:
+                return
+            i = scores.index(max(scores))
+            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2:]]
+
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two parts a piece is merged from; itself twice for a character, None if merging does not lead to it."""
+        *before, parts = self.merges(piece)
+        if parts != [piece]:
+            return None
+        return tuple(before[-1]) if before else (piece, piece)
+
+    @cached_property
+    def steady(self) -> set[str]:
+        """Pieces whose merges each make a worse piece than its parts, so that merges come in order of score."""
+        found: set[str] = set()
+        for piece in sorted(self.halves, key=len):
+            halves = self.halves[piece]
+            if halves[0] == piece or all(h in found and (len(h) == 1 or self.scores[h] > self.scores[piece]) for h in halves):
+                found.add(piece)
+        return found
 
     def neighbours(self, left: int, right: int) -> bool:
-        """Whether merging the text of both pieces leaves just these two."""
-        names = self.names
-        alone = left == START
-        return self.merged(names[right] if alone else names[left] + names[right]) == (
-            [right] if alone else [left, right])
-
-    def edges(self, codes: np.ndarray) -> tuple[list[int], list[int], list[int]]:
-        """Every occurrence of every piece as ``(start, end, piece)``, sorted by end."""
+        """Whether merging the text of both pieces leaves just these two.
+
+        Takes back the merges next to the boundary, latest first: a piece across
+        the boundary would have been made if it is better than the merge taken back.
+        """
+        b = self.names[right]
+        if left == START:
+            return b in self.halves
+        a = self.names[left]
+        if a not in self.halves or b not in self.halves:
+            return False
+        if a not in self.steady or b not in self.steady:
+            *_, parts = self.merges(a + b)
+            return parts == [a, b]
+        undone, on_right = -np.inf, True
+        while True:
+            across = self.scores.get(a + b)
+            if across is not None and (across > undone or (across == undone and on_right)):
+                return False
+            if len(a) == len(b) == 1:
+                return True
+            on_right = len(a) == 1 or (len(b) > 1 and self.scores[b] <= self.scores[a])
+            undone = self.scores[b if on_right else a]
+            if on_right:
+                b = self.halves[b][0]
+            else:
+                a = self.halves[a][1]
+
+    def fitting(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``neighbours`` of many pairs."""
+        keys = (left + 1) << 32 | right
+        slots = (keys * 0x9E3779B1 >> 20) % PAIR_SLOTS
+        held, fits = self.pairs
+        out = fits[slots]
+        new = np.flatnonzero(held[slots] != keys)
+        if len(new):
+            found, where = np.unique(keys[new], return_inverse=True)
+            known = np.array([self.neighbours((k >> 32) - 1, k & 0xFFFFFFFF) for k in found.tolist()])
+            out[new] = known[where]
+            held[slots[new]], fits[slots[new]] = keys[new], out[new]
+        return out
+
+    def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every occurrence of every piece: where it starts, where it ends, and its id."""
         pieces, ids, lengths = self.searched
         reach = int(lengths.max())
         padded = np.r_[codes, np.zeros(reach, np.uint32)]
@@ -119,52 +179,66 @@ class Pieces:
         firsts = np.repeat(low - np.r_[0, np.cumsum(counts)[:-1]], counts)
         starts = order[firsts + np.arange(len(firsts))]
         ends = starts + np.repeat(lengths, counts)
-        by_end = np.argsort(ends)
-        return starts[by_end].tolist(), ends[by_end].tolist(), np.repeat(ids, counts)[by_end].tolist()
+        return starts, ends, np.repeat(ids, counts)
 
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember them."""
         text = "\0".join(words) + "\0"
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        last: list[int | None] = [None] * (len(codes) + 1)
-        back = [0] * (len(codes) + 1)
-        last[0] = START
-        for at in (np.flatnonzero(~np.isin(codes, self.alphabet)) + 1).tolist():
-            last[at] = START  # merges never reach over a character without a piece
-        pairs = self.pairs
-        if len(pairs) >= CACHED_PAIRS:
-            pairs.clear()
-        for start, end, piece in zip(*self.edges(codes)):
-            left = last[start]
-            if left is None:
-                continue
-            fits = pairs.get(pair := left << 32 | piece)
-            if fits is None:
-                fits = pairs[pair] = self.neighbours(left, piece)
-            if fits:
-                last[end], back[end] = piece, start
-        at = 0
-        for word in words:
-            end = at + len(word)
-            found: list[int] = []
-            while end > at:
-                if last[end] == START:
-                    end -= 1
-                    found += [self.bytes[b] for b in reversed(text[end].encode("utf-8", "replace"))]
-                else:
-                    found.append(last[end])
-                    end = back[end]
-            self.words[word] = np.array(found[::-1], np.int32).tobytes()
-            at += len(word) + 1
+        place = np.arange(len(codes) + 1)
+        # Merges never reach over a character without a piece, so what follows one starts anew.
+        fresh = np.r_[True, ~np.isin(codes, self.alphabet)]
+        begin = np.maximum.accumulate(np.where(fresh, place, 0))
+        last, back = np.full(len(place), START), place.copy()
+        starts, ends, pieces = self.edges(codes)
+        # Relax by distance from the beginning: all words move on together, one position at a time.
+        distance = ends - begin[starts]
+        order = np.argsort(distance)
+        bounds = np.cumsum(np.bincount(distance)).tolist()
+        for low, high in zip(bounds, bounds[1:]):
+            now = order[low:high]
+            now = now[self.fitting(last[starts[now]], pieces[now])]
+            last[ends[now]], back[ends[now]] = pieces[now], starts[now]
+        used = np.zeros(len(place), bool)
+        at = np.flatnonzero(np.r_[fresh[1:], False])
+        while len(at := at[back[at] != at]):
+            used[at] = True
+            at = back[at]
+        lone = np.flatnonzero(fresh[1:] & (codes > 0)) + 1  # characters without a piece
+        last[lone] = -1 - codes[lone - 1].astype(np.int64)
+        used[lone] = True
+        where = np.flatnonzero(used)
+        found = last[where].astype(np.int32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        stops = np.searchsorted(where, np.cumsum(lengths + 1) - 1, side="right")
+        strange = set(np.searchsorted(stops, np.flatnonzero(found < 0), side="right").tolist())
+        ids, low = found.tobytes(), 0
+        for i, (word, high) in enumerate(zip(words, stops.tolist())):
+            if i in strange or word == "\0":
+                self.words[word] = np.array(self._with_bytes(found[low:high].tolist() or [-1]), np.int32).tobytes()
+            else:
+                self.words[word] = ids[4 * low:4 * high]
+            low = high
+
+    def _with_bytes(self, ids: list[int]) -> list[int]:
+        """Ids with each character that has no piece spelled out in bytes."""
+        out = []
+        for i in ids:
+            out += [i] if i >= 0 else [self.bytes[b] for b in chr(-1 - i).encode("utf-8", "replace")]
+        return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty or missing one."""
-        split = [re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", SPACE + t.replace(" ", SPACE)) if t else []
+        split = [re.findall(f"{SPACE}*[^{SPACE}\n\0]+|{SPACE}+|[\n\0]", SPACE + t.replace(" ", SPACE)) if t else []
                  for t in texts]
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
+        if len(self.words) >= CACHED_WORDS:  # words in use move on, the rest is forgotten in time
+            self.older, self.words = self.words, {}
         new, size = [], 0
         for word in set(chain.from_iterable(split)).difference(self.words):
+            known = self.older.get(word)
+            if known is not None:
+                self.words[word] = known
+                continue
             new.append(word)
             size += len(word) + 1
             if size >= INDEX_CHARS:
@@ -214,15 +288,27 @@ def decode(ids: Column, pieces: Broadcast) -> Column:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with ``token_ids``, ``n_tokens`` and ``restored`` (decoding gives the text back)."""
-    pieces = load_pieces(docs.sparkSession, model_file)
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``restored`` (decoding gives the text back) of every document.
 
-    @F.pandas_udf("token_ids array<int>, restored boolean")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        ids = list(_encoded(texts, pieces.value))
-        restored = [pieces.value.decode(row.tolist()) == (text or "") for row, text in zip(ids, texts)]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": restored}, columns=["token_ids", "restored"])
+    Ids leave the worker in small batches, so memory does not grow with a batch of texts.
+    """
+    pieces = load_pieces(docs.sparkSession, model_file)
 
-    coded = docs.withColumn("coded", run("text"))
-    return coded.select(*docs.columns, "coded.token_ids", F.size("coded.token_ids").cast("bigint").alias("n_tokens"),
-                        "coded.restored")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = last = size = 0
+            for length in pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist():
+                last, size = last + 1, size + length
+                if size >= GROUP_CHARS or last == batch.num_rows:
+                    part = batch.slice(first, last - first)
+                    first, size = last, 0
+                    texts = part["text"].to_pylist()
+                    ids = pieces.value.encode(texts)
+                    restored = [pieces.value.decode(row.tolist()) == (text or "") for row, text in zip(ids, texts)]
+                    counts = np.array([len(row) for row in ids])
+                    listed = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()].astype(np.int32), np.concatenate(ids))
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], listed, pa.array(counts, pa.int64()), pa.array(restored)],
+                                                     ["doc_id", "token_ids", "n_tokens", "restored"])
+
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+        run, "doc_id bigint, token_ids array<int>, n_tokens bigint, restored boolean")
