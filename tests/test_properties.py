@@ -1,5 +1,7 @@
 """Laws that hold for any input: conservation, inversion, bounds, disjointness, partition independence."""
 
+import math
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,3 +87,13 @@ def test_blocked_running_maximum_equals_a_global_window(spark):
     ok, msg = rows_equal(spark_rows(blocked.select("trade_id", "prior_max")),
                          spark_rows(exact.select("trade_id", "prior_max")), rel=0, abs_tol=0)
     assert ok, msg
+
+
+def test_sums_keep_small_and_odd_volumes(spark):
+    from tickvane.functions.keys import exact_sum
+
+    rows = [("a", 3e-11), ("a", 4e-11), ("b", 0.1), ("b", 0.2), ("b", None), ("c", float("nan")), ("c", 1.0),
+            ("d", float("inf")), ("d", 1.0), ("e", None)]
+    got = {r.k: r.v for r in spark.createDataFrame(rows, "k STRING, v DOUBLE").groupBy("k").agg(exact_sum("v").alias("v")).collect()}
+    assert math.isclose(got["a"], 7e-11) and math.isclose(got["b"], 0.3) and got["e"] is None
+    assert math.isnan(got["c"]) and got["d"] == math.inf

@@ -4,23 +4,50 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows_equal, spark_rows
+from tests.support import data_dir, duck, rows_equal, spark_rows
 from tickvane.operators import bars
 from tickvane.plans import ingest_jobs, stream_jobs
 from tickvane.sources import stores
 from tickvane.sources.tables import read_table
 
 
+def bars_with_late_trades(root):
+    """Bars holding a trade more than 10 minutes older than a trade captured before it."""
+    rows = duck(root).execute("""
+        WITH t AS (SELECT *, max(ts) OVER (ORDER BY trade_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+                   FROM (SELECT DISTINCT * FROM trades))
+        SELECT DISTINCT symbol, time_bucket(INTERVAL 1 HOUR, ts AT TIME ZONE 'UTC', INTERVAL 4 MINUTE) + INTERVAL 1 HOUR,
+               CAST(ts AT TIME ZONE 'UTC' AS DATE) FROM t WHERE ts < seen - INTERVAL 10 MINUTE""").fetchall()
+    return set(rows)
+
+
+def check_stream_bars(spark, root, folder):
+    key = lambda r: (r.symbol, r.ts.astimezone(timezone.utc).replace(tzinfo=None), r.trade_date)
+    streamed = stream_jobs.run_stream_trade_bars(spark, folder).collect()
+    batch = {key(r): r for r in bars.trade_bars(read_table(spark, root, "trades")).collect()}
+    late = bars_with_late_trades(root)
+    newest = read_table(spark, root, "trades").agg(F.max("ts")).first()[0].astimezone(timezone.utc).replace(tzinfo=None)
+    assert len({key(r) for r in streamed}) == len(streamed)
+    assert [(r, batch[key(r)]) for r in streamed if key(r) not in late and batch[key(r)] != r] == []
+    closed = {k for k in batch if k[1] <= newest - timedelta(minutes=10)}
+    assert closed - late <= {key(r) for r in streamed}
+
+
 def test_stream_bars_equal_batch_bars_for_closed_windows(spark):
+    check_stream_bars(spark, data_dir("sf0.01"), data_dir("sf0.01"))
+
+
+def test_streams_do_not_depend_on_files(spark, tmp_path):
+    """Tables cut into several files, rows shuffled, give the results of the single files."""
     root = data_dir("sf0.01")
-    streamed = stream_jobs.run_stream_trade_bars(spark, root)
-    batch = bars.trade_bars(read_table(spark, root, "trades"))
-    assert streamed.exceptAll(batch).count() == 0
-    newest = read_table(spark, root, "trades").agg(F.max("ts")).first()[0]
-    closed = batch.filter(F.col("ts") <= F.lit(newest - timedelta(minutes=10)))
-    missing = closed.exceptAll(streamed)
-    # Only bars holding a trade that arrived after the watermark passed it may differ.
-    assert missing.count() <= 0.01 * closed.count()
+    for name in ("trades", "bar_messages", "forecasts"):
+        read_table(spark, root, name).repartition(6).write.parquet(str(tmp_path / f"{name}.parquet"))
+    check_stream_bars(spark, root, str(tmp_path))
+    con = duck(root)
+    for job, sql in ((stream_jobs.run_stream_forecasts, stream_jobs.STREAM_FORECASTS_SQL),
+                     (stream_jobs.run_stream_warm_start, stream_jobs.STREAM_WARM_START_SQL)):
+        ok, msg = rows_equal(spark_rows(job(spark, str(tmp_path))), con.execute(sql).fetchall())
+        assert ok, msg
 
 
 def test_stream_frames_equal_batch_ingest(spark):
@@ -30,6 +57,34 @@ def test_stream_frames_equal_batch_ingest(spark):
     assert ok, msg
 
 
+def test_interrupted_merge_is_completed(spark, tmp_path):
+    ts = datetime(2024, 1, 1, 5, 4, tzinfo=timezone.utc)
+    schema = ("forecast_id BIGINT, symbol STRING, ts TIMESTAMP, trade_date DATE, price DOUBLE, volume DOUBLE, "
+              "prediction_time TIMESTAMP, predicted_price DOUBLE")
+    row = lambda i: (i, f"S{i}", ts, date(2024, 1, 1), 1.0, 2.0, ts + timedelta(days=7), 3.0)
+    path = str(tmp_path / "serving")
+    stores.merge_serving(spark, spark.createDataFrame([row(1)], schema), path)
+    # Stop where the new partitions are staged and the old ones are already gone.
+    whole = stores.read_serving(spark, path).unionByName(
+        stores.read_serving(spark, path).withColumn("symbol", F.lit("S2")).withColumn("forecast_id", F.lit(2).cast("bigint")))
+    whole.write.mode("overwrite").parquet(f"{path}.staged")
+    spark.createDataFrame([], whole.schema).write.mode("overwrite").partitionBy("day").parquet(path)
+    stores.merge_serving(spark, spark.createDataFrame([row(3)], schema), path)
+    assert sorted(r.symbol for r in stores.read_serving(spark, path).collect()) == ["S1", "S2", "S3"]
+
+
+def test_stored_articles_can_be_listed(spark, tmp_path):
+    from tickvane.operators import listings
+
+    root, path = data_dir("sf0.001"), str(tmp_path / "news")
+    articles = read_table(spark, root, "articles")
+    stores.merge_news(spark, articles, path)
+    stored = stores.read_articles(spark, path)
+    assert stored.select("news_id", "lang", "description").exceptAll(articles.select("news_id", "lang", "description").distinct()).count() == 0
+    listed = listings.news_listing(stored, "2024-01-01", "2024-03-31").collect()
+    assert listed and any(r.description and r.description != "No description" for r in listed)
+
+
 def test_serving_merge_is_idempotent(spark, tmp_path):
     ts = datetime(2024, 1, 1, 5, 4, tzinfo=timezone.utc)
     rows = spark.createDataFrame(
@@ -107,7 +162,7 @@ def test_seeded_state_scores_the_first_live_bar_and_skips_older_bars():
     seed_ts = pd.Timestamp("2024-02-14 23:04")
     seeds = {"S": (seed_ts.value // 1000, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0])}
     fn = _window_function(seeds)
-    bars = pd.DataFrame({"msg_offset": [2, 1, 3], "symbol": ["S"] * 3,
+    bars = pd.DataFrame({"msg_offset": [2, 1, 3], "symbol": ["S"] * 3, "trade_date": [date(2024, 2, 15)] * 3,
                          "ts": [pd.Timestamp("2024-02-15 01:04"), pd.Timestamp("2024-02-15 00:04"),
                                 pd.Timestamp("2024-02-14 22:04")],
                          "price": [10.0, 9.0, 99.0], "volume": [1.0, 1.0, 1.0]})
@@ -119,7 +174,6 @@ def test_seeded_state_scores_the_first_live_bar_and_skips_older_bars():
 
 
 def test_model_scored_stream_equals_batch_scoring(spark):
-    from tests.support import duck
     from tickvane.operators import models
     from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
     from tickvane.streaming.forecasts import model_forecasts
@@ -138,6 +192,6 @@ def test_model_scored_stream_equals_batch_scoring(spark):
                      lag(price, 1) OVER p AS p6, price AS p7 FROM k WINDOW p AS (PARTITION BY symbol ORDER BY msg_offset))
         SELECT msg_offset, symbol, ts, price, volume, p1, p2, p3, p4, p5, p6, p7 FROM w WHERE n >= 7""").df()
     win = spark.createDataFrame(taken)
-    want = spark_rows(model_forecasts(win, model, stats))
+    want = spark_rows(model_forecasts(win.withColumn("trade_date", F.to_date("ts")), model, stats).drop("trade_date"))
     ok, msg = rows_equal(got, want, rel=1e-9, abs_tol=1e-6)
     assert ok, msg

@@ -35,11 +35,15 @@ def uniform(*parts: Column | str) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def exact_sum(col: Column | str, scale: int = 10) -> Column:
-    """Sum of a fractional column as a decimal, returned as a double.
+def exact_sum(col: Column | str) -> Column:
+    """Sum of a fractional column that does not depend on partitioning or shuffle order, as a double.
 
-    Decimal addition is exact and order-independent, so the result does not
-    depend on partitioning or shuffle order.
+    Each value is split into a part with ten decimal places and a remainder below
+    that; both are summed as decimals, which is exact. Values that are not finite
+    are summed as doubles: NaN makes the sum NaN, one infinity makes it infinite.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    odd = F.isnan(c) | (F.abs(c) == float("inf"))
+    coarse = F.when(~odd, c).cast("decimal(38,10)")
+    fine = F.when(~odd, c - coarse.cast("double")).cast("decimal(38,30)")
+    return F.coalesce(F.sum(F.when(odd, c)), F.sum(coarse).cast("double") + F.sum(fine).cast("double"))

@@ -56,8 +56,8 @@ def frame_trade_bars(trades: DataFrame, every: str = EVERY, offset: str = OFFSET
     per_frame = (t.groupBy("symbol", bar_end("ts", every, offset).alias("bar"), utc_day("ts").alias("trade_date"),
                            "frame_id")
                  .agg(F.max("ts").alias("ts"), F.max_by("price", "pos").alias("price"),
-                      F.sum(F.col("volume").cast("decimal(38,10)")).alias("v")))
+                      exact_sum("volume").alias("v")))
     return (per_frame.groupBy("symbol", "bar", "trade_date")
             .agg(F.max_by("price", time_id_key("ts", "frame_id")).alias("price"),
-                 F.sum("v").cast("double").alias("volume"))
+                 exact_sum("v").alias("volume"))
             .select("symbol", F.col("bar").alias("ts"), "trade_date", "price", "volume"))

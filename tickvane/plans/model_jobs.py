@@ -23,7 +23,7 @@ from tickvane.sources.tables import read_table
 
 def _logged_runs(spark: SparkSession, root: str) -> DataFrame:
     return files.parse_run_log(read_table(spark, root, "run_log")).select(
-        F.col("line_no").alias("run_id"), F.lit(None).cast("string").alias("dataset"), "run_date", "model_path",
+        F.col("line_no").alias("run_id"), F.lit(retraining.DATASET).alias("dataset"), "run_date", "model_path",
         "scaler_path", "train_samples", "rmse")
 
 
@@ -31,7 +31,8 @@ def run_train_forecaster(spark: SparkSession, root: str) -> DataFrame:
     """Fit the pooled next-close regressor; per symbol, its test RMSE next to the repeat-last-close RMSE."""
     work = run_folder(spark, "train-forecaster")
     windows, stats = retraining.prepare_windows(read_table(spark, root, "price_history"), min_days=None)
-    _, report, _, _, _, _ = retraining.fit_and_evaluate(spark, windows, stats, f"{work}/models")
+    _, report, path, run_id, overall, n_train = retraining.fit_and_evaluate(spark, windows, stats, f"{work}/models")
+    retraining.record_run(spark, f"{work}/runs", run_id, path, overall, n_train)
     return report
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickvane.functions.keys import exact_sum
 from tickvane.functions.timeparse import in_range, parse_day_bounds, parse_minute_bounds
 from tickvane.operators import listings, news, prices
 from tickvane.operators.common import distinct_bars
@@ -21,8 +22,7 @@ def report_v1(forecasts: DataFrame, articles: DataFrame, start: str, end: str) -
     lo, hi = parse_minute_bounds(start, end)
     arts = articles.filter(in_range("retrieved_at", lo, hi))
     fc = forecasts.filter(in_range("ts", lo, hi))
-    total = distinct_bars(fc).agg(F.coalesce(F.sum(F.col("volume").cast("decimal(38,10)")).cast("double"),
-                                             F.lit(0.0)).alias("total_volume"))
+    total = distinct_bars(fc).agg(F.coalesce(exact_sum("volume"), F.lit(0.0)).alias("total_volume"))
     return {
         "sentiments": news.ranked_label_counts(arts),
         "total_news": arts.agg(F.count_distinct("news_id").alias("total_news")),
@@ -59,6 +59,6 @@ def as_records(parts: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in parts.items():
         pos = F.col("pos").cast("int") if "pos" in df.columns else F.lit(None).cast("int")
-        rec = df.select(F.lit(name).alias("part"), pos.alias("pos"), F.to_json(F.struct(*df.columns)).alias("record"))
+        rec = df.select(F.lit(name).alias("part"), pos.alias("pos"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
         out = rec if out is None else out.unionByName(rec)
     return out

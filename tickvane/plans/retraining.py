@@ -20,7 +20,7 @@ from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.operators.common import distinct_articles
 from tickvane.operators.news import with_moves
 from tickvane.sources import stores
-from tickvane.sources.model_store import new_run_id, save_model
+from tickvane.sources.model_store import load_model, new_run_id, save_model
 from tickvane.sources.tables import read_table
 
 DATASET = "daily_close"
@@ -58,6 +58,24 @@ def fit_and_evaluate(spark: SparkSession, windows: DataFrame, stats: DataFrame,
     return model, report, path, run_id, overall, n_train
 
 
+def record_run(spark: SparkSession, history_path: str, run_id: int, path: str, overall, n_train: int,
+               dataset: str = DATASET) -> DataFrame:
+    """Add a finished run with its test RMSE to the run history; returns its row."""
+    today = datetime.now(timezone.utc).date()
+    rmse = None if overall is None or overall["rmse"] is None else float(overall["rmse"])
+    new = spark.createDataFrame(
+        [(run_id, dataset, today, f"{path}/model", f"{path}/scaling", n_train, rmse)],
+        "run_id BIGINT, dataset STRING, run_date DATE, model_path STRING, scaler_path STRING, "
+        "train_samples BIGINT, rmse DOUBLE")
+    stores.record_runs(spark, new, history_path)
+    return new
+
+
+def served_forecaster(spark: SparkSession, served_path: str):
+    """The forecaster that the one-row served table names now, with its scaling statistics."""
+    return load_model(spark, spark.read.parquet(served_path).first().model_path.removesuffix("/model"))
+
+
 def retrain_forecaster(spark: SparkSession, history: DataFrame, runs: DataFrame, work: str,
                        min_days: int | None = series.MIN_STREAK_DAYS, dataset: str = DATASET) -> DataFrame:
     """Retrain, record the run in the history under ``work`` and promote the best run of the dataset.
@@ -72,12 +90,7 @@ def retrain_forecaster(spark: SparkSession, history: DataFrame, runs: DataFrame,
         return spark.createDataFrame([], "run_id BIGINT, run_date DATE, rmse DOUBLE, train_samples BIGINT, "
                                          "model_path STRING, promoted BOOLEAN")
     _, _, path, run_id, overall, n_train = fit_and_evaluate(spark, windows, stats, f"{work}/models")
-    today = datetime.now(timezone.utc).date()
-    new = spark.createDataFrame(
-        [(run_id, dataset, today, f"{path}/model", f"{path}/scaling", n_train, float(overall["rmse"]))],
-        "run_id BIGINT, dataset STRING, run_date DATE, model_path STRING, scaler_path STRING, "
-        "train_samples BIGINT, rmse DOUBLE")
-    stores.record_runs(spark, new, history_path)
+    new = record_run(spark, history_path, run_id, path, overall, n_train, dataset)
     same = (stores.read_runs(spark, history_path).filter(F.col("dataset") == dataset)
             .withColumnRenamed("run_id", "line_no"))
     models.promote_model(same, candidate_id=run_id).write.mode("overwrite").parquet(served_path)
@@ -116,10 +129,15 @@ def sentiment_report(model, test: DataFrame) -> DataFrame:
 
 
 def score_articles(spark: SparkSession, root: str, model, lex: text.Lexicon) -> DataFrame:
-    """Clean, featurise, predict, decode and adjust each distinct stored article (description only)."""
+    """Clean, featurise, predict, decode and adjust each distinct stored article (description only).
+
+    As in the stream, articles without a description or publication time get no label.
+    """
     arts = distinct_articles(read_table(spark, root, "articles"), "description", "date_time")
-    cleaned = text.clean_text(arts, lex, text="description", key="news_id")
+    whole = F.col("description").isNotNull() & F.col("date_time").isNotNull()
+    cleaned = text.clean_text(arts.filter(whole), lex, text="description", key="news_id")
     pred = models.predict_sentiment(cleaned, model).select("news_id", "date_time", "predicted")
+    pred = pred.unionByName(arts.filter(~whole).select("news_id", "date_time", F.lit(None).cast("string").alias("predicted")))
     return (with_moves(pred, read_table(spark, root, "forecasts"))
             .select("news_id", "predicted", "move", F.col("p").alias("probability"),
                     adjust_sentiment("predicted", "p", F.col("news_id")).alias("sentiment")))

@@ -22,7 +22,7 @@ from tickvane.sources.tables import read_table
 from tickvane.streaming import bars as sbars
 from tickvane.streaming import forecasts as sfc
 from tickvane.streaming import ingest, news, snapshot
-from tickvane.streaming.common import add_chunk, file_stream, ordered_chunks, run_available
+from tickvane.streaming.common import feed_in_order, run_available
 
 CHUNKS = 4
 
@@ -57,17 +57,9 @@ FROM l JOIN v USING (symbol, day)
 STREAM_TRADE_DEDUP_SQL = "SELECT DISTINCT trade_id, frame_id, ts, symbol, price, volume FROM trades"
 
 
-def _two_phases(spark: SparkSession, table: DataFrame, order: str, work: str, start) -> None:
-    """Feed ``table`` in ``order`` as chunks; run, stop and restart half-way."""
-    parts = ordered_chunks(table, order, CHUNKS)
-    source = f"{work}/source"
-    half = len(parts) // 2
-    for i, p in enumerate(parts[:half]):
-        add_chunk(p, source, i)
-    run_available(lambda: start(file_stream(spark, table.schema, source)))
-    for i, p in enumerate(parts[half:], start=half):
-        add_chunk(p, source, i)
-    run_available(lambda: start(file_stream(spark, table.schema, source)))
+def _feed(spark: SparkSession, table: DataFrame, order: str, work: str, start) -> None:
+    """Feed ``table`` in ``order``, one micro-batch a chunk; the query stops and restarts between chunks."""
+    feed_in_order(spark, table, order, f"{work}/source", CHUNKS, lambda stream: run_available(lambda: start(stream)))
 
 
 def run_stream_trade_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -79,14 +71,14 @@ def run_stream_trade_bars(spark: SparkSession, root: str) -> DataFrame:
         return (sbars.stream_trade_bars(stream).writeStream.outputMode("append").format("parquet")
                 .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
 
-    _two_phases(spark, read_table(spark, root, "trades"), "trade_id", work, start)
+    _feed(spark, read_table(spark, root, "trades"), "trade_id", work, start)
     return stores.read_or_empty(spark, out, "symbol STRING, ts TIMESTAMP, trade_date DATE, price DOUBLE, volume DOUBLE")
 
 
 def run_stream_trade_frames(spark: SparkSession, root: str) -> DataFrame:
     """Trades ingested from captured frames by the streaming job."""
     work = run_folder(spark, "stream-trade-frames")
-    _two_phases(spark, read_table(spark, root, "trade_frames"), "frame_id", work,
+    _feed(spark, read_table(spark, root, "trade_frames"), "frame_id", work,
                 lambda s: ingest.stream_trade_frames(s, work, f"{work}/checkpoint"))
     return stores.read_or_empty(spark, f"{work}/trades", TRADES + ", batch STRING").drop("batch")
 
@@ -95,7 +87,7 @@ def run_stream_trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each trade id once, as stored by the streaming dedup."""
     work = run_folder(spark, "stream-trade-dedup")
     out = f"{work}/trades"
-    _two_phases(spark, read_table(spark, root, "trades"), "trade_id", work,
+    _feed(spark, read_table(spark, root, "trades"), "trade_id", work,
                 lambda s: ingest.stream_trade_dedup(s, out, f"{work}/checkpoint", granularity="day"))
     schema = "trade_id BIGINT, frame_id BIGINT, ts TIMESTAMP, symbol STRING, price DOUBLE, volume DOUBLE"
     return stores.read_or_empty(spark, out, schema).select("trade_id", "frame_id", "ts", "symbol", "price", "volume")
@@ -111,7 +103,7 @@ def run_stream_forecasts(spark: SparkSession, root: str) -> DataFrame:
         fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(accepted))
         return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint")
 
-    _two_phases(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, start)
+    _feed(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, start)
     return stores.read_serving(spark, serving).select(
         F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
         "predicted_price")
@@ -133,7 +125,7 @@ def run_stream_to_stores(spark: SparkSession, root: str) -> DataFrame:
         return (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
                 .trigger(availableNow=True).start())
 
-    _two_phases(spark, read_table(spark, root, "forecasts"), "forecast_id", work, start)
+    _feed(spark, read_table(spark, root, "forecasts"), "forecast_id", work, start)
     stored = stores.read_or_empty(spark, archive, "forecast_id BIGINT, line STRING")
     return parse_archive_lines(stored.select("forecast_id", "line")).select("forecast_id", "symbol", "ts",
                                                                             "predicted_price")
@@ -143,7 +135,7 @@ def run_stream_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The daily snapshot as kept by the streaming query after all forecasts arrived."""
     work = run_folder(spark, "stream-daily-snapshot")
     out = f"{work}/updates"
-    _two_phases(spark, read_table(spark, root, "forecasts"), "forecast_id", work,
+    _feed(spark, read_table(spark, root, "forecasts"), "forecast_id", work,
                 lambda s: snapshot.stream_daily_snapshot(s, out, f"{work}/checkpoint", available_now=True))
     return snapshot.read_snapshot(spark, out)
 
@@ -158,7 +150,7 @@ def run_stream_news_sentiment(spark: SparkSession, root: str) -> DataFrame:
     lex = text.load_lexicon(read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas"))
     forecasts_path = f"{root.rstrip('/')}/forecasts.parquet"
     table = f"{work}/news"
-    _two_phases(spark, read_table(spark, root, "articles"), "news_id", work,
+    _feed(spark, read_table(spark, root, "articles"), "news_id", work,
                 lambda s: news.stream_news_sentiment(
                     s, lambda: spark.read.parquet(forecasts_path),
                     lambda: PipelineModel.load(f"{work}/served-model"), lex, table, f"{work}/checkpoint"))
@@ -185,21 +177,21 @@ def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
         ts = parse_iso_instant(F.col("m.`@timestamp`"))
         # Bars reach the topic in time order; the topic position is the bar time in microseconds, less one
         # for the part of a midnight window that belongs to the previous day, so it orders by (ts, trade_date).
-        day_shift = F.unix_date(F.try_to_date(F.col("m.trade_date"), "yyyy-MM-dd")) - F.unix_date(F.to_date(ts))
+        trade_date = F.try_to_date(F.col("m.trade_date"), "yyyy-MM-dd")
+        day_shift = F.unix_date(trade_date) - F.unix_date(F.to_date(ts))
         accepted = msgs.select((F.unix_micros(ts) + day_shift).alias("msg_offset"), F.col("m.symbol").alias("symbol"),
-                               ts.alias("ts"), F.col("m.price").alias("price"), F.col("m.volume").alias("volume"))
+                               ts.alias("ts"), F.col("m.price").alias("price"), F.col("m.volume").alias("volume"),
+                               trade_date.alias("trade_date"))
         fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(accepted))
+        # Symbols share topic positions; a forecast's id must be its own.
+        fc = fc.withColumn("msg_offset", F.xxhash64("symbol", "msg_offset"))
         return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint-forecasts")
 
-    parts = ordered_chunks(read_table(spark, root, "trades"), "trade_id", CHUNKS)
-    source = f"{work}/source"
-    trades_schema = read_table(spark, root, "trades").schema
-    half = len(parts) // 2
-    for phase in (range(half), range(half, len(parts))):
-        for i in phase:
-            add_chunk(parts[i], source, i)
-        run_available(lambda: publish(file_stream(spark, trades_schema, source)))
+    def advance(trades):
+        run_available(lambda: publish(trades))
         run_available(score)
+
+    feed_in_order(spark, read_table(spark, root, "trades"), "trade_id", f"{work}/source", CHUNKS, advance)
     return stores.read_serving(spark, serving).select(
         "symbol", "ts", "price", "volume", "prediction_time", "predicted_price")
 
@@ -223,7 +215,7 @@ def run_stream_warm_start(spark: SparkSession, root: str) -> DataFrame:
         fc = sfc.fixed_weight_forecasts(sfc.trailing_price_windows(live, seeds))
         return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint")
 
-    _two_phases(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
+    _feed(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
     return stores.read_serving(spark, serving).select(
         F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
         "predicted_price")
@@ -268,25 +260,25 @@ def run_stream_model_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
     The forecaster is fitted on seven-bar windows of hourly bars rolled up
     from the trades and saved with its scaling statistics; the bar topic is
-    then streamed through the per-symbol window state and scored with the
-    loaded model, and the forecasts go to the archive and the serving table.
+    then streamed through the per-symbol window state and each batch is scored with
+    the model served at that moment, and the forecasts go to the archive and the serving table.
     """
     from tickvane.operators import bars as bar_ops
-    from tickvane.plans.retraining import fit_and_evaluate
-    from tickvane.sources.model_store import load_model
+    from tickvane.plans.retraining import fit_and_evaluate, served_forecaster
 
     work = run_folder(spark, "stream-model-forecasts")
     windows, stats = bar_training_windows(bar_ops.trade_bars(read_table(spark, root, "trades")))
     _, _, path, _, _, _ = fit_and_evaluate(spark, windows, stats, f"{work}/models")
-    model, saved_stats = load_model(spark, path)
+    served = f"{work}/served"
+    spark.createDataFrame([(f"{path}/model",)], "model_path STRING").write.mode("overwrite").parquet(served)
     archive, serving = f"{work}/archive", f"{work}/serving"
 
     def begin(stream):
         accepted, _ = parse_bar_messages(stream)
-        fc = sfc.model_forecasts(sfc.trailing_price_windows(accepted), model, saved_stats)
-        return sfc.to_stores(fc, archive, serving, f"{work}/checkpoint")
+        return sfc.to_stores(sfc.trailing_price_windows(accepted), archive, serving, f"{work}/checkpoint",
+                             score=lambda batch: sfc.model_forecasts(batch, *served_forecaster(spark, served)))
 
-    _two_phases(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
+    _feed(spark, read_table(spark, root, "bar_messages"), "msg_offset", work, begin)
     return stores.read_serving(spark, serving).select(
         F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
         "predicted_price")

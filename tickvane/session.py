@@ -54,14 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local folder, registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if not root:  # a folder set earlier in this session
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="tickvane-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

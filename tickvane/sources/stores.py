@@ -1,9 +1,10 @@
 """Keyed stores: the day-partitioned forecast serving table, the news table and the run history.
 
 Each merge reads only the partitions a batch touches, reduces old and new
-rows to one row per key, cuts the lineage with a reliable checkpoint, and
+rows to one row per key, writes the result whole beside the table, and then
 overwrites just those partitions (dynamic partition overwrite). Replaying a
-batch therefore leaves the table unchanged.
+batch leaves the table unchanged, and the next merge first completes one that
+was interrupted while it overwrote.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.functions.timeparse import utc_day
-from tickvane.session import checkpoint_root
 
 SERVING_SCHEMA = ("symbol STRING, ts TIMESTAMP, trade_date DATE, day DATE, forecast_id BIGINT, price DOUBLE, "
                   "volume DOUBLE, prediction_time TIMESTAMP, predicted_price DOUBLE")
 NEWS_SCHEMA = ("news_id BIGINT, title STRING, date_time TIMESTAMP, source STRING, retrieved_at TIMESTAMP, "
-               "sentiment STRING, description_hash STRING, merged_ids ARRAY<BIGINT>, day DATE")
+               "sentiment STRING, lang STRING, description STRING, description_hash STRING, merged_ids ARRAY<BIGINT>, "
+               "day DATE")
 SERVING_KEY = ["symbol", "ts", "trade_date"]
 SERVING_COLUMNS = ["symbol", "ts", "trade_date", "day", "forecast_id", "price", "volume", "prediction_time",
                    "predicted_price"]
@@ -54,14 +55,27 @@ def _touched(existing: DataFrame, batch: DataFrame, part: str) -> DataFrame:
 
 
 def _overwrite_partitions(spark: SparkSession, merged: DataFrame, path: str, part: str) -> None:
-    checkpoint_root(spark)
-    frozen = merged.checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged.write.mode("overwrite").parquet(f"{path}.staged")
+    complete_merge(spark, path, part)
+
+
+def complete_merge(spark: SparkSession, path: str, part: str) -> None:
+    """Bring staged partitions, if any, into the table; then empty the stage.
+
+    The stage holds whole partitions, old rows included, so doing this again
+    after a failure half-way gives the same table.
+    """
+    staged = _read_or_none(spark, f"{path}.staged")
+    if staged is None or staged.isEmpty():
+        return
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(f"{path}.staged")
 
 
 def merge_serving(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge forecast rows into the serving table: one row per bar, the greatest ``forecast_id`` wins."""
+    complete_merge(spark, path, "day")
     rows = batch.select(*[c for c in SERVING_COLUMNS if c != "day"]).withColumn("day", utc_day("ts"))
     existing = _read_or_none(spark, path)
     if existing is not None:
@@ -85,32 +99,35 @@ def read_serving(spark: SparkSession, path: str, start=None, end=None) -> DataFr
 
 
 NEWS_IDENTITY = ["title", "date_time", "source", "description_hash"]
-NEWS_COLUMNS = ["news_id", "title", "date_time", "source", "retrieved_at", "sentiment", "description_hash",
-                "merged_ids", "day"]
+NEWS_COLUMNS = ["news_id", "title", "date_time", "source", "retrieved_at", "sentiment", "lang", "description",
+                "description_hash", "merged_ids", "day"]
 
 
 def merge_news(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge scored articles into the news table on article identity.
 
     An article is (title, description, date_time, source), NULLs equal; the
-    description enters as its SHA-256 so the shuffle key stays short. The row
+    description enters as its SHA-256 so the shuffle key stays short. Articles are
+    stored whole, with description and language. The row
     with the latest ``retrieved_at`` (then the greatest ``news_id``) is kept, and
     the ids merged into it are remembered so a replay does not count twice.
     Partitioned by publication day; re-retrievals share their article's day.
     """
+    complete_merge(spark, path, "day")
+    lang = F.col("lang") if "lang" in batch.columns else F.lit(None).cast("string")
     rows = batch.select(
-        "news_id", "title", "date_time", "source", "retrieved_at", "sentiment",
+        "news_id", "title", "date_time", "source", "retrieved_at", "sentiment", lang.alias("lang"), "description",
         F.sha2(F.col("description"), 256).alias("description_hash"),
         F.array(F.col("news_id")).alias("merged_ids"), utc_day("date_time").alias("day"))
     existing = _read_or_none(spark, path)
     if existing is not None:
         rows = rows.unionByName(_touched(existing.select(*NEWS_COLUMNS), rows, "day"))
     merged = (rows.groupBy(*NEWS_IDENTITY, "day")
-              .agg(F.max_by(F.struct("news_id", "retrieved_at", "sentiment"),
+              .agg(F.max_by(F.struct("news_id", "retrieved_at", "sentiment", "lang", "description"),
                             F.struct("retrieved_at", "news_id")).alias("r"),
                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("merged_ids")))).alias("merged_ids"))
-              .select("r.news_id", "title", "date_time", "source", "r.retrieved_at", "r.sentiment",
-                      "description_hash", "merged_ids", "day"))
+              .select("r.news_id", "title", "date_time", "source", "r.retrieved_at", "r.sentiment", "r.lang",
+                      "r.description", "description_hash", "merged_ids", "day"))
     _overwrite_partitions(spark, merged, path, "day")
 
 
@@ -121,6 +138,12 @@ def read_news(spark: SparkSession, path: str) -> DataFrame:
         F.size("merged_ids").cast("bigint").alias("copies"))
 
 
+def read_articles(spark: SparkSession, path: str) -> DataFrame:
+    """The news table as articles, whole and once each, for listings and search."""
+    return read_or_empty(spark, path, NEWS_SCHEMA).select(
+        "news_id", "lang", "title", "description", "date_time", "source", "retrieved_at", "sentiment")
+
+
 RUN_COLUMNS = ["run_id", "dataset", "run_date", "model_path", "scaler_path", "train_samples", "rmse"]
 
 

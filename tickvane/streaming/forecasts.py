@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,7 +21,7 @@ from tickvane.streaming.common import write_batch
 WEIGHTS = [1, 1, 2, 4, 8, 16, 32]
 WINDOW = len(WEIGHTS)
 
-WINDOW_SCHEMA = "msg_offset BIGINT, symbol STRING, ts TIMESTAMP, price DOUBLE, volume DOUBLE, " + ", ".join(
+WINDOW_SCHEMA = "msg_offset BIGINT, symbol STRING, ts TIMESTAMP, trade_date DATE, price DOUBLE, volume DOUBLE, " + ", ".join(
     f"p{i} DOUBLE" for i in range(1, WINDOW + 1))
 # Last taken bar time (microseconds, in the same clock as the batch values) and up to seven prices.
 STATE_SCHEMA = "last_us BIGINT, prices ARRAY<DOUBLE>"
@@ -53,11 +53,11 @@ def _window_function(seeds: dict):
             last_us = us
             prices = (prices + [float(r.price)])[-WINDOW:]
             if len(prices) == WINDOW:
-                rows.append((r.msg_offset, symbol, r.ts, r.price, r.volume, *prices))
+                rows.append((r.msg_offset, symbol, r.ts, r.trade_date, r.price, r.volume, *prices))
         if last_us is not None:
             state.update((int(last_us), prices))
         if rows:
-            yield pd.DataFrame(rows, columns=["msg_offset", "symbol", "ts", "price", "volume",
+            yield pd.DataFrame(rows, columns=["msg_offset", "symbol", "ts", "trade_date", "price", "volume",
                                               *[f"p{i}" for i in range(1, WINDOW + 1)]])
 
     return windows
@@ -78,8 +78,11 @@ def trailing_price_windows(bars: DataFrame, seeds: dict | None = None) -> DataFr
 
     State per symbol is one timestamp and at most seven prices, kept in the
     checkpoint. ``seeds`` (from :func:`collect_seeds`) starts a symbol's state
-    from stored prices, so its first live bar can already be scored.
+    from stored prices, so its first live bar can already be scored. Bars may
+    carry the ``trade_date`` their trades belong to; else it is the day of ``ts``.
     """
+    if "trade_date" not in bars.columns:
+        bars = bars.withColumn("trade_date", utc_day("ts"))
     return bars.groupBy("symbol").applyInPandasWithState(
         _window_function(seeds or {}), outputStructType=WINDOW_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
@@ -92,23 +95,26 @@ def fixed_weight_forecasts(windows: DataFrame, horizon_days: int = 7) -> DataFra
     for i, w in enumerate(WEIGHTS, start=1):
         term = F.col(f"p{i}") * F.lit(float(w))
         acc = term if acc is None else acc + term
-    return windows.select("msg_offset", "symbol", "ts", "price", "volume",
+    return windows.select("msg_offset", "symbol", "ts", "trade_date", "price", "volume",
                           (F.col("ts") + F.make_dt_interval(F.lit(horizon_days))).alias("prediction_time"),
                           (acc / F.lit(total)).alias("predicted_price"))
 
 
 def to_stores(forecasts: DataFrame, archive: str, serving: str, checkpoint: str,
-              available_now: bool = True) -> StreamingQuery:
+              available_now: bool = True, score: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Write every forecast micro-batch to the archive (JSON lines) and merge it into the serving table.
 
+    With ``score`` the stream carries price windows instead, and each batch is
+    scored as it arrives, so a newly served model takes over with the next batch.
+
     The archive batch goes into its own batch-id folder and the serving merge is
     keyed, so a replayed batch leaves both unchanged.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = (score(batch) if score else batch).persist()
         write_batch(rows.select(archive_json(rows).alias("value")), archive, batch_id, fmt="text")
         serving_rows = rows.select(
-            F.col("msg_offset").alias("forecast_id"), "symbol", "ts", utc_day("ts").alias("trade_date"), "price",
+            F.col("msg_offset").alias("forecast_id"), "symbol", "ts", "trade_date", "price",
             "volume", "prediction_time", "predicted_price")
         stores.merge_serving(rows.sparkSession, serving_rows, serving)
         rows.unpersist()
@@ -134,6 +140,6 @@ def model_forecasts(windows: DataFrame, model, stats: DataFrame, horizon_days: i
     feats = [F.when(span == 0, F.lit(0.0)).otherwise((F.col(f"p{i}") - F.col("lo")) / span).alias(f"f{i}")
              for i in range(1, WINDOW + 1)]
     scored = model.transform(j.select("*", *feats))
-    return scored.select("msg_offset", "symbol", "ts", "price", "volume",
+    return scored.select("msg_offset", "symbol", "ts", "trade_date", "price", "volume",
                          (F.col("ts") + F.make_dt_interval(F.lit(horizon_days))).alias("prediction_time"),
                          minmax_inverse("prediction").alias("predicted_price"))

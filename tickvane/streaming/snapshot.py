@@ -19,9 +19,8 @@ def snapshot_updates(forecasts: DataFrame) -> DataFrame:
         F.max_by(F.struct("ts", "price", "predicted_price", "prediction_time"),
                  F.struct("ts", "trade_date", "forecast_id")).alias("last"),
         F.collect_set(F.struct("ts", "trade_date", "volume")).alias("bars"))
-    volume = F.aggregate(F.col("bars"), F.lit(0).cast("decimal(38,10)"),
-                         lambda acc, b: (acc + b["volume"].cast("decimal(38,10)")).cast("decimal(38,10)")
-                         ).cast("double")
+    # The bars are summed in one fixed order, so the sum does not depend on how they arrived.
+    volume = F.aggregate(F.array_sort("bars"), F.lit(0.0), lambda total, b: total + F.coalesce(b["volume"], F.lit(0.0)))
     return agg.select("symbol", "day", F.col("last.ts").alias("last_ts"), F.col("last.price").alias("close"),
                       F.col("last.predicted_price").alias("predicted_price"),
                       F.col("last.prediction_time").alias("prediction_time"), volume.alias("volume"))
