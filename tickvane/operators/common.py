@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count of a side that is hinted for broadcast after a size check.
@@ -40,3 +40,21 @@ def distinct_articles(articles: DataFrame, *cols: str) -> DataFrame:
     """One row per ``news_id`` over the chosen columns (replayed rows are whole-row copies)."""
     keep = ["news_id", *[c for c in cols if c != "news_id"]]
     return articles.select(*keep).distinct()
+
+
+def balanced_bounds(df: DataFrame, order: str, blocks: int) -> list[int]:
+    """Values of an integer column that cut its rows into about equal blocks, however unevenly they lie."""
+    if blocks < 2:
+        return []
+    cuts = [i / blocks for i in range(1, blocks)]
+    return sorted(set(df.agg(F.percentile_approx(order, cuts, 20 * blocks)).first()[0] or []))
+
+
+def block_number(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    known = F.array(*map(F.lit, bounds))
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0),
+                       lambda at, step: F.when(F.get(known, at + step - 1) <= value, at + step).otherwise(at))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.timeparse import utc_day
-from tickvane.operators.common import broadcast_if_small, distinct_articles
+from tickvane.operators.common import balanced_bounds, block_number, broadcast_if_small, distinct_articles
 
 LATE_MINUTES = 10
 
@@ -15,32 +15,27 @@ ROWS_PER_BLOCK = 1_000_000
 
 
 def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
-                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                       rows_per_block: int = ROWS_PER_BLOCK, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``prior_max``: the greatest ``value`` over all rows with a smaller ``order`` (NULL for the first).
 
-    A global running maximum computed without moving all rows into one task.
-    The integer ``order`` range is cut into ``blocks`` equal-width blocks (a
-    deterministic function of ``order``; a block of width w holds at most w
-    distinct keys). Each block's maximum (one small row per block) is
-    prefix-maximised over the blocks and combined with the running maximum
-    inside the block. The number of blocks grows with the row count
-    (about ``rows_per_block`` rows each, at least ``blocks``).
+    With ``by`` only rows with the same values there count. The running maximum is
+    computed without moving all rows, or all rows of a frequent key, into one task:
+    ``order`` is cut at its quantiles into blocks of about ``rows_per_block`` rows
+    (at least ``blocks``), each block's maximum (one small row) is
+    prefix-maximised over the blocks and combined with the running maximum inside
+    the block.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count("*")).first()
-    if lo is None:
-        return df.withColumn("prior_max", F.lit(None).cast(df.schema[value].dataType))
-    n_blocks = max(1, blocks, -(-int(n) // rows_per_block))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n_blocks))
-    b = df.withColumn("_block", F.expr(f"({order} - {int(lo)}) div {width}"))
-    per_block = b.groupBy("_block").agg(F.max(value).alias("_bmax"))
-    prefix = per_block.select(
-        "_block", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_block"))
-    inner = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    n_blocks = max(1, blocks, -(-df.count() // rows_per_block))
+    b = df.withColumn("_block", block_number(F.col(order), balanced_bounds(df, order, n_blocks)))
+    prefix = (b.groupBy(*by, "_block").agg(F.max(value).alias("_bmax"))
+              .select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_block").alias("_own"),
+                      F.max("_bmax").over(Window.partitionBy(*by).orderBy("_block")
+                                          .rowsBetween(Window.unboundedPreceding, -1)).alias("_before_block")))
+    inner = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in_block", F.max(value).over(inner))
-    return (within.join(broadcast_if_small(prefix), "_block")
-            .withColumn("prior_max", F.greatest("_before_block", "_in_block"))
-            .drop("_block", "_before_block", "_in_block"))
+    same = [F.col("_block") == F.col("_own"), *[F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]]
+    return (within.join(broadcast_if_small(prefix), same)
+            .withColumn("prior_max", F.greatest("_before_block", "_in_block")).select(*df.columns, "prior_max"))
 
 
 def trade_quality_report(trades: DataFrame, late_minutes: int = LATE_MINUTES, blocks: int | None = None) -> DataFrame:
