@@ -87,7 +87,10 @@ def test_batch_scoring_labels_every_article(spark):
     got = model_jobs.run_score_sentiment(spark, root)
     arts = read_table(spark, root, "articles")
     assert got.count() == arts.select("news_id").distinct().count()
-    assert {r[0] for r in got.select("predicted").distinct().collect()} <= {"Negative", "Neutral", "Positive"}
+    whole = arts.filter("description IS NOT NULL AND date_time IS NOT NULL").select("news_id").distinct()
+    labels = got.join(whole, "news_id", "left_semi").select("predicted").distinct().collect()
+    assert {r[0] for r in labels} <= {"Negative", "Neutral", "Positive"}
+    assert got.join(whole, "news_id", "left_anti").filter("predicted IS NOT NULL OR sentiment IS NOT NULL").count() == 0
     p = news_ops.news_move_probability(arts, read_table(spark, root, "forecasts"))
     j = got.join(p, "news_id")
     assert j.filter(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0

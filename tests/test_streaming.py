@@ -192,6 +192,6 @@ def test_model_scored_stream_equals_batch_scoring(spark):
                      lag(price, 1) OVER p AS p6, price AS p7 FROM k WINDOW p AS (PARTITION BY symbol ORDER BY msg_offset))
         SELECT msg_offset, symbol, ts, price, volume, p1, p2, p3, p4, p5, p6, p7 FROM w WHERE n >= 7""").df()
     win = spark.createDataFrame(taken)
-    want = spark_rows(model_forecasts(win.withColumn("trade_date", F.to_date("ts")), model, stats).drop("trade_date"))
+    want = spark_rows(model_forecasts(win, model, stats).drop("trade_date"))
     ok, msg = rows_equal(got, want, rel=1e-9, abs_tol=1e-6)
     assert ok, msg

@@ -17,6 +17,7 @@ from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.plans import retraining
 from tickvane.session import run_folder
 from tickvane.sources import files
+from tickvane.sources.json_messages import parse_archive_lines, parse_news_responses
 from tickvane.sources.model_store import load_model
 from tickvane.sources.tables import read_table
 
@@ -49,6 +50,59 @@ def run_retrain_forecaster(spark: SparkSession, root: str) -> DataFrame:
                                          _logged_runs(spark, root), run_folder(spark, "retraining"))
 
 
+def run_train_from_history_files(spark: SparkSession, root: str) -> DataFrame:
+    """First training from one history file per symbol: lines, windows and errors per symbol."""
+    work = run_folder(spark, "history-files")
+    files.write_history_files(read_table(spark, root, "price_history"), f"{work}/history")
+    history = files.read_history_files(spark, f"{work}/history")
+    windows, stats = retraining.prepare_windows(history, min_days=None)
+    _, report, path, run_id, overall, n_train = retraining.fit_and_evaluate(spark, windows, stats, f"{work}/models")
+    retraining.record_run(spark, f"{work}/runs", run_id, path, overall, n_train)
+    return (history.groupBy("symbol").agg(F.count("*").alias("lines"))
+            .join(retraining.window_counts(windows), "symbol", "left").join(report.drop("n"), "symbol", "left")
+            .select("symbol", "lines", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "n_test")],
+                    "baseline_rmse", "rmse"))
+
+
+def run_retrain_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Retraining from the service's own forecast archive, promoted only over every logged run."""
+    lines = parse_archive_lines(read_table(spark, root, "archive_lines"))
+    windows, stats, longest = retraining.archive_windows(lines)
+    _, report = retraining.train_and_promote(spark, windows, stats, _logged_runs(spark, root),
+                                             run_folder(spark, "archive-retraining"))
+    if report is None:
+        report = spark.createDataFrame([], "symbol STRING, rmse DOUBLE, baseline_rmse DOUBLE")
+    return (longest.join(retraining.window_counts(windows), "symbol", "left").join(report, "symbol", "left")
+            .select("symbol", "longest_run", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "n_test")],
+                    "baseline_rmse", "rmse"))
+
+
+def run_news_capture_to_store(spark: SparkSession, root: str) -> DataFrame:
+    """Captured search responses to labelled articles, each stored whole and once.
+
+    Unreadable responses and incomplete articles go to a quarantine with a reason.
+    """
+    work = run_folder(spark, "news-capture")
+    articles, rejected = parse_news_responses(read_table(spark, root, "news_responses"))
+    missing = F.when(F.col("description").isNull(), "no description").when(F.col("date_time").isNull(), "no time")
+    (rejected.select("response_id", F.lit(None).cast("int").alias("pos"), "reason")
+     .unionByName(articles.select("response_id", "pos", missing.alias("reason")).filter("reason IS NOT NULL"))
+     .write.parquet(f"{work}/quarantine"))
+    order = F.struct("retrieved_at", "response_id", "pos")
+    once = (articles.filter(missing.isNull()).groupBy("title", "description", "date_time", "source")
+            .agg(F.max(order).alias("last"), F.count_distinct("response_id", "pos").alias("copies"))
+            .select("last.*", "title", "description", "date_time", "source", "copies")
+            .withColumn("article", F.concat_ws(":", "response_id", "pos")))
+    model, _, _ = retraining.train_sentiment_model(spark, root)
+    lex = text.load_lexicon(read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas"))
+    scored = models.predict_sentiment(text.clean_text(once, lex, text="description", key="article"), model)
+    labelled = with_moves(scored, read_table(spark, root, "forecasts"))
+    (labelled.select("response_id", "pos", "title", "description", "date_time", "source", "retrieved_at", "copies",
+                     adjust_sentiment("predicted", "p", F.col("article")).alias("sentiment"))
+     .write.parquet(f"{work}/news"))
+    return spark.read.parquet(f"{work}/news")
+
+
 def run_model_store(spark: SparkSession, root: str) -> DataFrame:
     """Train, save under a run id with the scaling statistics, load back and score again.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvane.functions.sentiment import TRAIN_LABELS
+from tickvane.functions.timeparse import utc_day
 from tickvane.operators import models, series, text
 from tickvane.functions.sentiment import adjust_sentiment
 from tickvane.operators.common import distinct_articles
@@ -83,20 +84,54 @@ def retrain_forecaster(spark: SparkSession, history: DataFrame, runs: DataFrame,
     Returns one row describing the new run and whether it is now served. When
     no streak passes the gate, nothing is trained and the result is empty.
     """
+    windows, stats = prepare_windows(history, min_days)
+    return train_and_promote(spark, windows, stats, runs, work, dataset)[0]
+
+
+def train_and_promote(spark: SparkSession, windows: DataFrame, stats: DataFrame, runs: DataFrame, work: str,
+                      dataset: str = DATASET) -> tuple[DataFrame, DataFrame | None]:
+    """Train on prepared windows, record the run next to ``runs`` and serve the best run of the dataset.
+
+    Returns the new run (empty without train windows, when the served model stays)
+    and the report of its errors per symbol.
+    """
     history_path, served_path = f"{work}/runs", f"{work}/served"
     stores.record_runs(spark, runs, history_path)
-    windows, stats = prepare_windows(history, min_days)
     if windows.filter(F.col("split") == "train").limit(1).count() == 0:
         return spark.createDataFrame([], "run_id BIGINT, run_date DATE, rmse DOUBLE, train_samples BIGINT, "
-                                         "model_path STRING, promoted BOOLEAN")
-    _, _, path, run_id, overall, n_train = fit_and_evaluate(spark, windows, stats, f"{work}/models")
+                                         "model_path STRING, promoted BOOLEAN"), None
+    _, report, path, run_id, overall, n_train = fit_and_evaluate(spark, windows, stats, f"{work}/models")
     new = record_run(spark, history_path, run_id, path, overall, n_train, dataset)
     same = (stores.read_runs(spark, history_path).filter(F.col("dataset") == dataset)
             .withColumnRenamed("run_id", "line_no"))
     models.promote_model(same, candidate_id=run_id).write.mode("overwrite").parquet(served_path)
     served = spark.read.parquet(served_path).select("model_path").scalar()
     return new.select("run_id", "run_date", "rmse", "train_samples", "model_path",
-                      F.coalesce(F.col("model_path") == served, F.lit(False)).alias("promoted"))
+                      F.coalesce(F.col("model_path") == served, F.lit(False)).alias("promoted")), report
+
+
+def window_counts(windows: DataFrame) -> DataFrame:
+    """Train and test windows per symbol."""
+    return windows.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                         F.count_if(F.col("split") == "test").alias("n_test"))
+
+
+def archive_windows(lines: DataFrame, min_days: int = series.MIN_STREAK_DAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training windows from the bars in the forecast archive, with their scaling, and each symbol's longest run.
+
+    Of several lines for one bar the last counts. Only bars on days in runs of at
+    least ``min_days`` consecutive days with bars are used.
+    """
+    bars = (lines.filter("symbol IS NOT NULL AND price IS NOT NULL").groupBy("symbol", "ts")
+            .agg(F.max_by("price", "line_id").alias("close")).withColumn("date", utc_day("ts")))
+    streaks = series.streak_ids(bars.select("symbol", F.col("date").alias("day")).distinct())
+    lengths = series.streak_lengths(streaks)
+    longest = lengths.groupBy("symbol").agg(F.max("days").cast("int").alias("longest_run"))
+    kept = streaks.join(lengths.filter(F.col("days") >= min_days), ["symbol", "streak"], "left_semi")
+    used = bars.join(kept.select("symbol", F.col("day").alias("date")), ["symbol", "date"], "left_semi")
+    split = series.chronological_split(used.select("symbol", F.col("ts").alias("day"), "close"))
+    stats = series.fit_minmax(split)
+    return series.supervised_windows(series.minmax_scale(split, stats)), stats, longest
 
 
 # ---- sentiment -----------------------------------------------------------

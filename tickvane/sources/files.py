@@ -13,10 +13,21 @@ LATIN_1 = "ISO-8859-1"
 _NULL_MARK = "\u0000"
 
 
-def read_price_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The daily history file with a header; columns are taken by name."""
-    return spark.read.csv(path, header=True, schema=None, inferSchema=False).select(
-        F.col("Date").alias("date"), F.col("Close").try_cast("double").alias("close"))
+HISTORY_HEADER = {"date": "Date", "open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
+
+
+def write_history_files(history: DataFrame, path: str) -> None:
+    """Daily history as one headed CSV file per symbol; the symbol stands only in the name of the file's folder."""
+    named = history.select(F.concat(F.lit("of-"), F.url_encode("symbol")).alias("history"),
+                           *[F.col(c).alias(name) for c, name in HISTORY_HEADER.items()])
+    named.repartition("history").write.partitionBy("history").csv(path, header=True)
+
+
+def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+    """Daily history files written per symbol: the symbol from the name, columns by header name, every line kept."""
+    lines = spark.read.csv(path, header=True, inferSchema=False)
+    numbers = [F.col(name).try_cast("double").alias(c) for c, name in HISTORY_HEADER.items() if c != "date"]
+    return lines.select(F.url_decode(F.substr("history", F.lit(4))).alias("symbol"), F.col("Date").alias("date"), *numbers)
 
 
 def read_labelled_text(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

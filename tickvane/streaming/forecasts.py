@@ -73,17 +73,19 @@ def collect_seeds(seed_prices: DataFrame) -> dict:
     return {r.symbol: (int(r.last_us), [float(x) for x in r.prices]) for r in per.collect()}
 
 
+def dated(bars: DataFrame) -> DataFrame:
+    """Bars with the ``trade_date`` their trades belong to; where it is not given, the day of ``ts``."""
+    return bars if "trade_date" in bars.columns else bars.withColumn("trade_date", utc_day("ts"))
+
+
 def trailing_price_windows(bars: DataFrame, seeds: dict | None = None) -> DataFrame:
     """Streaming per-symbol windows of the last seven taken prices (a bar not newer than the last taken is skipped).
 
     State per symbol is one timestamp and at most seven prices, kept in the
     checkpoint. ``seeds`` (from :func:`collect_seeds`) starts a symbol's state
-    from stored prices, so its first live bar can already be scored. Bars may
-    carry the ``trade_date`` their trades belong to; else it is the day of ``ts``.
+    from stored prices, so its first live bar can already be scored.
     """
-    if "trade_date" not in bars.columns:
-        bars = bars.withColumn("trade_date", utc_day("ts"))
-    return bars.groupBy("symbol").applyInPandasWithState(
+    return dated(bars).groupBy("symbol").applyInPandasWithState(
         _window_function(seeds or {}), outputStructType=WINDOW_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
 
@@ -95,7 +97,7 @@ def fixed_weight_forecasts(windows: DataFrame, horizon_days: int = 7) -> DataFra
     for i, w in enumerate(WEIGHTS, start=1):
         term = F.col(f"p{i}") * F.lit(float(w))
         acc = term if acc is None else acc + term
-    return windows.select("msg_offset", "symbol", "ts", "trade_date", "price", "volume",
+    return dated(windows).select("msg_offset", "symbol", "ts", "trade_date", "price", "volume",
                           (F.col("ts") + F.make_dt_interval(F.lit(horizon_days))).alias("prediction_time"),
                           (acc / F.lit(total)).alias("predicted_price"))
 
@@ -135,7 +137,7 @@ def model_forecasts(windows: DataFrame, model, stats: DataFrame, horizon_days: i
 
     from tickvane.operators.common import broadcast_if_small
 
-    j = windows.join(broadcast_if_small(stats.select("symbol", "lo", "hi")), "symbol")
+    j = dated(windows).join(broadcast_if_small(stats.select("symbol", "lo", "hi")), "symbol")
     span = F.col("hi") - F.col("lo")
     feats = [F.when(span == 0, F.lit(0.0)).otherwise((F.col(f"p{i}") - F.col("lo")) / span).alias(f"f{i}")
              for i in range(1, WINDOW + 1)]
