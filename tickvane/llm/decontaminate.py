@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import WORD_BYTES, materialised, words
+from tickvane.llm.words import WORD_BYTES, free_batches, materialised, words
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
@@ -139,6 +139,7 @@ def _searcher(df: DataFrame, items: list[tuple[int | None, str | None]], window:
 
     @F.pandas_udf(HITS)
     def search(texts: pd.Series) -> pd.DataFrame:
+        free_batches()
         rows = []
         for text in texts:
             tokens = words(text)

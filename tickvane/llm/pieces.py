@@ -24,13 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvane.llm.words import free_batches
+
 SPACE = "▁"  # stands for a space inside pieces
 START = -1
-# Texts are read in groups of this many characters, and new words indexed in groups of a quarter of a million.
+# Texts are read in groups of this many characters, and new words indexed in groups of a tenth of that.
 GROUP_CHARS = 1_000_000
-INDEX_CHARS = 250_000
+INDEX_CHARS = 100_000
 # Words and piece pairs that a Python worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 PAIR_SLOTS = 1 << 20
 
 
@@ -296,6 +298,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            free_batches()
             first = last = size = 0
             for length in pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist():
                 last, size = last + 1, size + length

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import materialised
+from tickvane.llm.words import free_batches, materialised
 
 # Labelled documents the classifier is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -96,6 +96,7 @@ def evidence(text: Column, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def run(texts: pd.Series) -> pd.Series:
+        free_batches()
         return pd.Series(model.evidence([features(t) for t in texts]))
 
     return run(text)

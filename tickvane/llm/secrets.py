@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm.crf import Chain, LinearChain
+from tickvane.llm.words import free_batches
 
 # Known forms: kind, pattern, the group that holds the secret, and the least length of that group.
 PATTERNS = (
@@ -155,6 +156,7 @@ def secret_spans(text: Column, lang: Column, tagger: LinearChain) -> Column:
 
     @F.pandas_udf(SPANS)
     def run(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        free_batches()
         names = ("kind", "start", "value", "stop")
         return pd.Series([[dict(zip(names, s)) for s in find_secrets(t, lang, tagger)]
                           for t, lang in zip(texts, langs)], dtype=object)
@@ -173,6 +175,7 @@ def mask_secrets(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFram
 
     @F.pandas_udf("string")
     def run(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        free_batches()
         out = []
         for text, lang in zip(texts, langs):
             last, kept = 0, []

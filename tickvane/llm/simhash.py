@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import materialised
+from tickvane.llm.words import free_batches, materialised
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -52,6 +52,7 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
 
     @F.pandas_udf("bigint")
     def prints(texts: pd.Series) -> pd.Series:
+        free_batches()
         out = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(out.view(np.int64))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickvane.session import run_folder
@@ -19,6 +20,11 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
+def free_batches() -> None:
+    """Give the memory of column batches that a Python worker has finished back to the system."""
+    pa.default_memory_pool().release_unused()
+
+
 def materialised(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the session's checkpoint folder and read back.
 
