@@ -58,21 +58,17 @@ def test_ratio_is_bounded(spark, counts):
         assert -1.0 <= r <= 1.0
 
 
-def test_lexicon_join_path_equals_inline_path(spark):
+def test_cleaned_text_equals_a_word_by_word_lookup(spark):
     from tickvane.operators import text
 
-    root = data_dir("sf0.01")
-    tags, lemmas = read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas")
-    docs = read_table(spark, root, "labelled_text")
-    inline = text.load_lexicon(tags, lemmas)
-    joined = text.load_lexicon(tags, lemmas, max_entries=10)
-    assert inline.inline and not joined.inline
-    for fn in (text.kept_token_rows, text.lemmatized_tokens):
-        ok, msg = rows_equal(spark_rows(fn(docs, inline)), spark_rows(fn(docs, joined)), rel=0, abs_tol=0)
-        assert ok, msg
-    a = spark_rows(text.clean_text(docs, inline).select("line_no", "cleaned"))
-    b = spark_rows(text.clean_text(docs, joined).select("line_no", "cleaned"))
-    assert sorted(a) == sorted(b)
+    tags = {"the": "DT", "cats": "NNS", "ran": "VBD", "better": "JJ"}
+    lemma = {("cats", "n"): "cat", ("ran", "v"): "run", ("better", "a"): "good", ("better", "r"): "well"}
+    lex = text.load_lexicon(spark.createDataFrame(list(tags.items()), "word STRING, tag STRING"),
+                            spark.createDataFrame([(w, p, x) for (w, p), x in lemma.items()], "word STRING, pos STRING, lemma STRING"))
+    texts = ["The cats ran, the BETTER cats!", "", None, "...", "Unknown words the stay", "cats cats"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "line_no BIGINT, text STRING")
+    got = {r.line_no: r.cleaned for r in text.clean_text(docs, lex).collect()}
+    assert got == {0: "cat run good cat", 1: "", 2: "", 3: "", 4: "Unknown words stay", 5: "cat cat"}
 
 
 def test_blocked_running_maximum_equals_a_global_window(spark):
@@ -89,6 +85,14 @@ def test_blocked_running_maximum_equals_a_global_window(spark):
     assert ok, msg
 
 
+def test_blocks_are_balanced_for_uneven_ids(spark):
+    from tickvane.operators.common import balanced_bounds, block_number
+
+    ids = spark.range(9000).select(F.when(F.col("id") % 9 == 0, F.col("id") * 10**12).otherwise(F.col("id")).alias("k"))
+    sizes = [r["count"] for r in ids.groupBy(block_number(F.col("k"), balanced_bounds(ids, "k", 20))).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 2 * 9000 / 20
+
+
 def test_sums_keep_small_and_odd_volumes(spark):
     from tickvane.functions.keys import exact_sum
 

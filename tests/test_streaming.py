@@ -195,3 +195,30 @@ def test_model_scored_stream_equals_batch_scoring(spark):
     want = spark_rows(model_forecasts(win, model, stats).drop("trade_date"))
     ok, msg = rows_equal(got, want, rel=1e-9, abs_tol=1e-6)
     assert ok, msg
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
+    """Messages arrive in two parts, the second with repeats of the first; the stream stops in between."""
+    from tickvane.streaming import ingest
+    from tickvane.streaming.common import add_chunk, file_stream, run_available
+
+    messages = read_table(spark, data_dir("sf0.01"), "bar_messages")
+    parts = [messages.filter("msg_offset % 2 = 0"), messages.filter("msg_offset % 3 < 2")]
+    rest = messages.filter("msg_offset % 2 = 1 AND msg_offset % 3 = 2")
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for i, part in enumerate([*parts, rest]):
+        add_chunk(part, source, i)
+        run_available(lambda: ingest.stream_bar_messages(file_stream(spark, messages.schema, source), out, f"{out}/checkpoint"))
+    got = spark.read.parquet(f"{out}/bars").select("msg_offset", "symbol", "ts", "price", "volume")
+    ok, msg = rows_equal(spark_rows(got), duck(data_dir("sf0.01")).execute(ingest_jobs.INGEST_BAR_MESSAGES_SQL).fetchall())
+    assert ok, msg
+
+
+def test_topic_batches_can_be_written_again(spark, tmp_path):
+    from tickvane.sources import files
+
+    some = bars.trade_bars(read_table(spark, data_dir("sf0.001"), "trades"))
+    for _ in range(2):
+        files.write_bar_topic(some, str(tmp_path / "topic"))
+    files.write_bar_topic(some.limit(3), str(tmp_path / "topic"), batch_id=1)
+    assert files.read_bar_topic(spark, str(tmp_path / "topic")).count() == some.count() + 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickvane.functions.sentiment import adjust_sentiment, move_probability, sentiment_ratio
 from tickvane.functions.keys import time_id_key
 from tickvane.functions.timeparse import in_range, local_time, parse_day_bounds, utc_day
-from tickvane.operators.common import broadcast_if_small, distinct_articles
+from tickvane.operators.common import distinct_articles
 from tickvane.operators.prices import first_forecast_of_day
 
 TRACKED_SYMBOL = "KORVA:ZEN-USD"
@@ -121,14 +121,14 @@ def with_moves(news: DataFrame, forecasts: DataFrame, symbol: str = TRACKED_SYMB
                max_rise: float | None = None, max_fall: float | None = None) -> DataFrame:
     """Adds day, price_day, price_next, move and the signed probability ``p`` to article rows.
 
-    One lookup join on ``day`` against the per-day table, broadcast after a
-    row-count check (it has one row per calendar day), so the article side is
+    One lookup join on ``day`` against the per-day table, broadcast because it
+    has at most one row per calendar day, so the article side is
     neither shuffled by day nor joined with another article-sized frame.
     """
     kw = {k: v for k, v in (("max_rise", max_rise), ("max_fall", max_fall)) if v is not None}
     when = local_time("date_time", hours) if hours else F.col("date_time")
     d = news.withColumn("day", utc_day(when))
-    j = d.join(broadcast_if_small(day_prices(forecasts, symbol, hours)), "day", "left")
+    j = d.join(F.broadcast(day_prices(forecasts, symbol, hours)), "day", "left")
     move = F.col("price_next") - F.col("price_day")
     return j.withColumn("move", move).withColumn("p", move_probability("move", **kw))
 

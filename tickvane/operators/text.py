@@ -1,12 +1,8 @@
 """Text preparation: tokens, stop words, lemmas, n-grams, vocabularies and id sequences.
 
-Per-record work is expressed on arrays (``regexp_extract_all``, ``filter``,
-``transform``), so a document never leaves its partition. A small lexicon
-(checked by row count) becomes literal map expressions evaluated in the same
-stage; a map lookup scans the map's keys, so only lexicons up to
-``MAX_LITERAL_ENTRIES`` are inlined. Larger lexicons, and the word index of
-id sequences, take the join path: token rows joined to the table by a
-broadcast hash join (size bounded by the table), then regrouped by record.
+Tokens and terms are cut per record with built-in functions. Stop words, tags,
+lemmas and word ids are looked up by hash joins of token rows with the lexicons and
+indexes (broadcast after a size check), and records are put together again by key.
 """
 
 from __future__ import annotations
@@ -25,8 +21,6 @@ TOKEN = r"(?U)[\p{L}\p{N}][\p{L}\p{N}']*|[^\p{L}\p{N}\s]"
 TERM = r"[\p{L}\p{N}_]{2,}"
 # Lexicon tags that mark stop words (determiners and prepositions).
 STOP_TAGS = ["DT", "IN"]
-# Largest lexicon inlined as a literal map expression (lookups scan the map's keys).
-MAX_LITERAL_ENTRIES = 2_000
 VOCAB_SIZE = 4000
 MAX_DF = 0.9
 NUM_WORDS = 10000
@@ -47,55 +41,27 @@ def tag_to_pos(tag: Column) -> Column:
 
 @dataclass
 class Lexicon:
-    """Stop words, word tags and lemmas, as literal maps (small lexicons) or tables (large ones)."""
+    """Stop words, tags by word, and lemmas by word and part of speech; all words in lower case."""
 
+    stop: DataFrame
     tags: DataFrame
     lemmas: DataFrame
-    inline: bool
-    stop: Column | None = None
-    tag_map: Column | None = None
-    lemma_map: Column | None = None
-
-
-def load_lexicon(tags: DataFrame, lemmas: DataFrame, max_entries: int = MAX_LITERAL_ENTRIES) -> Lexicon:
-    """Prepare the lexicons; inline them when each has at most ``max_entries`` rows."""
-    tags = tags.select(F.lower("word").alias("word"), "tag").dropDuplicates(["word"])
-    lemmas = lemmas.select(F.lower("word").alias("word"), "pos", "lemma").dropDuplicates(["word", "pos"])
-    t_rows = tags.limit(max_entries + 1).collect()
-    l_rows = lemmas.limit(max_entries + 1).collect()
-    if len(t_rows) > max_entries or len(l_rows) > max_entries:
-        return Lexicon(tags, lemmas, inline=False)
-    stop = sorted({r.word for r in t_rows if r.tag in STOP_TAGS})
-    tag_map = F.map_from_arrays(F.lit([r.word for r in t_rows]), F.lit([r.tag for r in t_rows]))
-    lemma_map = F.map_from_arrays(F.lit([f"{r.word} {r.pos}" for r in l_rows]), F.lit([r.lemma for r in l_rows]))
-    return Lexicon(tags, lemmas, inline=True, stop=F.lit(stop) if stop else F.array().cast("array<string>"),
-                   tag_map=tag_map, lemma_map=lemma_map)
 
 
-def _is_word(t: Column) -> Column:
-    return t.rlike(r"(?U)[\p{L}\p{N}]")
-
-
-def kept_tokens(tokens: Column, lex: Lexicon) -> Column:
-    """Tokens that hold a letter or digit and whose lower-cased form is not a stop word."""
-    return F.filter(tokens, lambda t: _is_word(t) & ~F.array_contains(lex.stop, F.lower(t)))
+def load_lexicon(tags: DataFrame, lemmas: DataFrame) -> Lexicon:
+    """Prepare the lexicon tables, one row per key, for lookups."""
+    tags = tags.select(F.lower("word").alias("_w"), "tag").dropDuplicates(["_w"])
+    lemmas = lemmas.select(F.lower("word").alias("_w"), F.col("pos").alias("_pos"), F.col("lemma").alias("_lemma"))
+    return Lexicon(broadcast_if_small(tags.filter(F.col("tag").isin(STOP_TAGS)).select("_w")),
+                   broadcast_if_small(tags), broadcast_if_small(lemmas.dropDuplicates(["_w", "_pos"])))
 
 
-def lemma_of(t: Column, lex: Lexicon) -> Column:
-    w = F.lower(t)
-    pos = tag_to_pos(F.coalesce(F.element_at(lex.tag_map, w), F.lit("")))
-    return F.coalesce(F.element_at(lex.lemma_map, F.concat(w, F.lit(" "), pos)), t)
-
-
-def lemmas(tokens: Column, lex: Lexicon) -> Column:
-    """Each kept token replaced by its lemma; unknown words pass through unchanged."""
-    return F.transform(kept_tokens(tokens, lex), lambda t: lemma_of(t, lex))
+def _is_word(t: Column) -> Column:
+    return t.rlike(r"(?U)[\p{L}\p{N}]")
 
 
 def clean_text(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no", out: str = "cleaned") -> DataFrame:
     """Tokenize, drop stop words and punctuation, lemmatize, and join with single spaces."""
-    if lex.inline:
-        return df.withColumn(out, F.array_join(lemmas(tokenize(text), lex), " "))
     long = lemmatized_tokens(df.select(key, text), lex, text, key)
     joined = (long.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_l"))
               .select(key, F.array_join(F.col("_l.lemma"), " ").alias(out)))
@@ -110,24 +76,18 @@ def token_rows(df: DataFrame, key: str, tokens: Column, name: str = "token") ->
 
 def kept_token_rows(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no") -> DataFrame:
     """Long form of the kept tokens (position among kept tokens)."""
-    if lex.inline:
-        return token_rows(df, key, kept_tokens(tokenize(text), lex))
     toks = token_rows(df, key, tokenize(text)).filter(_is_word(F.col("token")))
-    stop = broadcast_if_small(lex.tags.filter(F.col("tag").isin(STOP_TAGS)).select(F.col("word").alias("_w")))
-    kept = toks.join(stop, F.lower(F.col("token")) == F.col("_w"), "left_anti")
+    kept = toks.join(lex.stop, F.lower(F.col("token")) == F.col("_w"), "left_anti")
     w = Window.partitionBy(key).orderBy("pos")
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
 
 
 def lemmatized_tokens(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no") -> DataFrame:
     """Long form of the lemmas of the kept tokens."""
-    if lex.inline:
-        return token_rows(df, key, lemmas(tokenize(text), lex), "lemma")
     kept = kept_token_rows(df, lex, text, key).withColumn("_w", F.lower("token"))
-    tagged = kept.join(broadcast_if_small(lex.tags.select(F.col("word").alias("_w"), "tag")), "_w", "left")
+    tagged = kept.join(lex.tags, "_w", "left")
     tagged = tagged.withColumn("_pos", tag_to_pos(F.coalesce(F.col("tag"), F.lit(""))))
-    lem = lex.lemmas.select(F.col("word").alias("_w"), F.col("pos").alias("_pos"), F.col("lemma").alias("_lemma"))
-    j = tagged.join(broadcast_if_small(lem), ["_w", "_pos"], "left")
+    j = tagged.join(lex.lemmas, ["_w", "_pos"], "left")
     return j.select(key, "pos", F.coalesce("_lemma", "token").alias("lemma"))
 
 

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from tickvane.operators import bars, models, quality
 from tickvane.plans.market_jobs import TRADE_BARS_SQL
 from tickvane.plans.series_jobs import ACCEPTED_BARS_SQL
+from tickvane.schemas import TRADES
 from tickvane.session import run_folder
 from tickvane.sources import files, stores
-from tickvane.sources.json_messages import parse_bar_messages, parse_news_responses, parse_trade_frames
-from tickvane.sources.tables import read_table
+from tickvane.sources.json_messages import parse_news_responses, parse_trade_frames
+from tickvane.sources.tables import read_table, stream_table
+from tickvane.streaming import ingest
+from tickvane.streaming.common import run_available
 
 
 def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -25,11 +28,13 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def run_ingest_trade_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Captured frames to the trades table; frames without trades go to a quarantine with a reason."""
+    """Captured frames to the trades table; frames without trades go to a quarantine with a reason.
+
+    A checkpointed stream over all frames there are, so a stopped run resumes without loss or repeats.
+    """
     out = run_folder(spark, "ingest-trade-frames")
-    trades, rejected = parse_trade_frames(read_table(spark, root, "trade_frames"))
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return write_table(spark, trades, f"{out}/trades")
+    run_available(lambda: ingest.stream_trade_frames(stream_table(spark, root, "trade_frames"), out, f"{out}/checkpoint"))
+    return stores.read_or_empty(spark, f"{out}/trades", TRADES + ", batch STRING").drop("batch")
 
 
 INGEST_TRADE_FRAMES_SQL = """
@@ -62,11 +67,14 @@ FROM w GROUP BY symbol, bar, trade_date
 
 
 def run_ingest_bar_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Bar topic to the bars table; incomplete messages go to a quarantine with offset and reason."""
+    """Bar topic to the bars table; incomplete messages go to a quarantine with offset and reason.
+
+    A checkpointed stream, so a stopped run resumes without loss or repeats.
+    """
     out = run_folder(spark, "ingest-bar-messages")
-    accepted, rejected = parse_bar_messages(read_table(spark, root, "bar_messages").distinct())
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return write_table(spark, accepted, f"{out}/bars")
+    run_available(lambda: ingest.stream_bar_messages(stream_table(spark, root, "bar_messages"), out, f"{out}/checkpoint"))
+    schema = "msg_offset BIGINT, symbol STRING, ts TIMESTAMP, price DOUBLE, volume DOUBLE"
+    return stores.read_or_empty(spark, f"{out}/bars", schema).select("msg_offset", "symbol", "ts", "price", "volume")
 
 
 INGEST_BAR_MESSAGES_SQL = ACCEPTED_BARS_SQL

@@ -78,9 +78,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return parse_archive_lines(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
-def write_bar_topic(bars: DataFrame, path: str) -> None:
-    """Write bars as one JSON message per line into a topic folder (append)."""
-    bars.select(bar_message_json(bars).alias("value")).write.mode("append").text(path)
+def write_bar_topic(bars: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Write bars as one JSON message per line into a topic folder.
+
+    Each batch has a folder of its own, so writing a batch again replaces its messages.
+    """
+    bars.select(bar_message_json(bars).alias("value")).write.mode("overwrite").text(f"{path}/batch={batch_id}")
 
 
 def read_bar_topic(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,10 @@ def score_batch(batch: DataFrame, forecasts: DataFrame, model, lex: text.Lexicon
     """
     ok = F.col("description").isNotNull() & F.col("date_time").isNotNull()
     good = batch.filter(ok)
+    first, last = good.agg(F.min("date_time"), F.max("date_time")).first()
+    if first is not None:  # only the days of the batch, and the day after each, are looked up
+        forecasts = forecasts.filter((F.col("ts") >= F.date_trunc("day", F.lit(first)))
+                                     & (F.col("ts") < F.date_trunc("day", F.lit(last)) + F.expr("INTERVAL 2 DAYS")))
     cleaned = text.clean_text(good, lex, text="description", key="news_id")
     pred = models.predict_sentiment(cleaned, model)
     scored = (with_moves(pred, forecasts, symbol)
