@@ -131,3 +131,12 @@ def test_reports_repeat_the_single_queries(spark):
         got = {(r["symbol"], r["day"]): r["close"] for r in report[part] if r.get("close") is not None}
         assert got == {(s, str(d)): c for s, d, c in closes}
     assert len({tuple(r) for r in v2["news"]}) == 1  # every record has the same fields
+
+
+def test_walk_forward_keeps_months_without_a_fit(spark):
+    from tickvane.operators import walkforward
+
+    daily = spark.sql("SELECT 'S' AS symbol, date_add(DATE '2024-01-20', CAST(id AS INT)) AS day, 10.0D + id % 5 AS close FROM range(0, 90)")
+    rows = sorted(walkforward.walk_forward(daily).collect(), key=lambda r: r.cutoff)
+    assert rows[0].n_train < 16 and rows[0].rmse is None and not rows[0].promoted and rows[0].served_cutoff is None
+    assert rows[1].rmse is not None and rows[1].promoted and rows[1].served_cutoff == rows[1].cutoff

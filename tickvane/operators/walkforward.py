@@ -65,7 +65,8 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
             for j in range(i, DIM):
                 m[i, j] = m[j, i] = getattr(r, f"m_{i}_{j}")
         xtx, xty, n = m[:-1, :-1], m[:-1, -1], m[0, 0]
-        if n < 2 * (WINDOW + 1):
+        if n < 2 * (WINDOW + 1):  # too few windows for a fit
+            out.append((r.symbol, r.cutoff, int(n), *[None] * (WINDOW + 1)))
             continue
         ridge = 1e-9 * np.trace(xtx) / xtx.shape[0]
         b = np.linalg.solve(xtx + ridge * np.eye(xtx.shape[0]), xty)
@@ -80,7 +81,10 @@ def fit_by_cutoff(cumulative: DataFrame) -> DataFrame:
 
 def walk_forward(daily: DataFrame) -> DataFrame:
     """Per symbol and cutoff month: training size, next-month test size, RMSE of the refit model and of
-    repeating the last close, whether the refit was promoted, and the cutoff of the model then served."""
+    repeating the last close, whether the refit was promoted, and the cutoff of the model then served.
+
+    Months with too few training windows for a fit stay, without a model error, and promote nothing.
+    """
     windows = raw_windows(daily)
     coefs = fit_by_cutoff(cumulative_moments(monthly_moments(windows)))
     test = windows.withColumn("cutoff", F.add_months("month", -1).cast("date"))
@@ -94,5 +98,7 @@ def walk_forward(daily: DataFrame) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"), F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
     before = Window.partitionBy("symbol").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("symbol").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (per.withColumn("promoted", F.coalesce(F.col("rmse") < F.min("rmse").over(before), F.lit(True)))
-            .withColumn("served_cutoff", F.min_by("cutoff", F.struct("rmse", "cutoff")).over(upto)))
+    fitted = F.col("rmse").isNotNull()
+    best = F.min_by("cutoff", F.when(fitted, F.struct("rmse", "cutoff")))
+    return (per.withColumn("promoted", fitted & F.coalesce(F.col("rmse") < F.min("rmse").over(before), F.lit(True)))
+            .withColumn("served_cutoff", best.over(upto)))
