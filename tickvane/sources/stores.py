@@ -138,6 +138,23 @@ def read_news(spark: SparkSession, path: str) -> DataFrame:
         F.size("merged_ids").cast("bigint").alias("copies"))
 
 
+SNAPSHOT_SCHEMA = ("symbol STRING, last_ts TIMESTAMP, close DOUBLE, predicted_price DOUBLE, prediction_time TIMESTAMP, "
+                   "volume DOUBLE, batch_id BIGINT, day DATE")
+
+
+def merge_snapshot(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge updated snapshot rows into the snapshot table: per symbol and day the latest batch's row stays."""
+    complete_merge(spark, path, "day")
+    columns = [part.split()[0] for part in SNAPSHOT_SCHEMA.split(", ")]
+    rows = batch.select(*columns)
+    existing = _read_or_none(spark, path)
+    if existing is not None:
+        rows = rows.unionByName(_touched(existing.select(*columns), rows, "day"))
+    latest = F.max_by(F.struct(*[c for c in columns if c not in ("symbol", "day")]), "batch_id").alias("r")
+    merged = rows.groupBy("symbol", "day").agg(latest).select("symbol", "r.*", "day")
+    _overwrite_partitions(spark, merged, path, "day")
+
+
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
     """The news table as articles, whole and once each, for listings and search."""
     return read_or_empty(spark, path, NEWS_SCHEMA).select(

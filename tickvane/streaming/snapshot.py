@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickvane.functions.timeparse import utc_day
-from tickvane.streaming.common import write_batch
+from tickvane.sources.stores import SNAPSHOT_SCHEMA, merge_snapshot, read_or_empty
 
 REFRESH = "5 minutes"
 
@@ -28,13 +28,13 @@ def snapshot_updates(forecasts: DataFrame) -> DataFrame:
 
 def stream_daily_snapshot(forecasts: DataFrame, out: str, checkpoint: str, refresh: str = REFRESH,
                           available_now: bool = False) -> StreamingQuery:
-    """Run the snapshot in update mode; every trigger writes its updated rows into a batch-id folder.
+    """Run the snapshot in update mode; every trigger merges its updated rows into the table ``out``.
 
-    The current snapshot is, per (symbol, day), the row of the latest batch
-    (see :func:`read_snapshot`).
+    The table holds one row per symbol and day, partitioned by day; a batch reads
+    and rewrites only the days it updates.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), out, batch_id)
+        merge_snapshot(batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out)
 
     w = (snapshot_updates(forecasts).writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint))
@@ -43,11 +43,6 @@ def stream_daily_snapshot(forecasts: DataFrame, out: str, checkpoint: str, refre
 
 
 def read_snapshot(spark, out: str) -> DataFrame:
-    """The current snapshot: for each (symbol, day) the row written by the latest batch."""
-    from tickvane.sources.stores import read_or_empty
-
-    u = read_or_empty(spark, out, "symbol STRING, day DATE, last_ts TIMESTAMP, close DOUBLE, predicted_price DOUBLE, "
-                                  "prediction_time TIMESTAMP, volume DOUBLE, batch_id BIGINT")
-    cols = ["last_ts", "close", "predicted_price", "prediction_time", "volume"]
-    return (u.groupBy("symbol", "day").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-            .select("symbol", "day", *[F.col(f"r.{c}").alias(c) for c in cols]))
+    """The current snapshot, one row per symbol and day."""
+    return read_or_empty(spark, out, SNAPSHOT_SCHEMA).select(
+        "symbol", "day", "last_ts", "close", "predicted_price", "prediction_time", "volume")
