@@ -40,11 +40,6 @@ def _parse(text: str | None, pattern: re.Pattern, fmt: str) -> datetime:
         raise ValueError(f"malformed bound: {text!r}") from exc
 
 
-def range_days(lo: datetime, hi: datetime) -> int:
-    """Number of UTC days touched by the half-open range [lo, hi)."""
-    return (hi - lo).days + (1 if (hi - lo) % timedelta(days=1) else 0)
-
-
 def in_range(col: Column | str, lo: datetime, hi: datetime) -> Column:
     """``lo <= col < hi`` on a timestamp column; literal bounds so Parquet can skip row groups."""
     c = F.col(col) if isinstance(col, str) else col
@@ -56,10 +51,6 @@ def utc_day(col: Column | str) -> Column:
     return F.to_date(col)
 
 
-def day_literal(d: date | datetime) -> Column:
-    return F.lit(d.date() if isinstance(d, datetime) else d)
-
-
 def parse_iso_instant(col: Column | str) -> Column:
     """ISO-8601 text to a timestamp; a trailing ``Z`` or an offset is honoured, no zone means UTC.
 

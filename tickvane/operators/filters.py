@@ -62,10 +62,3 @@ def project_news(articles: DataFrame) -> DataFrame:
         F.coalesce("sentiment", F.lit(NO_SENTIMENT)).alias("sentiment"),
         F.coalesce("source", F.lit(NO_SOURCE)).alias("source"),
         F.coalesce("title", F.lit(NO_TITLE)).alias("title"))
-
-
-def project_prices(forecasts: DataFrame) -> DataFrame:
-    """Forecast rows with display names for the forecast columns."""
-    return forecasts.select(
-        "symbol", "ts", "price", "volume", F.col("predicted_price").alias("prediction"),
-        F.col("prediction_time").alias("timestamp_prediction"))

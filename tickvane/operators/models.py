@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvane.functions.keys import uniform
-from tickvane.functions.sentiment import LABELS, decode_sentiment, encode_label
+from tickvane.functions.sentiment import decode_sentiment, encode_label
 from tickvane.operators.series import WINDOW, minmax_inverse
 from tickvane.operators.text import terms
 
@@ -150,10 +150,6 @@ def classification_metrics(df: DataFrame, truth: str, predicted: str) -> DataFra
                    F.avg(f1).alias("macro_f1"))
 
 
-def label_name(k: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in LABELS]), (k + 1).cast("int"))
-
-
 # ---- runs ----------------------------------------------------------------
 
 

@@ -62,12 +62,6 @@ def parse_run_log(lines: DataFrame, line: str = "line") -> DataFrame:
     return out.filter(F.col("run_date").isNotNull() & finite)
 
 
-def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a training log text file and parse its runs (``line_no`` is the 0-based line index)."""
-    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
-    return parse_run_log(lines)
-
-
 def append_archive(forecasts: DataFrame, path: str) -> None:
     """Append forecasts to the archive as JSON lines; the folder is created when absent."""
     forecasts.select(archive_json(forecasts).alias("value")).write.mode("append").text(path)
