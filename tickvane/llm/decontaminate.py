@@ -13,10 +13,10 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import WORD_BYTES, free_batches, materialised, words
+from tickvane.llm.words import WORD_BYTES, free_batches, materialised, small_batches, words
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
@@ -176,7 +176,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     """
     parts = []
     for block in item_blocks(items, block_bytes):
-        hits = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+        hits = small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"),
                            _searcher(docs, block, window)("text").alias("hits"))
         parts.append(hits.select("doc_id", "text_hash", "hits.*"))
     found = parts[0]
@@ -221,6 +221,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDO
     joined = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id"))
                        & (F.xxhash64("text") == F.col("text_hash")), "left")
     joined = joined.where(F.coalesce("coverage", F.lit(0.0)) <= max_coverage)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.pandas_udf(_cut, "string")("text", "spans"))
+    dirty = F.when(F.col("spans").isNotNull(), F.col("text"))  # clean texts stay out of the Python workers
+    text = F.coalesce(F.pandas_udf(_cut, "string")(dirty, "spans"), F.col("text"))
     chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return joined.withColumn("text", text).withColumn("n_chars", chars).select(*docs.columns)

@@ -24,15 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import free_batches
+from tickvane.llm.words import free_batches, small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 START = -1
-# Texts are read in groups of this many characters, and new words indexed in groups of a tenth of that.
-GROUP_CHARS = 1_000_000
+# Texts are read in groups of this many characters, and new words indexed in groups of a fifth of that.
+GROUP_CHARS = 500_000
 INDEX_CHARS = 100_000
 # Words and piece pairs that a Python worker remembers.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 PAIR_SLOTS = 1 << 20
 
 
@@ -73,10 +73,10 @@ class Pieces:
         return {i: p for p, i in self.ids.items()}
 
     @cached_property
-    def searched(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pieces in order, with their ids and lengths."""
+    def searched(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in order, what follows all texts that begin with each, their ids and lengths."""
         ordered = sorted(self.ids)
-        return (np.array(ordered), np.array([self.ids[p] for p in ordered], np.int32),
+        return (np.array(ordered), np.array([p + "\U0010ffff" for p in ordered]), np.array([self.ids[p] for p in ordered], np.int32),
                 np.array([len(p) for p in ordered], np.int32))
 
     @cached_property
@@ -143,7 +143,7 @@ class Pieces:
     def fitting(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """``neighbours`` of many pairs."""
         keys = (left + 1) << 32 | right
-        slots = (keys * 0x9E3779B1 >> 20) % PAIR_SLOTS
+        slots = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % PAIR_SLOTS
         held, fits = self.pairs
         out = fits[slots]
         new = np.flatnonzero(held[slots] != keys)
@@ -156,7 +156,7 @@ class Pieces:
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every occurrence of every piece: where it starts, where it ends, and its id."""
-        pieces, ids, lengths = self.searched
+        pieces, after, ids, lengths = self.searched
         reach = int(lengths.max())
         padded = np.r_[codes, np.zeros(reach, np.uint32)]
         # Rank suffixes by as many characters as fit a number, then by twice as many, up to the longest piece.
@@ -176,7 +176,7 @@ class Pieces:
         heads = np.lib.stride_tricks.sliding_window_view(padded, reach + 1)[order]
         heads = np.ascontiguousarray(heads).view(f"<U{reach + 1}").ravel()
         low = np.searchsorted(heads, pieces)
-        high = np.searchsorted(heads, np.char.add(pieces, "\U0010ffff"))
+        high = np.searchsorted(heads, after)
         counts = high - low
         firsts = np.repeat(low - np.r_[0, np.cumsum(counts)[:-1]], counts)
         starts = order[firsts + np.arange(len(firsts))]
@@ -313,5 +313,5 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part["doc_id"], listed, pa.array(counts, pa.int64()), pa.array(restored)],
                                                      ["doc_id", "token_ids", "n_tokens", "restored"])
 
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+    return small_batches(docs).select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, token_ids array<int>, n_tokens bigint, restored boolean")

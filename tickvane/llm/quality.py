@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import free_batches, materialised
+from tickvane.llm.words import free_batches, materialised, small_batches
 
 # Labelled documents the classifier is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -85,7 +85,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     chosen = (labels.where("quality IS NOT NULL").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
     seen = F.pandas_udf(lambda texts: pd.Series([features(t) for t in texts], dtype=object), "array<double>")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = (small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", seen("text").alias("seen")).collect())
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.seen))
     return fit_classifier([r.seen for r in rows], [r.quality for r in rows])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm.crf import Chain, LinearChain
-from tickvane.llm.words import free_batches
+from tickvane.llm.words import free_batches, small_batches
 
 # Known forms: kind, pattern, the group that holds the secret, and the least length of that group.
 PATTERNS = (
@@ -122,7 +122,7 @@ def _training_rows(texts: pd.Series, langs: pd.Series) -> pd.Series:
 
 def train_tagger(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LinearChain:
     """Fit the tagger on at most ``max_docs`` documents, chosen by a hash of their id."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
+    chosen = small_batches(docs).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
     rows = F.pandas_udf(_training_rows, "array<struct<chain:array<array<string>>,tags:array<int>>>")
     seen = (docs.join(F.broadcast(chosen), "doc_id").select(F.explode(rows("text", "lang")).alias("row"))
             .groupBy("row").agg(F.count("*").alias("times")).collect())
@@ -178,16 +178,15 @@ def mask_secrets(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFram
         free_batches()
         out = []
         for text, lang in zip(texts, langs):
-            last, kept = 0, []
+            last, kept = 0, []  # only changed texts are returned
             for _, _, start, stop in sorted(find_secrets(text, lang, tagger), key=lambda s: (s[2], s[3])):
                 if stop > last:
                     if start >= last:
                         kept += [text[last:start], MASK]
                     last = stop
-            out.append("".join([*kept, text[last:]]) if kept else text)
+            out.append("".join([*kept, text[last:]]) if kept else None)
         return pd.Series(out, dtype=object)
 
     masked = docs.withColumn("masked", run("text", "lang"))
-    changed = F.col("masked") != F.col("text")
-    return masked.withColumn("n_chars", F.when(changed, F.length("masked")).otherwise(F.col("n_chars"))).withColumn(
-        "text", F.col("masked")).select(*docs.columns)
+    return (masked.withColumn("n_chars", F.coalesce(F.length("masked"), F.col("n_chars")))
+            .withColumn("text", F.coalesce("masked", "text")).select(*docs.columns))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import free_batches, materialised
+from tickvane.llm.words import free_batches, materialised, small_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     component. Equal texts, empty and missing ones included, always share one.
     Rows without a ``doc_id`` belong to their component but never name it.
     """
-    own = materialised(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
+    own = materialised(small_batches(docs).select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
                        "fingerprints")
     distinct = materialised(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = components(links(distinct.select("fingerprint"), max_bits))

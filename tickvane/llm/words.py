@@ -11,6 +11,8 @@ from tickvane.session import run_folder
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
 
+BATCH_ROWS = 2_000
+
 
 def words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8: runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased.
@@ -20,6 +22,17 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand Python workers at most ``BATCH_ROWS`` rows at a time.
+
+    Texts are long, and both sides hold whole batches of them in memory.
+    """
+    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
+    return docs
+
+
 def free_batches() -> None:
     """Give the memory of column batches that a Python worker has finished back to the system."""
     pa.default_memory_pool().release_unused()
