@@ -28,6 +28,16 @@ def test_likeness_estimates_weighted_similarity(spark):
     assert abs(gaps.mean()) < 0.02 and gaps.std() < 0.08
 
 
+def test_likeness_of_texts_with_many_words(spark):
+    rows = []
+    for i in range(24):
+        common = [f"c{i}x{j}" for j in range(200) for _ in range(20_000 // (j + 20))]
+        rows.append((i, *(" ".join(common + [f"{side}{i}x{j}" for j in range(20_000 + 2_000 * i)]) for side in "ab"), None))
+    found = fingerprints(spark.createDataFrame(rows, ROW).drop("fingerprint"), ["id"], {"a": "one", "b": "other"})
+    got = {r.id: r.like for r in found.select("id", likeness("a", "b").alias("like")).collect()}
+    assert abs(np.mean([got[i] - jaccard(a, b) for i, a, b, _ in rows])) < 0.04
+
+
 def test_equal_and_odd_texts(spark):
     rows = [(1, None, "", None), (2, "", "  ", None), (3, "b a a", "A b\na", None), (4, "word " * 100_000, "word", None),
             (5, "x y", "p q", None), (6, "x y", "p q", None)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 HEX_DIGITS = 4  # of each sample in a fingerprint
 TABLE = 256  # quantiles in a table of gamma variates
+TAIL = 252  # from this quantile on, variates that may grow large are drawn exactly
 
 
 def gamma_quantile(p: float) -> float:
@@ -38,6 +39,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _tail_variate(draw: Column) -> Column:
+    """A gamma variate of shape 2 given that it exceeds the quantile ``TAIL``, from a hash.
+
+    The excess over a value ``q`` is exponential, and with probability ``1 / (1 + q)``
+    the sum of two exponentials.
+    """
+    start = gamma_quantile(TAIL / TABLE)
+    bits = F.xxhash64(draw)
+    one = (bits.bitwiseAND(F.lit((1 << 40) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -40)
+    two = (F.shiftrightunsigned(bits, 40) + F.lit(0.5)) * F.lit(2.0 ** -24 * (1 + start))
+    return F.lit(start) - F.ln(one * F.least(two, F.lit(1.0)))
+
+
 def weighted_words(text: Column) -> Column:
     """Distinct words of a text as hashes, each with the logarithm of how often it occurs.
 
@@ -64,12 +78,14 @@ def sample_values(word: Column, weight: Column, samples: int = SAMPLES) -> list[
     down to a step ``t`` on a grid of width ``r`` shifted by ``b``, so that nearby
     weights agree, and the logarithm of the value is ``ln c - r (t - b + 1)``. The
     variates are quantiles picked by bits of a hash. Small values of ``c`` decide
-    the minimum, so its lowest part has a finer table.
+    the minimum, so its lowest part has a finer table. In a text of many words large
+    values of ``r`` do: without them, rare words would hardly ever win, so its upper
+    tail has no table and no end.
     """
     middles = [(i + 0.5) / TABLE for i in range(TABLE)]
     coarse = _table([math.log(gamma_quantile(p)) for p in middles])
     fine = _table([math.log(gamma_quantile(p / TABLE)) for p in middles])
-    steps = _table([gamma_quantile(p) for p in middles])
+    steps = _table([gamma_quantile(p) for p in middles[:TAIL]])
     values = []
     for k in range(samples):
         draw = F.xxhash64(word, F.lit(k))
@@ -78,7 +94,7 @@ def sample_values(word: Column, weight: Column, samples: int = SAMPLES) -> list[
             return F.shiftrightunsigned(draw, 8 * i).bitwiseAND(F.lit(TABLE - 1)).cast("int")
 
         ln_c = F.when(byte(7) > 0, F.get(coarse, byte(7))).otherwise(F.get(fine, byte(6)))
-        r = F.get(steps, byte(5))
+        r = F.when(byte(5) < TAIL, F.get(steps, byte(5))).otherwise(_tail_variate(draw))
         b = draw.bitwiseAND(F.lit((1 << 40) - 1)) * F.lit(2.0 ** -40)
         values.append(ln_c - r * (F.floor(weight / r + b) - b + 1))
     return values
