@@ -95,19 +95,31 @@ class LinearChain:
 
     def decode(self, chain: Chain) -> list[int]:
         """The most likely tags of a sequence (Viterbi); of equally likely ones, the earlier tag."""
-        if not chain:
+        return self.decode_scores(np.array([self.emission[row].sum(axis=0) for row in self._rows(chain)]))
+
+    def decode_scores(self, scores: np.ndarray) -> list[int]:
+        """``decode`` for elements whose weights are already summed, one row of ``scores`` each."""
+        if not len(scores):
             return []
-        best = self.transition[0].copy()
+        best = self.transition[0] + scores[0]
         came = []
-        for i, row in enumerate(self._rows(chain)):
-            if i:
-                reach = best[:, None] + self.transition
-                came.append(reach.argmax(axis=0))
-                best = reach.max(axis=0)
-            best = best + self.emission[row].sum(axis=0)
+        for score in scores[1:]:
+            reach = best[:, None] + self.transition
+            came.append(reach.argmax(axis=0))
+            best = reach.max(axis=0) + score
         tag = int((best + self.transition[:, 0]).argmax())
         out = [tag]
         for back in reversed(came):
             tag = int(back[tag])
             out.append(tag)
         return out[::-1]
+
+    def open_elements(self, scores: np.ndarray) -> np.ndarray:
+        """Whether each element could have another tag than the first in the most likely sequence.
+
+        Where even the best neighbours do not make up for the lower score, it cannot;
+        such elements part a sequence into pieces that can be decoded by themselves.
+        """
+        move = self.transition
+        gain = (move - move[:, :1]).max(axis=0) + (move - move[:1]).max(axis=1)
+        return (scores[:, 1:] - scores[:, :1] + gain[1:] >= 0).any(axis=1)

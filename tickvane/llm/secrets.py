@@ -1,16 +1,17 @@
 """Finding and masking secrets such as keys, tokens and passwords.
 
 Fixed patterns find secrets of known form. A conditional random field adds those
-in other surroundings: it tags tokens as the beginning, the inside or the outside
-of a secret by their shape, the words next to them and the kind of file. It learns
-from the corpus itself, from tokens that have a known form.
+in other surroundings: it tags every token as the beginning, the inside or the
+outside of a secret by its shape, the words next to it and the kind of file. It
+learns from the corpus itself, from tokens that have a known form.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +30,19 @@ KINDS = (*(kind for kind, *_ in PATTERNS), "tagged")
 # Lower-case parts that a text with an assignment must contain.
 KEYWORDS = ("passw", "secret", "token", "api")
 TAGS = ("outside", "begin", "inside")
-# Only tokens with a digit can belong to a secret that is tagged; all others are outside.
-TOKEN = re.compile(r"(?<!\S)[^\s\d]*+\d\S*+")
+TOKEN = re.compile(r"\S+")
+DIGIT = re.compile(r"\d")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}")
 EDGES = "\"'`()[]{}<>,;:!?*#$%&|."
 MASK = "[secret]"
 # Documents that the tagger learns from, at most.
 MAX_TRAINING_DOCS = 20_000
+# Of so many training documents one also gives a stretch of so many tokens, whatever they look like.
+STRETCH_EVERY, STRETCH = 8, 12
+# Different tokens whose weights are kept between texts, about; twice as many have a number.
+MAX_KEPT_TOKENS = 30_000
+# Letters in place of digits, for secrets without any.
+LETTERS = str.maketrans("0123456789", "gHkQrTwXzB")
 SPANS = "array<struct<kind:string,start:bigint,value:bigint,stop:bigint>>"
 
 
@@ -64,90 +71,199 @@ def shape(core: str) -> list[str]:
     upper = sum(c.isupper() for c in core)
     case = "none" if not letters else "upper" if upper == letters else "lower" if not upper else "mixed"
     turns = sum(a.isdigit() != b.isdigit() for a, b in zip(core, core[1:]))
+    humps = sum(a.islower() and b.isupper() for a, b in zip(core, core[1:]))
     return [f"size={min(8, len(core) // 6)}", f"digits={int(4 * digits / n)}", f"case={case}",
-            f"turns={min(4, turns // 3)}", f"other={min(3, len(core) - digits - letters)}",
+            f"turns={min(4, turns // 3)}", f"humps={min(4, humps)}", f"other={min(3, len(core) - digits - letters)}",
             f"variety={min(4, len(set(core)) // 4)}", f"size={min(8, len(core) // 6)},turns={min(4, turns // 3)}",
             *(f"has{c}" for c in "@/:.-" if c in core)]
 
 
-def token_chains(text: str, lang: str | None) -> Iterator[tuple[Chain, list[tuple[int, int]]]]:
-    """Runs of neighbouring tokens that may hold a secret: their features and places, without quotes and stops."""
-    kind = None
-    chain: Chain = []
-    places: list[tuple[int, int]] = []
-    last = 0
-    for m in TOKEN.finditer(text):
-        if kind is None:
-            kind = file_features(text, lang)
-        if chain and not text[last:m.start()].isspace():
-            yield chain, places
-            chain, places = [], []
-        last = m.end()
-        core = m[0].strip(EDGES)
-        start = m.start() + m[0].index(core) if core else m.start()
-        # "token=..." is a name and a value
-        name, sign, value = core.partition("=")
-        if sign and value.strip("=" + EDGES) and name.replace("_", "").isalpha():
-            core = value.strip(EDGES)
-            start = text.index(core, start + len(name) + 1)
-        else:
-            name = ""
-        before = [name, *text[max(0, m.start() - 40):m.start()].lower().split()[:-4:-1]]
-        after = text[m.end():m.end() + 20].lower().split()[:1]
-        words = [w.strip(EDGES + "=") for w in before if w.strip(EDGES + "=")]
-        chain.append([*shape(core), *kind, *(f"before={w}" for w in words[:2]), *(f"after={w}" for w in after),
-                      f"assigned={bool(name) or any('=' in w or ':' in w for w in before[1:2])}"])
-        places.append((start, start + len(core)))
-    if chain:
-        yield chain, places
+def value_place(token: str) -> tuple[int, int, str]:
+    """Where a token's value starts and stops, without quotes and stops, and its name if it is "name=value"."""
+    core = token.strip(EDGES)
+    start = token.index(core) if core else 0
+    name, sign, value = core.partition("=")
+    if sign and value.strip("=" + EDGES) and name.replace("_", "").isalpha():
+        core = value.strip(EDGES)
+        start = token.index(core, start + len(name) + 1)
+    else:
+        name = ""
+    return start, start + len(core), name
+
+
+def own_features(token: str) -> list[str]:
+    """What a token says about itself."""
+    start, stop, name = value_place(token)
+    return [*shape(token[start:stop]), *([f"near={name.lower()}", "assigned"] if name else [])]
+
+
+def bare(token: str) -> str:
+    """A token as a neighbour of others; empty if it has only signs."""
+    return token.lower().strip(EDGES + "=")
+
+
+def assigns(token: str) -> bool:
+    """Whether the token after this one may be its value."""
+    return "=" in token or ":" in token
+
+
+def token_features(tokens: list[str], i: int, kind: list[str]) -> list[str]:
+    """All features of one token: its own, the two words before it, the token after it and the kind of file."""
+    before: list[str] = []
+    j = i - 1
+    while j >= 0 and len(before) < 2:
+        before += [w] if (w := bare(tokens[j])) else []
+        j -= 1
+    return [*own_features(tokens[i]), *kind, *(f"near={w}" for w in before),
+            *([f"after={bare(tokens[i + 1])}"] if i + 1 < len(tokens) else []),
+            *(["assigned"] if i and assigns(tokens[i - 1]) else [])]
+
+
+class TokenTagger:
+    """Tags every token of a text. Summed weights are kept for the next texts; ordinary words of one shape share them."""
+
+    def __init__(self, model: LinearChain):
+        self.model = model
+        self.neighbours = {name.partition("=")[2] for name in model.features if name.startswith(("near=", "after="))}
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}  # the row of each token
+        self.rows: dict[str | tuple, int] = {}
+        self.weights = np.zeros((1024, 3, len(TAGS)))  # as the token itself, before another and after another
+        self.signs = np.zeros((1024, 2), bool)  # has a word, assigns
+
+    def _sum(self, names: list[str]) -> np.ndarray:
+        known = self.model.features
+        return self.model.emission[[known[n] for n in names if n in known]].sum(axis=0)
+
+    def _number(self, token: str) -> int:
+        core = token.strip(EDGES)
+        key: str | tuple = token
+        if core[1:].islower() and core.isalpha() and core.lower() not in self.neighbours:
+            # All that the features of such a word depend on
+            key = (min(8, len(core) // 6), min(4, len(set(core)) // 4), core[0].isupper(), assigns(token))
+        n = self.rows.get(key)
+        if n is None:
+            n = self.rows[key] = len(self.rows)
+            if n == len(self.weights):
+                self.weights = np.concatenate([self.weights, np.zeros_like(self.weights)])
+                self.signs = np.concatenate([self.signs, np.zeros_like(self.signs)])
+            word = bare(token)
+            self.weights[n] = self._sum(own_features(token)), self._sum([f"near={word}"]), self._sum([f"after={word}"])
+            self.signs[n] = bool(word), assigns(token)
+        self.numbers[token] = n
+        return n
+
+    def scores(self, tokens: list[str], kind: list[str]) -> np.ndarray:
+        """The summed weights of ``token_features`` for all tokens."""
+        if len(self.rows) > MAX_KEPT_TOKENS:
+            self.forget()
+        if len(self.numbers) > 2 * MAX_KEPT_TOKENS:
+            self.numbers = {}
+        get = self.numbers.get
+        found = [n if (n := get(t)) is not None else self._number(t) for t in tokens]
+        weights, signs = self.weights[found], self.signs[found]
+        out = weights[:, 0] + self.model.emission[0] + self._sum(kind)
+        words = np.flatnonzero(signs[:, 0])
+        near = np.concatenate([np.zeros((2, len(TAGS))), weights[words, 1]])
+        earlier = np.cumsum(signs[:, 0]) - signs[:, 0]  # words before each token
+        out += near[earlier + 1] + near[earlier]
+        out[:-1] += weights[1:, 2]
+        out[1:] += signs[:-1, 1:] * self._sum(["assigned"])
+        return out
+
+    def tags(self, text: str, lang: str | None) -> dict[int, int]:
+        """The tags of all tokens that are not outside, by the number of the token."""
+        tokens = text.split()
+        if not tokens:
+            return {}
+        scores = self.scores(tokens, file_features(text, lang))
+        places = np.flatnonzero(self.model.open_elements(scores))
+        found = {}
+        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+            found.update((int(i), tag) for i, tag in zip(run, self.model.decode_scores(scores[run])) if tag)
+        return found
+
+
+def respelled(value: str) -> str:
+    """A value of a secret's kind that has no digit, of 10 to 40 characters."""
+    pick = zlib.crc32(value.encode("utf-8", "replace"))
+    value = value.translate(LETTERS)[:10 + pick % 31]
+    return value[:4] + "!" + value[5:] if pick & 1024 else value
 
 
 def _training_rows(texts: pd.Series, langs: pd.Series) -> pd.Series:
-    """Token runs with their tags by known form; capitals make no difference there."""
+    """Runs of tokens with their tags by known form; capitals make no difference there.
+
+    Runs are tokens with a digit or a secret, with their neighbours, and some
+    stretches of any text. Secrets are also given once more without digits.
+    """
     out = []
     for text, lang in zip(texts, langs):
         rows = []
         text = text or ""
         known = [(value, stop) for _, _, value, stop in known_secrets(text)]
         known += [m.span() for m in LONG_HEX.finditer(text)]
-        for chain, places in token_chains(text, lang):
-            tags = []
-            for start, stop in places:
-                inside = any(a < stop and start < b for a, b in known)
-                tags.append(0 if not inside else 2 if tags and tags[-1] else 1)
-            rows.append({"chain": chain, "tags": tags})
+        pick = zlib.crc32(text.encode("utf-8", "replace"))
+        if known or pick % STRETCH_EVERY == 0 or DIGIT.search(text):
+            kind = file_features(text, lang)
+            found = list(TOKEN.finditer(text))
+            tokens = [m[0] for m in found]
+            secret = {i for i, m in enumerate(found) if any(a < m.end() and m.start() < b for a, b in known)} if known else set()
+            chosen = {j for i, t in enumerate(tokens) if i in secret or DIGIT.search(t)
+                      for j in range(max(0, i - 1), min(len(tokens), i + 2))}
+            if pick % STRETCH_EVERY == 0 and tokens:
+                first = pick // STRETCH_EVERY % len(tokens)
+                chosen.update(range(first, min(len(tokens), first + STRETCH)))
+            plain = list(tokens)
+            for i in secret:
+                start, stop, _ = value_place(tokens[i])
+                plain[i] = tokens[i][:start] + respelled(tokens[i][start:stop]) + tokens[i][stop:]
+            runs: list[list[int]] = []
+            for i in sorted(chosen):
+                if runs and runs[-1][-1] == i - 1:
+                    runs[-1].append(i)
+                else:
+                    runs.append([i])
+            for run in runs:
+                tags = [0 if i not in secret else 2 if i - 1 in secret else 1 for i in run]
+                for spelling in (tokens, plain) if any(tags) else (tokens,):
+                    rows.append({"chain": [token_features(spelling, i, kind) for i in run], "tags": tags})
         out.append(rows)
     return pd.Series(out, dtype=object)
 
 
-def train_tagger(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LinearChain:
+def train_tagger(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> TokenTagger:
     """Fit the tagger on at most ``max_docs`` documents, chosen by a hash of their id."""
     chosen = small_batches(docs).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
     rows = F.pandas_udf(_training_rows, "array<struct<chain:array<array<string>>,tags:array<int>>>")
     seen = (docs.join(F.broadcast(chosen), "doc_id").select(F.explode(rows("text", "lang")).alias("row"))
             .groupBy("row").agg(F.count("*").alias("times")).collect())
     seen.sort(key=lambda r: (r.row.chain, r.row.tags))
-    return LinearChain(TAGS).fit([r.row.chain for r in seen], [r.row.tags for r in seen])
+    return TokenTagger(LinearChain(TAGS).fit([r.row.chain for r in seen], [r.row.tags for r in seen]))
 
 
-def find_secrets(text: str | None, lang: str | None, tagger: LinearChain) -> list[tuple[str, int, int, int]]:
+def find_secrets(text: str | None, lang: str | None, tagger: TokenTagger) -> list[tuple[str, int, int, int]]:
     """Secrets of known form, and tagged ones that do not overlap them, in order."""
     text = text or ""
     found = known_secrets(text)
-    for chain, places in token_chains(text, lang):
-        tags = tagger.decode(chain)
-        for i, tag in enumerate(tags):
-            if tag and (tag == 1 or not i or not tags[i - 1]):
-                j = i + 1
-                while j < len(tags) and tags[j] == 2:
-                    j += 1
-                start, stop = places[i][0], places[j - 1][1]
-                if start < stop and not any(s[1] < stop and start < s[3] for s in found):
-                    found.append(("tagged", start, start, stop))
+    tags = tagger.tags(text, lang)
+    spans: list[list[int]] = []
+    for i, m in enumerate(TOKEN.finditer(text) if tags else ()):
+        if i in tags:
+            start, stop, _ = value_place(m[0])
+            if tags[i] == 2 and i - 1 in tags:
+                spans[-1][1] = m.start() + stop
+            else:
+                spans.append([m.start() + start, m.start() + stop])
+    for start, stop in spans:
+        if start < stop and not any(s[1] < stop and start < s[3] for s in found):
+            found.append(("tagged", start, start, stop))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secret_spans(text: Column, lang: Column, tagger: LinearChain) -> Column:
+def secret_spans(text: Column, lang: Column, tagger: TokenTagger) -> Column:
     """Secrets of a text column: ``kind``, ``start``, ``value`` (where the secret itself starts) and ``stop``.
 
     Places are code points from 0, ends are exclusive. Whole texts are read; a
