@@ -35,6 +35,9 @@ DIGIT = re.compile(r"\d")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}")
 EDGES = "\"'`()[]{}<>,;:!?*#$%&|."
 MASK = "[secret]"
+# What an assigned value goes on with after its known part, in quotes and without.
+QUOTED_REST = re.compile(r"""[^\s"'`]*""")
+PLAIN_REST = re.compile(r"""[^\s"'`,;&<>(){}\[\]]*""")
 # Documents that the tagger learns from, at most.
 MAX_TRAINING_DOCS = 20_000
 # Of so many training documents one also gives a stretch of so many tokens, whatever they look like.
@@ -245,20 +248,34 @@ def train_tagger(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> TokenTag
 
 
 def find_secrets(text: str | None, lang: str | None, tagger: TokenTagger) -> list[tuple[str, int, int, int]]:
-    """Secrets of known form, and tagged ones that do not overlap them, in order."""
+    """Secrets of known form, and tagged ones that are not wholly within one of them, in order.
+
+    An assigned value that goes on after its known part is tagged up to its end. What
+    else stands in the same token, such as the next field of a JSON object, is not part of it.
+    """
     text = text or ""
     found = known_secrets(text)
+    assigned = []
+    for kind, _, value, stop in found[:]:
+        if kind == "assign":
+            quoted = text[value - 1] in "\"'"
+            rest = (QUOTED_REST if quoted else PLAIN_REST).match(text, stop)[0]
+            rest = rest if quoted else rest.rstrip(EDGES)
+            assigned.append((value, stop + len(rest)))
+            if rest:
+                found.append(("tagged", value, value, stop + len(rest)))
     tags = tagger.tags(text, lang)
     spans: list[list[int]] = []
     for i, m in enumerate(TOKEN.finditer(text) if tags else ()):
         if i in tags:
             start, stop, _ = value_place(m[0])
+            places = [p for p in assigned if p[0] < m.end() and m.start() < p[1]] or [(m.start() + start, m.start() + stop)]
             if tags[i] == 2 and i - 1 in tags:
-                spans[-1][1] = m.start() + stop
+                spans[-1][1] = places[-1][1]
             else:
-                spans.append([m.start() + start, m.start() + stop])
+                spans += map(list, places)
     for start, stop in spans:
-        if start < stop and not any(s[1] < stop and start < s[3] for s in found):
+        if start < stop and not any(s[1] <= start and stop <= s[3] for s in found):
             found.append(("tagged", start, start, stop))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
