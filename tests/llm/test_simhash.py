@@ -72,3 +72,13 @@ def test_long_chain_and_empty_table(spark):
     roots = {r.node: r.root for r in simhash.components(edges).collect()}
     assert all(roots[i] == 0 for i in range(1, 201)) and roots[501] == 500
     assert simhash.near_duplicates(spark.createDataFrame([], DOC)).count() == 0
+
+
+def test_one_row_of_repeated_and_unnamed_copies_stays(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    rows = [(1, one), (1, one), (1, one), (2, one), (None, one),  # repeated rows, a copy and one without an id
+            (None, two), (None, two), (None, three),  # no ids at all
+            (2, four)]  # shares its id with a copy that goes
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], DOC)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, one), (None, two), (None, three), (2, four)]

@@ -166,6 +166,13 @@ def components(edges: DataFrame) -> DataFrame:
         sign = seen
 
 
+def linked_prints(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints, each with a ``root`` that all fingerprints of its component share."""
+    roots = components(links(distinct.select("fingerprint"), max_bits))
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.select(*distinct.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -177,9 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     own = materialised(small_batches(docs).select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
                        "fingerprints")
     distinct = materialised(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(links(distinct.select("fingerprint"), max_bits))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    linked = linked_prints(distinct, max_bits)
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = linked.join(named, "root").select("fingerprint", "component_id")
     return own.join(labels, "fingerprint").select(
@@ -187,10 +192,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate component: the one with the smallest ``doc_id``.
+    """One row of each near-duplicate component: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay.
+    Rows without a ``doc_id`` come last. Of rows with the same id a hash of the text
+    decides, and of rows with the same text too, the smallest by all columns stays.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    gone = materialised(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    own = materialised(small_batches(docs).select("doc_id", text_hash, fingerprint_column(F.col("text"), shingle_words)
+                                                  .alias("fingerprint")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    distinct = materialised(own.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    kept = linked_prints(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"), F.lit(True).alias("kept"))
+    rows = own.groupBy("doc_id", "text_hash").agg(F.count("*").alias("times"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left")
+    # All rows but the kept ones that occur once
+    marked = materialised(rows.where("kept IS NULL OR times > 1").select(
+        F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), F.col("kept").isNotNull().alias("repeated")),
+        "near-copies")
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("text") == F.col("marked_hash"))
+    once = docs.join(marked, same, "left_anti").select(*docs.columns)
+    repeated = marked.where("repeated")
+    if repeated.isEmpty():
+        return once
+    least = docs.join(repeated, same).groupBy("marked_id", "marked_hash").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return once.union(least.select("row.*"))
