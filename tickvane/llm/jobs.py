@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm import decontaminate, licences, pieces, quality, secrets, simhash, toxicity
+from tickvane.llm import alignment, decontaminate, licences, pieces, quality, secrets, simhash, toxicity
 from tickvane.sources.tables import read_table
 
 
@@ -65,6 +65,13 @@ def run_encoding(spark: SparkSession, data_dir: str, model_file: str | None = No
     return pieces.encode_documents(read_table(spark, data_dir, "documents"), model_file or default_pieces())
 
 
+def run_alignment(spark: SparkSession, data_dir: str, byte_file: str | None = None,
+                  piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    byte_file = byte_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return alignment.link_counts(read_table(spark, data_dir, "documents"), byte_file, piece_file or default_pieces())
+
+
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity and grade of every document."""
     return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
