@@ -275,7 +275,8 @@ def link_counts(docs: DataFrame, byte_file: str, piece_file: str, block_bytes: i
     for b, count in blocks.summed_up(answers, F.max).items():  # at most one entry per B id
         most[b] = count
 
-    def score(row: dict, totals: np.ndarray) -> pa.Table:
+    def score(row: dict, found: dict[int, np.ndarray]) -> pa.Table:
+        totals = found.get(0, np.zeros(0, np.uint64))
         pairs, times = blocks.unpack(row["pairs"], np.uint32), blocks.unpack(row["times"], np.uint32).astype(np.int64)
         best = totals == most[(blocks.unpack(row["keys"], np.uint64) & np.uint64(0xFFFFFFFF)) % width]
         ends = np.cumsum([0, *(d["n_pairs"] for d in row["docs"])])

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 24_000_000
 # Keys that one task adds up, about.
 SHARD_KEYS = 6_000_000
-ASKED = "shard int, block bigint, keys binary, counts binary"
-TOTALS = "shard int, block bigint, totals binary, summary array<struct<part:bigint,value:bigint>>"
+ASKED = "kind int, shard int, block bigint, keys binary, counts binary"
+TOTALS = "kind int, shard int, block bigint, totals binary, summary array<struct<part:bigint,value:bigint>>"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -65,16 +65,16 @@ def shard_count(keys: int) -> int:
     return 1 + keys // SHARD_KEYS
 
 
-def asked_rows(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """A block's question: its distinct keys in ascending order with their counts, cut into ranges."""
+def asked_rows(block: int, keys: np.ndarray, counts: np.ndarray, shards: int, kind: int = 0) -> Iterator[pa.RecordBatch]:
+    """A block's question: its distinct keys of a kind in ascending order with their counts, cut into ranges."""
     shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
     cuts = np.searchsorted(shard, np.arange(shards + 1))
     for s, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
             yield pa.RecordBatch.from_arrays([
-                pa.array([s], pa.int32()), pa.array([block], pa.int64()),
+                pa.array([kind], pa.int32()), pa.array([s], pa.int32()), pa.array([block], pa.int64()),
                 pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0)))], pa.binary()),
-                pa.array([pack(counts[a:b].astype(np.uint32))], pa.binary())], ["shard", "block", "keys", "counts"])
+                pa.array([pack(counts[a:b].astype(np.uint32))], pa.binary())], ["kind", "shard", "block", "keys", "counts"])
 
 
 def totals(asked: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
@@ -93,12 +93,12 @@ def totals(asked: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list[
         ends = np.cumsum([len(p) for p in parts])[:-1]
         summary = [{"part": int(p), "value": int(v)} for p, v in summarise(distinct, summed)]
         return pa.table({
-            "shard": rows["shard"], "block": rows["block"],
+            "kind": rows["kind"], "shard": rows["shard"], "block": rows["block"],
             "totals": pa.array([pack(t) for t in np.split(summed[place], ends)], pa.binary()),
             "summary": pa.array([summary] + [None] * (len(parts) - 1),
                                 pa.list_(pa.struct([("part", pa.int64()), ("value", pa.int64())])))})
 
-    return asked.groupBy("shard").applyInArrow(add_up, TOTALS)
+    return asked.groupBy("kind", "shard").applyInArrow(add_up, TOTALS)
 
 
 def summed_up(answers: DataFrame, how: Callable = F.sum) -> dict[int, int]:
@@ -107,18 +107,15 @@ def summed_up(answers: DataFrame, how: Callable = F.sum) -> dict[int, int]:
     return {r.part: int(r.value) for r in parts.collect()}
 
 
-def answer(rows: pa.Table) -> np.ndarray:
-    """The totals of one block in the order of its keys."""
-    order = np.argsort(rows["shard"].to_numpy())
-    found = rows["totals"].to_pylist()
-    return np.concatenate([unpack(found[i], np.uint64) for i in order] or [np.zeros(0, np.uint64)])
-
-
-def with_totals(coded: DataFrame, answers: DataFrame, score: Callable[[dict, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """``score`` of every block: it gets the block's row of ``coded`` and the totals it asked for."""
+def with_totals(coded: DataFrame, answers: DataFrame, score: Callable[[dict, dict[int, np.ndarray]], pa.Table],
+                schema: str) -> DataFrame:
+    """``score`` of every block: it gets the block's row of ``coded`` and the totals of each kind, in ascending order of keys."""
 
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
-        return score(rows.to_pylist()[0], answer(found))
+        totals: dict[int, list[np.ndarray]] = {}
+        for part in sorted(found.to_pylist(), key=lambda r: (r["kind"], r["shard"])):
+            totals.setdefault(part["kind"], []).append(unpack(part["totals"], np.uint64))
+        return score(rows.to_pylist()[0], {kind: np.concatenate(parts) for kind, parts in totals.items()})
 
-    asked = answers.select("shard", "block", "totals")
-    return coded.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(run, schema)
+    answered = answers.select("kind", "shard", "block", "totals")
+    return coded.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(run, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm import alignment, decontaminate, licences, pieces, quality, secrets, simhash, toxicity
+from tickvane.llm import alignment, decontaminate, language_model, licences, pieces, quality, secrets, simhash, toxicity
 from tickvane.sources.tables import read_table
 
 
@@ -55,6 +55,12 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("quality") >= quality.MIN_PROBABILITY).alias("keep"))
 
 
+def run_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; about a seventh of them, by a hash of the id, is kept out of the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def default_pieces() -> str:
     """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
