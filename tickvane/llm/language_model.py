@@ -32,8 +32,11 @@ END = b" "
 # Levels of the probability codes in a factor of ten; the 65,536 codes reach down to 10**-32.
 CODES_PER_TEN = 2048
 # Words that are looked up at once.
-LOOKUPS = 500_000
+LOOKUPS = 16_384
 ONE = np.uint64(1)
+EACH_BYTE, TOP_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+# The place of the k-th set bit in a byte.
+BIT_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.uint64)
 CODED = "block bigint, docs array<struct<doc_id:bigint,held_out:boolean,size:bigint>>, words binary, hashes binary"
 RESULT = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
           "score double")
@@ -47,8 +50,23 @@ def _put(words: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
     np.bitwise_or.at(words, place[over] + 1, values[over] >> (np.uint64(64) - shift[over]))
 
 
+def _select(bits: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """The place of the k-th set bit (from 0) in each 64-bit word, by running bit counts of its bytes."""
+    counts = bits - ((bits >> ONE) & np.uint64(0x5555555555555555))
+    counts = (counts & np.uint64(0x3333333333333333)) + ((counts >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    counts = ((counts + (counts >> np.uint64(4))) & np.uint64(0x0F0F0F0F0F0F0F0F)) * EACH_BYTE
+    full = (((k * EACH_BYTE) | TOP_BITS) - counts) & TOP_BITS  # bytes that end before the wanted bit
+    place = np.bitwise_count(full).astype(np.uint64) << np.uint64(3)
+    left = k - (((counts << np.uint64(8)) >> place) & np.uint64(255))
+    return place + BIT_IN_BYTE[(bits >> place) & np.uint64(255), left]
+
+
 class EliasFano:
-    """An ascending sequence of integers in about two bits each, plus the bits that tell neighbours apart."""
+    """An ascending sequence of integers in about two bits each, plus the bits that tell neighbours apart.
+
+    Low bits stand side by side. High parts are in unary: a one for each value, and a
+    zero after all values with the same high part.
+    """
 
     def __init__(self, values: np.ndarray):
         n, values = len(values), values.astype(np.uint64)
@@ -59,24 +77,40 @@ class EliasFano:
         ends = (values >> np.uint64(self.width)).astype(np.int64) + np.arange(n)
         self.high = np.zeros(int(ends[-1]) // 64 + 2 if n else 1, np.uint64)
         np.bitwise_or.at(self.high, ends >> 6, ONE << (ends & 63).astype(np.uint64))
-        self.before = np.r_[0, np.cumsum(np.bitwise_count(self.high), dtype=np.int64)]
+        self.ones = np.r_[0, np.cumsum(np.bitwise_count(self.high), dtype=np.int64)]
+        self.zeros = np.arange(len(self.ones)) * 64 - self.ones
 
-    def __getitem__(self, i: np.ndarray) -> np.ndarray:
-        """The values at the given places."""
-        word = np.searchsorted(self.before, i, "right") - 1
-        bits, left = self.high[word], i - self.before[word]
-        bit = np.zeros(len(i), np.uint64)
-        for half in (32, 16, 8, 4, 2, 1):  # the place of the wanted set bit, by halves
-            width = np.uint64(half)
-            ones = np.bitwise_count((bits >> bit) & ((ONE << width) - ONE))
-            beyond = left >= ones
-            left = left - ones * beyond
-            bit += width * beyond
-        top = (word * 64).astype(np.uint64) + bit - i.astype(np.uint64)
+    def _low_bits(self, i: np.ndarray) -> np.ndarray:
         at = i * self.width
         place, shift = at >> 6, (at & 63).astype(np.uint64)
-        low = self.low[place] >> shift | np.where(shift > 0, self.low[place + 1] << ((np.uint64(64) - shift) & np.uint64(63)), np.uint64(0))
-        return top << np.uint64(self.width) | (low & self.mask)
+        return (self.low[place] >> shift | (self.low[place + 1] << ONE) << (np.uint64(63) - shift)) & self.mask
+
+    def __getitem__(self, i: np.ndarray) -> np.ndarray:
+        """The values at the given places."""
+        word = np.searchsorted(self.ones, i, "right") - 1
+        bit = _select(self.high[word], (i - self.ones[word]).astype(np.uint64)).astype(np.int64)
+        return (word * 64 + bit - i).astype(np.uint64) << np.uint64(self.width) | self._low_bits(i)
+
+    def _end_of(self, high: np.ndarray) -> np.ndarray:
+        """How many values have at most the given high parts."""
+        word = np.searchsorted(self.zeros, high, "right") - 1
+        bit = _select(~self.high[word], (high - self.zeros[word]).astype(np.uint64)).astype(np.int64)
+        return word * 64 + bit - high
+
+    def successor(self, wanted: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The place from ``first`` on, before ``stop``, of the smallest value that is at least ``wanted``."""
+        high = (wanted >> np.uint64(self.width)).astype(np.int64)
+        low = np.maximum(first, np.where(high > 0, self._end_of(np.maximum(high - 1, 0)), 0))
+        end = np.minimum(stop, self._end_of(high))
+        rest = wanted & self.mask
+        open_ = np.flatnonzero(end > low)
+        while len(open_):
+            middle = (low[open_] + end[open_]) >> 1
+            smaller = self._low_bits(middle) < rest[open_]
+            low[open_[smaller]] = middle[smaller] + 1
+            end[open_[~smaller]] = middle[~smaller]
+            open_ = open_[end[open_] > low[open_]]
+        return low
 
 
 class Level:
@@ -89,17 +123,9 @@ class Level:
         self.codes = np.clip(np.rint(-log10 * CODES_PER_TEN), 0, 65_535).astype(np.uint16)
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The place of each word in its context's range: the first one that is not smaller."""
-        low, high = (self.pointers[context + i].astype(np.int64) for i in (0, 1))
-        wanted = context.astype(np.uint64) * self.words + word.astype(np.uint64)
-        open_ = np.flatnonzero(high - low > 1)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            right = self.following[middle] <= wanted[open_]
-            low[open_[right]] = middle[right]
-            high[open_[~right]] = middle[~right]
-            open_ = open_[high[open_] - low[open_] > 1]
-        return low
+        """The place of each word among the words of its context."""
+        first, stop = (self.pointers[context + i].astype(np.int64) for i in (0, 1))
+        return self.following.successor(context.astype(np.uint64) * self.words + word.astype(np.uint64), first, stop)
 
 
 class Grams:
@@ -158,7 +184,7 @@ def word_scores(levels: list[Level], words: np.ndarray) -> np.ndarray:
         start = max(0, first - len(levels) + 1)
         part = words[start:first + LOOKUPS].astype(np.int64)
         begins = np.r_[start == 0, part[:-1] == 0]
-        node = levels[0].find(np.zeros(len(part), np.int64), part)
+        node = part  # single words have no context
         codes = levels[0].codes[node]
         for k, level in enumerate(levels[1:]):
             before = np.r_[0 if k == 0 and start == 0 else -1, node[:-1]]
