@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.llm import alignment, decontaminate, language_model, licences, pieces, quality, secrets, simhash, toxicity
+from tickvane.llm import alignment, decontaminate, language_model, licences, pieces, prefix_trie, quality, secrets, simhash, toxicity
 from tickvane.sources.tables import read_table
 
 
@@ -78,6 +78,14 @@ def run_alignment(spark: SparkSession, data_dir: str, byte_file: str | None = No
     return alignment.link_counts(read_table(spark, data_dir, "documents"), byte_file, piece_file or default_pieces())
 
 
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct conversation beginning, what it is shared by, and a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(prefix_trie.end_digests(trie.ends), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity and grade of every document."""
     return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
