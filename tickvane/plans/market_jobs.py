@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvane.operators import bars, filters, listings, prices
+from tickvane.operators import bars, filters, listings, networks, prices, series
+from tickvane.operators.common import distinct_bars
 from tickvane.plans import dashboard
+from tickvane.session import run_folder
 from tickvane.sources.tables import read_table
 
 DAY_RANGE = ("2024-01-08", "2024-01-21")
@@ -343,3 +345,14 @@ SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT hour(t
        24 - count(DISTINCT hour(ts AT TIME ZONE 'UTC')) AS missing_hours
 FROM forecasts GROUP BY 1, 2
 """
+
+
+def run_network_forecasts(spark: SparkSession, root: str, network: networks.Network) -> DataFrame:
+    """Every stored bar scored by a recurrent network from its symbol's last seven prices.
+
+    The weights are saved to the model store, and the loaded model scores.
+    """
+    path = f"{run_folder(spark, 'network-forecasts')}/model"
+    networks.save_network(spark, network, path)
+    stored = distinct_bars(read_table(spark, root, "forecasts"))
+    return networks.network_forecasts(stored, series.trailing_windows(stored), networks.load_network(spark, path))

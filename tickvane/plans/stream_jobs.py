@@ -8,6 +8,8 @@ query stored.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tickvane.sources.json_messages import archive_json, parse_archive_lines, pa
 from tickvane.sources.tables import read_table
 from tickvane.streaming import bars as sbars
 from tickvane.streaming import forecasts as sfc
-from tickvane.streaming import ingest, news, snapshot
+from tickvane.streaming import ingest, news, retrained, snapshot
 from tickvane.streaming.common import feed_in_order, run_available
 
 CHUNKS = 4
@@ -199,8 +201,6 @@ def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_warm_start(spark: SparkSession, root: str) -> DataFrame:
     """Live bars from the as-of date on, scored by the streaming job with each symbol's state seeded
     from its stored hour-23 prices of the eight days before, so early bars are already scored."""
-    from datetime import datetime, timezone
-
     from tickvane.operators import series
     from tickvane.plans.series_jobs import AS_OF
 
@@ -282,3 +282,44 @@ def run_stream_model_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_serving(spark, serving).select(
         F.col("forecast_id").alias("msg_offset"), "symbol", "ts", "price", "volume", "prediction_time",
         "predicted_price")
+
+
+# When the forecaster of the bar topic is trained anew: at the start of each month.
+TRAIN_AT = [datetime(2024, month, 1, tzinfo=timezone.utc) for month in (2, 3)]
+
+
+def run_stream_retrained_forecasts(spark: SparkSession, root: str, train_at: list[datetime] = TRAIN_AT,
+                                   chunks: int = CHUNKS) -> DataFrame:
+    """The live service over the whole bar topic: every bar scored by the model served when it was published.
+
+    A forecaster is trained at each of ``train_at`` and serves if it beats all earlier
+    ones. The stream stops and restarts between the ``chunks`` of the topic.
+    """
+    from tickvane.plans.retraining import fit_and_evaluate, record_run
+
+    work = run_folder(spark, "stream-retrained-forecasts")
+    messages = read_table(spark, root, "bar_messages").withColumn("place", F.unix_micros("published_at"))
+
+    def read_bars() -> DataFrame:
+        topic = spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(f"{work}/source")
+        return parse_bar_messages(topic, keep=("published_at",))[0]
+
+    def train(bars: DataFrame, run: int) -> tuple[str | None, float | None]:
+        first = F.min_by(F.struct("price", "volume"), F.struct("published_at", "msg_offset"))
+        taken = bars.groupBy("symbol", "ts").agg(first.alias("b")).select("symbol", "ts", "b.*")
+        windows, stats = bar_training_windows(sfc.dated(taken))
+        if windows.filter(F.col("split") == "train").isEmpty():
+            return None, None
+        _, report, path, _, overall, n_train = fit_and_evaluate(spark, windows, stats, f"{work}/models")
+        record_run(spark, f"{work}/runs", run, path, overall, n_train, dataset="hourly_bars")
+        return path, report.agg(F.sqrt(F.sum(F.col("n") * F.col("rmse") * F.col("rmse")) / F.sum("n"))).first()[0]
+
+    def start(stream):
+        accepted, _ = parse_bar_messages(stream, keep=("published_at",))
+        return retrained.stream_retrained_forecasts(
+            sfc.trailing_price_windows(accepted, published=True), read_bars, train_at, train, f"{work}/versions",
+            f"{work}/forecasts", f"{work}/checkpoint")
+
+    feed_in_order(spark, messages, "place", f"{work}/source", chunks, lambda stream: run_available(lambda: start(stream)))
+    return stores.read_or_empty(spark, f"{work}/forecasts", retrained.FORECASTS).select(
+        "msg_offset", "symbol", "ts", "price", "prediction_time", "predicted_price", "run", "run_rmse")

@@ -38,13 +38,13 @@ def parse_trade_frames(frames: DataFrame, payload: str = "payload") -> tuple[Dat
     return trades, rejected
 
 
-def parse_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_bar_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Bar topic messages to (accepted bars, rejected messages with offset and reason).
 
     A bar needs symbol, price, volume and an ISO-8601 ``@timestamp``; a missing
-    key and a null are alike.
+    key and a null are alike. Accepted bars also have the ``keep`` columns of their message.
     """
-    m = messages.select("msg_offset", "value", F.from_json("value", schemas.BAR_MESSAGE).alias("b"))
+    m = messages.select("msg_offset", *keep, "value", F.from_json("value", schemas.BAR_MESSAGE).alias("b"))
     ts = parse_iso_instant(F.col("b.`@timestamp`"))
     m = m.withColumn("ts", ts)
     reason = (F.when(~is_json_object("value"), F.lit("malformed"))
@@ -56,7 +56,7 @@ def parse_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     m = m.withColumn("reason", reason)
     accepted = m.filter(F.col("reason").isNull()).select(
         "msg_offset", F.col("b.symbol").alias("symbol"), "ts", F.col("b.price").alias("price"),
-        F.col("b.volume").alias("volume"))
+        F.col("b.volume").alias("volume"), *keep)
     rejected = m.filter(F.col("reason").isNotNull()).select("msg_offset", "reason")
     return accepted, rejected
 

@@ -31,8 +31,9 @@ STATE_SCHEMA = "last_us BIGINT, prices ARRAY<DOUBLE>"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _window_function(seeds: dict):
+def _window_function(seeds: dict, published: bool = False):
     """The state function; ``seeds`` maps a symbol to (last seed time in microseconds, seed prices oldest first)."""
+    order = ["published_at", "msg_offset"] if published else ["msg_offset"]
 
     def windows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """One symbol's bars of a micro-batch, in offset order, against its stored last ts and prices."""
@@ -44,7 +45,7 @@ def _window_function(seeds: dict):
         elif symbol in seeds:
             last_us, prices = seeds[symbol]
             prices = list(prices)[-WINDOW:]
-        bars = pd.concat(list(pdfs), ignore_index=True).sort_values("msg_offset", kind="mergesort")
+        bars = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="mergesort")
         rows = []
         for r in bars.itertuples(index=False):
             us = pd.Timestamp(r.ts).value // 1000
@@ -53,12 +54,14 @@ def _window_function(seeds: dict):
             last_us = us
             prices = (prices + [float(r.price)])[-WINDOW:]
             if len(prices) == WINDOW:
-                rows.append((r.msg_offset, symbol, r.ts, r.trade_date, r.price, r.volume, *prices))
+                rows.append((r.msg_offset, symbol, r.ts, r.trade_date, r.price, r.volume, *prices,
+                             *((r.published_at,) if published else ())))
         if last_us is not None:
             state.update((int(last_us), prices))
         if rows:
             yield pd.DataFrame(rows, columns=["msg_offset", "symbol", "ts", "trade_date", "price", "volume",
-                                              *[f"p{i}" for i in range(1, WINDOW + 1)]])
+                                              *[f"p{i}" for i in range(1, WINDOW + 1)],
+                                              *(["published_at"] if published else [])])
 
     return windows
 
@@ -78,15 +81,19 @@ def dated(bars: DataFrame) -> DataFrame:
     return bars if "trade_date" in bars.columns else bars.withColumn("trade_date", utc_day("ts"))
 
 
-def trailing_price_windows(bars: DataFrame, seeds: dict | None = None) -> DataFrame:
+def trailing_price_windows(bars: DataFrame, seeds: dict | None = None, published: bool = False) -> DataFrame:
     """Streaming per-symbol windows of the last seven taken prices (a bar not newer than the last taken is skipped).
 
+    Bars of a micro-batch are taken by ``msg_offset``; with ``published`` by
+    ``published_at`` first, which the windows then keep.
+
     State per symbol is one timestamp and at most seven prices, kept in the
     checkpoint. ``seeds`` (from :func:`collect_seeds`) starts a symbol's state
     from stored prices, so its first live bar can already be scored.
     """
+    schema = WINDOW_SCHEMA + (", published_at TIMESTAMP" if published else "")
     return dated(bars).groupBy("symbol").applyInPandasWithState(
-        _window_function(seeds or {}), outputStructType=WINDOW_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="append",
+        _window_function(seeds or {}, published), outputStructType=schema, stateStructType=STATE_SCHEMA, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
 
 
@@ -130,14 +137,17 @@ def model_forecasts(windows: DataFrame, model, stats: DataFrame, horizon_days: i
 
     Prices are scaled with the saved (lo, hi) of their symbol, the model
     predicts the next scaled value, and the prediction is mapped back to price
-    units. Works on batch and streaming windows alike (a join with the static
-    statistics, then a column transform).
+    units. A symbol that training didn't know is scaled by its window's own range.
+    Works on batch and streaming windows alike (a join with the static statistics,
+    then a column transform).
     """
     from tickvane.operators.series import minmax_inverse
 
     from tickvane.operators.common import broadcast_if_small
 
-    j = dated(windows).join(broadcast_if_small(stats.select("symbol", "lo", "hi")), "symbol")
+    j = dated(windows).join(broadcast_if_small(stats.select("symbol", "lo", "hi")), "symbol", "left")
+    prices = [f"p{i}" for i in range(1, WINDOW + 1)]
+    j = j.withColumns({"lo": F.coalesce("lo", F.least(*prices)), "hi": F.coalesce("hi", F.greatest(*prices))})
     span = F.col("hi") - F.col("lo")
     feats = [F.when(span == 0, F.lit(0.0)).otherwise((F.col(f"p{i}") - F.col("lo")) / span).alias(f"f{i}")
              for i in range(1, WINDOW + 1)]
