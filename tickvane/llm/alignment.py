@@ -116,15 +116,14 @@ class Aligner:
         return self.fast.encode_ordinary(text)
 
     def encode(self, texts: list[str | None]) -> tuple[Side, Side]:
-        """Tokens of both sides; a text has none if it is empty or either side's tokens don't spell it exactly."""
+        """Tokens of both sides; a text has none if it is empty or B doesn't spell it exactly (A always does)."""
         docs, a, b = [], [], []
         used = [i for i, t in enumerate(texts) if t]
         for i, of_b in zip(used, self.pieces.encode([texts[i] for i in used], num_threads=1)):
             text = " " + texts[i]
-            raw, of_a = text.encode(), self.byte_ids(text)
-            if b"".join(map(self.bytes_a.__getitem__, of_a)) == raw == b"".join(map(self.bytes_b.__getitem__, of_b)):
+            if b"".join(map(self.bytes_b.__getitem__, of_b)) == text.encode():
                 docs.append(i)
-                a.append(of_a)
+                a.append(self.byte_ids(text))
                 b.append(of_b)
         return self._side(docs, a, self.size_a), self._side(docs, b, self.size_b)
 
