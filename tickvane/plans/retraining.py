@@ -116,14 +116,27 @@ def window_counts(windows: DataFrame) -> DataFrame:
                                          F.count_if(F.col("split") == "test").alias("n_test"))
 
 
+def archive_bars(lines: DataFrame, *columns: str) -> DataFrame:
+    """The bars of the forecast archive, with their price and further ``columns``; of several lines for one the last counts."""
+    last = F.max_by(F.struct("price", *columns), "line_id").alias("bar")
+    return lines.filter("symbol IS NOT NULL AND price IS NOT NULL").groupBy("symbol", "ts").agg(last).select("symbol", "ts", "bar.*")
+
+
+def gated_closes(bars: DataFrame, min_days: int = series.MIN_STREAK_DAYS) -> DataFrame:
+    """Daily closes on runs of at least ``min_days`` consecutive days with a bar: ``symbol``, ``day``, ``close``, ``streak``."""
+    closes = bars.groupBy("symbol", utc_day("ts").alias("day")).agg(F.max_by("price", "ts").alias("close"))
+    streaks = series.streak_ids(closes)
+    long = series.streak_lengths(streaks).filter(F.col("days") >= min_days).select("symbol", "streak")
+    return streaks.join(long, ["symbol", "streak"]).select("symbol", "day", "close", "streak")
+
+
 def archive_windows(lines: DataFrame, min_days: int = series.MIN_STREAK_DAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Training windows from the bars in the forecast archive, with their scaling, and each symbol's longest run.
 
     Of several lines for one bar the last counts. Only bars on days in runs of at
     least ``min_days`` consecutive days with bars are used.
     """
-    bars = (lines.filter("symbol IS NOT NULL AND price IS NOT NULL").groupBy("symbol", "ts")
-            .agg(F.max_by("price", "line_id").alias("close")).withColumn("date", utc_day("ts")))
+    bars = archive_bars(lines).withColumnRenamed("price", "close").withColumn("date", utc_day("ts"))
     streaks = series.streak_ids(bars.select("symbol", F.col("date").alias("day")).distinct())
     lengths = series.streak_lengths(streaks)
     longest = lengths.groupBy("symbol").agg(F.max("days").cast("int").alias("longest_run"))
