@@ -38,3 +38,26 @@ def test_odd_rows_and_missing_labels(spark):
     kept = quality.keep_good(docs.drop("quality"), labels)
     assert kept.columns == docs.columns[:-1] and kept.count() == 4
     assert quality.keep_good(docs.drop("quality").limit(0), labels).count() == 0
+
+
+def test_rates_and_posterior_worked_out_by_hand(spark):
+    rows = [("a", "x", 0.9), ("a", "x", 0.7), ("a", "y", 0.2), ("b", "x", 0.4)]
+    got = {(r.host, r.path): r.rate for r in quality.site_rates(
+        spark.createDataFrame(rows, "host string, path string, good double"), ("host", "path")).collect()}
+
+    def strength(groups):  # documents, sum of good
+        total = sum(n for n, _ in groups)
+        mean = sum(g for _, g in groups) / total
+        spread = sum(n * (g / n) ** 2 for n, g in groups) / total - mean ** 2 - sum(g / n * (1 - g / n) for n, g in groups) / total
+        return min(max(mean * (1 - mean) / max(spread, 1e-4) - 1, 1.0), 10_000.0)
+
+    overall = (2.2 + 1) / (4 + 2)
+    hosts, paths = {"a": (3, 1.8), "b": (1, 0.4)}, {("a", "x"): (2, 1.6), ("a", "y"): (1, 0.2), ("b", "x"): (1, 0.4)}
+    weight = strength(list(hosts.values()))
+    by_host = {h: (g + weight * overall) / (n + weight) for h, (n, g) in hosts.items()}
+    weight = strength(list(paths.values()))
+    assert got == pytest.approx({k: (g + weight * by_host[k[0]]) / (n + weight) for k, (n, g) in paths.items()})
+    docs = spark.createDataFrame([(i, "A short text, twice.", "x", "a") for i in range(2)], "doc_id bigint, text string, lang string, source string")
+    for r in quality.score_quality(docs, spark.createDataFrame([(0, 1)], "doc_id bigint, quality int")).collect():
+        odds = r.site_rate / (1 - r.site_rate) * 2.718281828459045 ** r.quality_evidence
+        assert r.quality == pytest.approx(odds / (1 + odds))

@@ -47,3 +47,17 @@ def test_more_toxic_words_are_more_severe_and_odd_rows_are_clean(spark):
     assert [by_id[i].toxic for i in (0, 1, 2, 3, 300, 301, 302, 303)] == [False, True, True, True, False, False, False, True]
     assert not any(r.toxic for r in toxicity.score_toxicity(docs, labels.limit(0)).collect())
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_expected_severity_follows_from_given_weights(spark):
+    model = toxicity.OrdinalModel({b"vile".hex(): 0, f"{b'rude'.hex()}*": 1}, np.array([2.0, 0.7]), np.array([-1.0, 0.5, 3.0])[:toxicity.GRADES - 1])
+    texts = ["vile and rudely said", "a calm text", "VILE vile vile", None, ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    for r in docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t")).collect():
+        said = (texts[r.doc_id] or "").lower().split()
+        place = sum(w * np.log1p(100 * n / (len(said) + 20)) for w, n in
+                    ((2.0, said.count("vile")), (0.7, sum(t.startswith("rude") for t in said))))
+        at_least = [1 / (1 + np.exp(t - place)) for t in model.thresholds]
+        exactly = [a - b for a, b in zip([1.0, *at_least], [*at_least, 0.0])]
+        assert np.isclose(r.t.severity, sum(g * p for g, p in enumerate(exactly)))
+        assert r.t.grade == exactly.index(max(exactly)) and r.t.toxic == (at_least[0] >= 0.5)

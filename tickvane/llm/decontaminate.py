@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import WORD_BYTES, free_batches, materialised, small_batches, words
+from tickvane.llm.words import WORD_BYTES, free_batches, materialised, set_apart, small_batches, words
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
@@ -215,6 +215,7 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDO
     go; from the others the passages are cut and ``n_chars`` is set anew. Clean
     documents stay as they are.
     """
+    docs, together = set_apart(docs, "doc_id", "text", "n_chars")
     hits = benchmark_hits(docs, items, window).where("n_hit > 0").distinct()
     hits = materialised(hits.select(F.col("doc_id").alias("hit_id"), "text_hash", "spans",
                                     (F.col("n_hit") / F.col("n_words")).alias("coverage")), "benchmark-hits")
@@ -224,4 +225,4 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDO
     dirty = F.when(F.col("spans").isNotNull(), F.col("text"))  # clean texts stay out of the Python workers
     text = F.coalesce(F.pandas_udf(_cut, "string")(dirty, "spans"), F.col("text"))
     chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-    return joined.withColumn("text", text).withColumn("n_chars", chars).select(*docs.columns)
+    return together(joined.withColumn("text", text).withColumn("n_chars", chars))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ UNSEEN = frozenset("script style template noscript title iframe object svg selec
 # Elements that end when one of the same kind starts in the same parent.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
+# Elements nested deeper than this stand beside one another; of those around a block, the innermost count.
+MAX_DEPTH, MAX_AROUND = 256, 32
 PLAIN = frozenset("html body div p span section table tbody tr td".split())
 
 
@@ -51,7 +54,7 @@ class BlockParser(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = tuple(names for _, names in reversed(self.open) if names)
+            around = tuple(islice((names for _, names in reversed(self.open) if names), MAX_AROUND))
             block = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "")
             self.blocks.append((text, min(1.0, self.linked / len(text)), block, around))
         self.parts, self.linked = [], 0
@@ -77,6 +80,8 @@ class BlockParser(HTMLParser):
                 self.leave(depth)
             elif above not in INLINE:
                 break
+        if len(self.open) >= MAX_DEPTH:
+            self.leave(MAX_DEPTH - 1)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         self.open.append((tag, element_names(tag, names)))
         self.unseen += tag in UNSEEN

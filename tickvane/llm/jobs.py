@@ -43,9 +43,9 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    known = F.filter("spans", lambda s: s["kind"] != "tagged")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"), count("tagged"),
-                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    known = F.filter("spans", lambda s: ~s["kind"].isin("rest", "tagged"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count("tagged"))
 
 
 def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,7 @@ PERMISSION = {
 WITH_EXCEPTION = 0.6
 IDENTIFIER_TAGS = ("spdx-license-identifier:",)
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+EXPRESSION_TOKEN = re.compile(r"\n|[()]|[a-z0-9][a-z0-9.+-]*|\S")
 RESULT = ("n_words BIGINT, n_base BIGINT, first_word BIGINT, last_word BIGINT, base_labels ARRAY<STRING>, "
           "labels ARRAY<STRING>, expressions ARRAY<STRING>, permission DOUBLE")
 
@@ -61,24 +62,36 @@ def permission(licence: str) -> float:
     return PERMISSION[max(known, key=len)] if known else 0.0
 
 
-def postfix(expression: str) -> list[str]:
-    """A licence expression in postfix order, read as far as it is well formed.
+def well_formed(text: str, at: int = 0) -> list[str]:
+    """The tokens of the licence expression that starts at a place in lower-case text, as far as it is well formed.
 
-    ``with`` binds closer than ``and``, ``and`` closer than ``or``; case does not matter.
+    An expression ends with its line; nothing beyond its end is read.
     """
     tokens: list[str] = []
-    operand = False
-    for token in re.findall(r"[()]|[a-z0-9][a-z0-9.+-]*|\S", expression.lower()):
+    operand, depth = False, 0
+    for match in EXPRESSION_TOKEN.finditer(text, at):
+        token = match[0]
         if operand:
-            fits = token in PRECEDENCE or (token == ")" and tokens.count("(") > tokens.count(")"))
+            fits = token in PRECEDENCE or (token == ")" and depth > 0)
         else:
             fits = token == "(" or (token not in PRECEDENCE and token[0].isalnum())
         if not fits:
             break
         tokens.append(token)
+        depth += (token == "(") - (token == ")")
         operand = token != "(" and token not in PRECEDENCE
     while tokens and (tokens[-1] == "(" or tokens[-1] in PRECEDENCE):
         tokens.pop()
+    return tokens
+
+
+def postfix(expression: str) -> list[str]:
+    """A licence expression in postfix order, read as far as it is well formed; case does not matter."""
+    return in_postfix_order(well_formed(expression.lower()))
+
+
+def in_postfix_order(tokens: list[str]) -> list[str]:
+    """``with`` binds closer than ``and``, ``and`` closer than ``or``."""
     out: list[str] = []
     waiting: list[str] = []
     for token in tokens:
@@ -125,17 +138,20 @@ def scan(text: str | None) -> tuple:
     stream = " " + b" ".join(tokens).decode("latin-1") + " "
     phrases = BASE_PHRASES | NOTICE_PHRASES
     places, base, labels, permitted = [], set(), set(), []
+    spaces = counted = 0  # spaces in the part of the stream before "counted"
     for end, key in _finder(tuple(f" {p} " for p in phrases)).iter(stream):
         phrase = key.strip()
         labels.add(phrases[phrase])
         if phrase in BASE_PHRASES:
             base.add(phrases[phrase])
-            places.append(stream.count(" ", 0, end + 2 - len(key)) - 1)
+            spaces += stream.count(" ", counted, end + 1)
+            counted = end + 1
+            places.append(spaces - key.count(" "))
     permitted += [permission(label) for label in labels]
     expressions = []
     lower = (text or "").encode("utf-8", "replace").lower().decode("latin-1")
     for end, _ in _finder(IDENTIFIER_TAGS).iter(lower):
-        terms = postfix(lower[end + 1:].split("\n", 1)[0])
+        terms = in_postfix_order(well_formed(lower, end + 1))
         if terms:
             expressions.append(" ".join(terms))
             labels.update(t for i, t in enumerate(terms)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import free_batches, materialised, small_batches
+from tickvane.llm.words import free_batches, materialised, set_apart, small_batches
 
 # Labelled documents the classifier is fitted on, at most.
 MAX_LABELLED = 20_000
@@ -140,20 +140,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] =
                   max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` with ``quality_evidence``, ``site_rate`` and ``quality``, the probability of good text.
 
-    Every document counts towards its site's rate. Missing texts are scored as
+    Columns of these names that ``docs`` has are replaced. Every document counts towards
+    its site's rate. Missing texts are scored as
     empty ones, and rows without a site value share a site.
     """
+    docs = docs.drop("quality_evidence", "site_rate", "quality")
     model = train_quality(docs, labels, max_labelled)
     found = evidence(F.col("text"), model)
     logistic = 1 / (1 + F.exp(-F.col("e") - F.lit(model.base)))
     rates = site_rates(docs.select(*levels, found.alias("e")).select(*levels, logistic.alias("good")), levels)
-    sites = rates.select(*[F.col(k).alias(f"site_{k}") for k in levels], F.col("rate").alias("site_rate"))
-    joined = docs.join(sites, [F.col(k).eqNullSafe(F.col(f"site_{k}")) for k in levels])
+    sites = rates.select(*[F.col(k).alias(f"rated {k}") for k in levels], F.col("rate").alias("site_rate"))
+    joined = docs.join(sites, [F.col(k).eqNullSafe(F.col(f"rated {k}")) for k in levels])
     odds = F.ln(F.col("site_rate") / (1 - F.col("site_rate")))
     return (joined.select(*docs.columns, "site_rate", found.alias("quality_evidence"))
             .withColumn("quality", 1 / (1 + F.exp(-F.col("quality_evidence") - odds))))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """The documents whose probability of good text is at least ``min_probability``, as they are."""
-    return score_quality(docs, labels).where(F.col("quality") >= min_probability).select(*docs.columns)
+    """The documents whose probability of good text is at least ``min_probability``, with all their columns as they are."""
+    apart, together = set_apart(docs, "doc_id", "text", *SITE_LEVELS)
+    return together(score_quality(apart, labels).where(F.col("quality") >= min_probability))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvane.llm.crf import Chain, LinearChain
-from tickvane.llm.words import free_batches, small_batches
+from tickvane.llm.words import free_batches, set_apart, small_batches
 
 # Known forms: kind, pattern, the group that holds the secret, and the least length of that group.
 PATTERNS = (
@@ -26,7 +26,8 @@ PATTERNS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
-KINDS = (*(kind for kind, *_ in PATTERNS), "tagged")
+# What a known value goes on with, and what only the tagger finds.
+KINDS = (*(kind for kind, *_ in PATTERNS), "rest", "tagged")
 # Lower-case parts that a text with an assignment must contain.
 KEYWORDS = ("passw", "secret", "token", "api")
 TAGS = ("outside", "begin", "inside")
@@ -189,6 +190,18 @@ class TokenTagger:
         return found
 
 
+def overlapping(tokens: list[tuple[int, int]], spans: list[tuple[int, int]]) -> set[int]:
+    """The numbers of the tokens that share a character with any span; tokens are in order."""
+    spans, found, reach, next_span = sorted(spans), set(), 0, 0
+    for i, (start, stop) in enumerate(tokens):
+        while next_span < len(spans) and spans[next_span][0] < stop:
+            reach = max(reach, spans[next_span][1])
+            next_span += 1
+        if start < reach:
+            found.add(i)
+    return found
+
+
 def respelled(value: str) -> str:
     """A value of a secret's kind that has no digit, of 10 to 40 characters."""
     pick = zlib.crc32(value.encode("utf-8", "replace"))
@@ -213,7 +226,7 @@ def _training_rows(texts: pd.Series, langs: pd.Series) -> pd.Series:
             kind = file_features(text, lang)
             found = list(TOKEN.finditer(text))
             tokens = [m[0] for m in found]
-            secret = {i for i, m in enumerate(found) if any(a < m.end() and m.start() < b for a, b in known)} if known else set()
+            secret = overlapping([m.span() for m in found], known)
             chosen = {j for i, t in enumerate(tokens) if i in secret or DIGIT.search(t)
                       for j in range(max(0, i - 1), min(len(tokens), i + 2))}
             if pick % STRETCH_EVERY == 0 and tokens:
@@ -250,7 +263,7 @@ def train_tagger(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> TokenTag
 def find_secrets(text: str | None, lang: str | None, tagger: TokenTagger) -> list[tuple[str, int, int, int]]:
     """Secrets of known form, and tagged ones that are not wholly within one of them, in order.
 
-    An assigned value that goes on after its known part is tagged up to its end. What
+    An assigned value that goes on after its known part is given up to its end too. What
     else stands in the same token, such as the next field of a JSON object, is not part of it.
     """
     text = text or ""
@@ -263,19 +276,28 @@ def find_secrets(text: str | None, lang: str | None, tagger: TokenTagger) -> lis
             rest = rest if quoted else rest.rstrip(EDGES)
             assigned.append((value, stop + len(rest)))
             if rest:
-                found.append(("tagged", value, value, stop + len(rest)))
+                found.append(("rest", value, value, stop + len(rest)))
     tags = tagger.tags(text, lang)
+    assigned.sort()
     spans: list[list[int]] = []
+    next_value = 0
     for i, m in enumerate(TOKEN.finditer(text) if tags else ()):
+        first = next_value  # values hold no white space, so each lies within one token
+        while next_value < len(assigned) and assigned[next_value][0] < m.end():
+            next_value += 1
         if i in tags:
             start, stop, _ = value_place(m[0])
-            places = [p for p in assigned if p[0] < m.end() and m.start() < p[1]] or [(m.start() + start, m.start() + stop)]
+            places = assigned[first:next_value] or [(m.start() + start, m.start() + stop)]
             if tags[i] == 2 and i - 1 in tags:
                 spans[-1][1] = places[-1][1]
             else:
                 spans += map(list, places)
-    for start, stop in spans:
-        if start < stop and not any(s[1] <= start and stop <= s[3] for s in found):
+    known, reach, covered = sorted((s[1], s[3]) for s in found), 0, 0
+    for start, stop in sorted(map(tuple, spans)):
+        while covered < len(known) and known[covered][0] <= start:
+            reach = max(reach, known[covered][1])
+            covered += 1
+        if start < stop and stop > reach:
             found.append(("tagged", start, start, stop))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -303,7 +325,7 @@ def scan_secrets(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFram
 
 
 def mask_secrets(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
-    """``docs`` with every secret replaced by a mask, and ``n_chars`` set anew there. All documents stay."""
+    """``docs`` with every secret replaced by a mask, and ``n_chars`` set anew there. All documents and columns stay."""
     tagger = train_tagger(docs, max_docs)
 
     @F.pandas_udf("string")
@@ -320,6 +342,7 @@ def mask_secrets(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFram
             out.append("".join([*kept, text[last:]]) if kept else None)
         return pd.Series(out, dtype=object)
 
-    masked = docs.withColumn("masked", run("text", "lang"))
-    return (masked.withColumn("n_chars", F.coalesce(F.length("masked"), F.col("n_chars")))
-            .withColumn("text", F.coalesce("masked", "text")).select(*docs.columns))
+    apart, together = set_apart(docs, "text", "lang", "n_chars")
+    masked = apart.withColumn("masked", run("text", "lang"))
+    return together(masked.withColumn("n_chars", F.coalesce(F.length("masked"), F.col("n_chars")))
+                    .withColumn("text", F.coalesce("masked", "text")))

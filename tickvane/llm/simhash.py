@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.llm.words import free_batches, materialised, small_batches
+from tickvane.llm.words import free_batches, materialised, set_apart, small_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -197,6 +197,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     Rows without a ``doc_id`` come last. Of rows with the same id a hash of the text
     decides, and of rows with the same text too, the smallest by all columns stays.
     """
+    docs, together = set_apart(docs, "doc_id", "text")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     text_hash = F.xxhash64("text").alias("text_hash")
     own = materialised(small_batches(docs).select("doc_id", text_hash, fingerprint_column(F.col("text"), shingle_words)
                                                   .alias("fingerprint")), "fingerprints")
@@ -211,9 +213,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
         F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), F.col("kept").isNotNull().alias("repeated")),
         "near-copies")
     same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("text") == F.col("marked_hash"))
-    once = docs.join(marked, same, "left_anti").select(*docs.columns)
+    once = docs.join(marked, same, "left_anti")
     repeated = marked.where("repeated")
     if repeated.isEmpty():
-        return once
-    least = docs.join(repeated, same).groupBy("marked_id", "marked_hash").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return once.union(least.select("row.*"))
+        return together(once)
+    least = docs.join(repeated, same).groupBy("marked_id", "marked_hash").agg(F.min(F.struct(*columns)).alias("row"))
+    return together(once.union(least.select("row.*")))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickvane.session import run_folder
 
@@ -33,6 +36,16 @@ def small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def set_apart(docs: DataFrame, *read: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but those ``read`` under names that no operator uses, and the way back.
+
+    So columns of any name pass through a step that adds its own.
+    """
+    names = {c: c if c in read else f"kept column {i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]),
+            lambda df: df.select(*[F.col(f"`{n}`").alias(c) for c, n in names.items()]))
+
+
 def free_batches() -> None:
     """Give the memory of column batches that a Python worker has finished back to the system."""
     pa.default_memory_pool().release_unused()
