@@ -10,7 +10,7 @@ from tickvane.plans import ingest_jobs, market_jobs, news_jobs, series_jobs, str
 MODULES = [market_jobs, news_jobs, series_jobs, ingest_jobs, text_jobs, study_jobs]
 STREAMS = {"stream_forecasts": "STREAM_FORECASTS_SQL", "stream_to_stores": "STREAM_TO_STORES_SQL",
            "stream_daily_snapshot": "STREAM_DAILY_SNAPSHOT_SQL", "stream_trade_dedup": "STREAM_TRADE_DEDUP_SQL",
-           "stream_warm_start": "STREAM_WARM_START_SQL"}
+           "stream_warm_start": "STREAM_WARM_START_SQL", "stream_waiting_news": "STREAM_WAITING_NEWS_SQL"}
 
 
 def _cases():

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickvane.functions.keys import exact_sum, time_id_key
 from tickvane.functions.timeparse import utc_day
-from tickvane.operators.bars import bar_end
+from tickvane.operators import models, series
+from tickvane.operators.bars import bar_end, trade_bars
 from tickvane.operators.common import distinct_trades
 from tickvane.operators.quality import running_max_before
 
@@ -49,3 +50,22 @@ def reconcile_stores(compared: DataFrame) -> DataFrame:
         F.count_if(F.col("archived") & F.col("served")).alias("in_both"),
         F.count_if(~F.col("served")).alias("only_archive"), F.count_if(~F.col("archived")).alias("only_serving"))
         .filter("only_archive + only_serving > 0"))
+
+
+def missing_forecasts(trades: DataFrame, forecasts: DataFrame, weights: list[float], horizon_days: int = 7) -> DataFrame:
+    """Forecasts for traded bars that were never forecast, from their symbol's last prices (as many as ``weights``).
+
+    Stored and missing bars together are one series per symbol. A bar too early in it to
+    have a full window gives no row. ``forecast_id`` follows from the bar, so computing a
+    forecast again gives the same one.
+    """
+    key = ["symbol", "ts", "trade_date"]
+    stored = forecasts.groupBy(*key).agg(F.max_by("price", "forecast_id").alias("price"))
+    missing = trade_bars(trades).join(stored, key, "left_anti")
+    both = (stored.select(*key, "price", F.lit(None).cast("double").alias("volume"), F.lit(False).alias("missing"))
+            .unionByName(missing.select(*key, "price", "volume", F.lit(True).alias("missing"))))
+    windows = series.trailing_windows(both, len(weights), keep=("price", "volume", "missing")).filter("missing")
+    prices = [F.col(f"p{i}") for i in range(1, len(weights) + 1)]
+    return windows.select(F.xxhash64(*key).alias("forecast_id"), *key, "price", "volume",
+                          (F.col("ts") + F.make_dt_interval(F.lit(horizon_days))).alias("prediction_time"),
+                          models.fixed_weight_forecast(prices, weights).alias("predicted_price"))

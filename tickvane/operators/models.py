@@ -8,8 +8,8 @@ and metrics reach the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizerModel, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -48,17 +48,11 @@ def naive_forecast_metrics(windows: DataFrame, rounded: bool = True) -> DataFram
                                    F.avg(F.abs(err)).alias("mae"))
 
 
-def train_forecaster(windows: DataFrame, kind: str = "linear") -> PipelineModel:
-    """Fit the next scaled close from the seven previous ones under squared error (pooled over symbols)."""
+def train_forecaster(windows: DataFrame) -> PipelineModel:
+    """Fit the next scaled close from the seven previous ones by least squares (pooled over symbols)."""
     train = windows.filter(F.col("split") == "train")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    if kind == "gbt":
-        from pyspark.ml.regression import GBTRegressor
-
-        learner = GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=0)
-    else:
-        learner = LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0)
-    return Pipeline(stages=[assembler, learner]).fit(train)
+    learner = LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner]).fit(train)
 
 
 def score_forecasts(windows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -100,35 +94,43 @@ def sentiment_features(vocabulary: list[str], input_col: str = "terms") -> Count
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=input_col, outputCol="features")
 
 
-def train_sentiment(train: DataFrame, vocabulary: list[str], max_iter: int = 100, reg: float = 0.01,
-                    kind: str = "logistic", hidden: tuple[int, ...] = (64,)) -> PipelineModel:
-    """Three-class classifier on n-gram counts of cleaned text.
-
-    ``logistic``: multinomial logistic regression (L-BFGS). ``mlp``: a
-    feed-forward network with ``hidden`` sigmoid layers and a softmax output.
-    """
+def train_sentiment(train: DataFrame, vocabulary: list[str], max_iter: int = 100, reg: float = 0.01) -> PipelineModel:
+    """Three-class multinomial logistic regression on n-gram counts of cleaned text."""
     data = train.withColumn("terms", terms("cleaned"))
     cv = sentiment_features(vocabulary)
-    if kind == "mlp":
-        from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-        lr = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, seed=0,
-                                            layers=[len(vocabulary), *hidden, 3])
-    else:
-        lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter,
-                                regParam=reg, elasticNetParam=0.0, standardization=False)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=max_iter,
+                            regParam=reg, elasticNetParam=0.0, standardization=False)
     feats = cv.transform(data).cache()
     model = lr.fit(feats)
     feats.unpersist()
     return PipelineModel(stages=[cv, model])
 
 
+def train_sentiment_network(train: DataFrame, vocabulary: list[str], selected: int = 150, hidden: tuple[int, int] = (16, 8),
+                            max_iter: int = 60, seed: int = 0) -> PipelineModel:
+    """Three-class feed-forward network with two hidden layers on n-gram counts of cleaned text.
+
+    The network's input is dense, so it sees only the ``selected`` n-grams that depend
+    most on the label (chi-squared test on the training rows).
+    """
+    cv = sentiment_features(vocabulary)
+    feats = cv.transform(train.withColumn("terms", terms("cleaned"))).cache()
+    chooser = UnivariateFeatureSelector(featuresCol="features", outputCol="chosen", labelCol="label", selectionMode="numTopFeatures")
+    chooser = chooser.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(min(selected, len(vocabulary)))
+    choice = chooser.fit(feats)
+    network = MultilayerPerceptronClassifier(featuresCol="chosen", labelCol="label", maxIter=max_iter, seed=seed,
+                                             layers=[len(choice.selectedFeatures), *hidden, 3])
+    model = network.fit(choice.transform(feats))
+    feats.unpersist()
+    return PipelineModel(stages=[cv, choice, model])
+
+
 def predict_sentiment(df: DataFrame, model: PipelineModel, cleaned: str = "cleaned") -> DataFrame:
     """Class scores and the decoded label (arg-max, lowest index on ties) for each row."""
     scored = model.transform(df.withColumn("terms", terms(cleaned)))
     probs = vector_to_array("probability")
     return (scored.withColumn("scores", probs).withColumn("predicted", decode_sentiment(F.col("scores")))
-            .drop("terms", "features", "rawPrediction", "probability"))
+            .drop("terms", "features", "chosen", "rawPrediction", "probability"))
 
 
 def classification_metrics(df: DataFrame, truth: str, predicted: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tickvane.functions.keys import time_id_key
 from tickvane.functions.timeparse import in_range, local_time, parse_day_bounds, utc_day
 from tickvane.operators.common import distinct_articles
 from tickvane.operators.prices import first_forecast_of_day
+from tickvane.operators.text import Lexicon, kept_token_rows
 
 TRACKED_SYMBOL = "KORVA:ZEN-USD"
 
@@ -182,3 +183,46 @@ def source_week_sentiment(articles: DataFrame) -> DataFrame:
          .agg(F.count_if(s.eqNullSafe("Positive")).alias("pos"), F.count_if(s.eqNullSafe("Negative")).alias("neg"),
               F.count_if(~s.eqNullSafe("Positive") & ~s.eqNullSafe("Negative")).alias("neu")))
     return c.withColumn("ratio", sentiment_ratio("pos", "neg", "neu"))
+
+
+def trending_terms(articles: DataFrame, lex: Lexicon, top: int = 20, weeks_before: int = 4) -> DataFrame:
+    """Per week (from Monday, UTC) the words and pairs of words whose share of articles gained most.
+
+    ``share`` of the week's articles is compared with ``share_before`` of the
+    ``weeks_before`` weeks before it, taken together; weeks with no articles before them
+    give no rows. Each stored article counts once, and once per term. Stop words and
+    signs are left out, and no pair spans title and description. Ties go by term.
+    """
+    identity = ["title", "date_time", "source", F.sha2("description", 256).alias("hash")]
+    once = (articles.filter("date_time IS NOT NULL").groupBy(*identity)
+            .agg(F.min("news_id").alias("news_id"), F.any_value("description").alias("description")))
+    week = F.to_date(F.date_trunc("week", "date_time"))
+    parts = once.select(week.alias("week"), F.explode(F.array(
+        F.struct((F.col("news_id") * 2).alias("part"), F.col("title").alias("text")),
+        F.struct((F.col("news_id") * 2 + 1).alias("part"), F.col("description").alias("text")))).alias("p")).select("week", "p.*")
+    kept = kept_token_rows(parts, lex, key="part").withColumn("token", F.lower("token"))
+    following = F.lead("token").over(Window.partitionBy("part").orderBy("pos"))
+    named = (kept.withColumn("next", following)
+             .select(F.floor(F.col("part") / 2).alias("news_id"),
+                     F.explode(F.array_compact(F.array("token", F.concat("token", F.lit(" "), "next")))).alias("term")))
+    weeks = once.select("news_id", week.alias("week"))
+    counts = named.select("news_id", "term").distinct().join(weeks, "news_id").groupBy("week", "term").agg(F.count("*").alias("n"))
+    return gains(counts, weeks.groupBy("week").agg(F.count("*").alias("total")), top, weeks_before)
+
+
+def gains(counts: DataFrame, totals: DataFrame, top: int, weeks_before: int) -> DataFrame:
+    """The ``top`` terms of each week by growth of their share, compared as whole numbers so that equal gains tie."""
+    shifts = F.explode(F.sequence(F.lit(0), F.lit(weeks_before)))
+
+    def with_past(rows: DataFrame, value: str, *keys: str) -> DataFrame:
+        moved = rows.withColumn("shift", shifts).withColumn("week", F.date_add("week", F.col("shift") * 7))
+        now = F.coalesce(F.sum(F.when(F.col("shift") == 0, F.col(value))), F.lit(0))
+        before = F.coalesce(F.sum(F.when(F.col("shift") > 0, F.col(value))), F.lit(0))
+        return moved.groupBy("week", *keys).agg(now.alias(value), before.alias(f"{value}_before")).filter(F.col(value) > 0)
+
+    joined = with_past(counts, "n", "term").join(F.broadcast(with_past(totals, "total").filter("total_before > 0")), "week")
+    gain = F.col("n") * F.col("total_before") - F.col("n_before") * F.col("total")
+    place = F.row_number().over(Window.partitionBy("week").orderBy(F.col("gain").desc(), "term"))
+    return (joined.withColumn("gain", gain).filter("gain > 0").withColumn("place", place).filter(F.col("place") <= top)
+            .select("week", F.col("place").cast("int").alias("place"), "term", F.col("n").alias("articles"),
+                    (F.col("n") / F.col("total")).alias("share"), (F.col("n_before") / F.col("total_before")).alias("share_before")))

@@ -61,7 +61,10 @@ def _is_word(t: Column) -> Column:
 
 
 def clean_text(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no", out: str = "cleaned") -> DataFrame:
-    """Tokenize, drop stop words and punctuation, lemmatize, and join with single spaces."""
+    """Tokenize, drop stop words and punctuation, lemmatize, and join with single spaces.
+
+    ``key`` must be unique: rows that share one would share their words.
+    """
     long = lemmatized_tokens(df.select(key, text), lex, text, key)
     joined = (long.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("_l"))
               .select(key, F.array_join(F.col("_l.lemma"), " ").alias(out)))

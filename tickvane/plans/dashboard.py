@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.functions.keys import bar_key, exact_sum, time_id_key
+from tickvane.functions.keys import bar_key, time_id_key
 from tickvane.functions.sentiment import sentiment_ratio
 from tickvane.functions.timeparse import in_range, parse_day_bounds
 from tickvane.operators.common import distinct_articles, distinct_bars
@@ -55,11 +55,14 @@ def market_dashboard(forecasts: DataFrame, articles: DataFrame, start: str, end:
 
 
 def headline_metrics(forecasts: DataFrame, articles: DataFrame, start: str, end: str) -> DataFrame:
-    """Per symbol with a bar in range: article count, volume (exact, 4 places), last price, last forecast."""
+    """Per symbol with a bar in range: article count, volume (exact, 4 places), last price, last forecast.
+
+    Volumes count to ten places; their sum is rounded as a decimal.
+    """
     lo, hi = parse_day_bounds(start, end)
     in_ts = forecasts.filter(in_range("ts", lo, hi))
     vol = (distinct_bars(in_ts).groupBy("symbol")
-           .agg(exact_sum("volume").alias("v")))
+           .agg(F.sum(F.col("volume").try_cast("decimal(38,10)")).alias("v")))
     # Rows of one bar share its price, so the latest bar by (ts, trade_date) gives the last price.
     last = in_ts.groupBy("symbol").agg(F.max_by("price", bar_key()).alias("last_price"))
     target = (forecasts.filter(in_range("prediction_time", lo, hi)).groupBy("symbol")

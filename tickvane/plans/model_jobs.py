@@ -155,3 +155,15 @@ def run_walk_forward_retraining(spark: SparkSession, root: str) -> DataFrame:
     from tickvane.operators import series, walkforward
 
     return walkforward.walk_forward(series.daily_closes(read_table(spark, root, "price_history")))
+
+
+def run_choose_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """The linear sentiment classifier against the network; the better one, loaded from the store, labels the news."""
+    work = run_folder(spark, "choose-sentiment-model")
+    found = retraining.sentiment_candidates(spark, root, work)
+    served = next(f for f in found if f["served"])
+    model, _ = load_model(spark, served["path"], with_stats=False)
+    lex = text.load_lexicon(read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas"))
+    retraining.score_articles(spark, root, model, lex).write.parquet(f"{work}/labelled-news")
+    return spark.createDataFrame([(f["model"], f["n_test"], f["accuracy"], f["macro_f1"], f["served"]) for f in found],
+                                 "model STRING, n_test BIGINT, accuracy DOUBLE, macro_f1 DOUBLE, served BOOLEAN")

@@ -44,11 +44,10 @@ def prepare_windows(history: DataFrame, min_days: int | None = series.MIN_STREAK
     return windows, stats
 
 
-def fit_and_evaluate(spark: SparkSession, windows: DataFrame, stats: DataFrame, model_root: str,
-                     kind: str = "linear"):
+def fit_and_evaluate(spark: SparkSession, windows: DataFrame, stats: DataFrame, model_root: str):
     """Fit, score the test windows and save the model with its statistics. Returns (model, report, path, run_id)."""
     windows = windows.persist()
-    model = models.train_forecaster(windows, kind)
+    model = models.train_forecaster(windows)
     scored = models.score_forecasts(windows.filter(F.col("split") == "test"), model)
     report = models.forecaster_report(scored)
     run_id = new_run_id()
@@ -167,6 +166,29 @@ def train_sentiment_model(spark: SparkSession, root: str, vocab_size: int = text
     return model, docs.filter(F.col("split") == "test"), terms
 
 
+def sentiment_candidates(spark: SparkSession, root: str, work: str, vocab_size: int = text.VOCAB_SIZE) -> list[dict]:
+    """A linear classifier and a network, trained and tested on the same records; the one to serve is marked.
+
+    Both are saved with their vocabulary and recorded as runs, whose error is what macro F1
+    lacks to 1. The network is served if its macro F1 is greater, else the linear one.
+    """
+    docs = labelled_documents(spark, root).persist()
+    train, test = (docs.filter(F.col("split") == split) for split in ("train", "test"))
+    vocabulary = [r.term for r in text.ngram_vocabulary(train, size=vocab_size).orderBy("idx").collect()]
+    found = []
+    for name, learn in (("linear", models.train_sentiment), ("network", models.train_sentiment_network)):
+        model, run_id = learn(train, vocabulary), new_run_id()
+        path = save_model(model, None, f"{work}/models", run_id)
+        report = sentiment_report(model, test).first()
+        error = None if report.macro_f1 is None else 1 - report.macro_f1
+        record_run(spark, f"{work}/runs", run_id, path, {"rmse": error}, train.count(), dataset="sentiment")
+        found.append({"model": name, "n_test": report.n_test or 0, "accuracy": report.accuracy, "macro_f1": report.macro_f1, "path": path})
+    docs.unpersist()
+    scores = [f["macro_f1"] for f in found]
+    served = int(None not in scores and scores[1] > scores[0])
+    return [f | {"served": i == served} for i, f in enumerate(found)]
+
+
 def sentiment_report(model, test: DataFrame) -> DataFrame:
     """n_test, accuracy and macro F1 of the model on the test rows."""
     pred = models.predict_sentiment(test, model)

@@ -23,8 +23,8 @@ from tickvane.sources.json_messages import archive_json, parse_archive_lines, pa
 from tickvane.sources.tables import read_table
 from tickvane.streaming import bars as sbars
 from tickvane.streaming import forecasts as sfc
-from tickvane.streaming import ingest, news, retrained, snapshot
-from tickvane.streaming.common import feed_in_order, run_available
+from tickvane.streaming import ingest, news, retrained, revisions, snapshot, topics, waiting
+from tickvane.streaming.common import add_chunk, feed_in_order, file_stream, ordered_chunks, run_available, write_batch
 
 CHUNKS = 4
 
@@ -165,7 +165,6 @@ def run_stream_bar_topic(spark: SparkSession, root: str) -> DataFrame:
     from tickvane.functions.timeparse import parse_iso_instant
     from tickvane.schemas import BAR_MESSAGE
     from tickvane.sources.json_messages import bar_message_json
-    from tickvane.streaming import topics
 
     work = run_folder(spark, "stream-bar-topic")
     topic, serving, archive = f"{work}/bar-topic", f"{work}/serving", f"{work}/archive"
@@ -323,3 +322,78 @@ def run_stream_retrained_forecasts(spark: SparkSession, root: str, train_at: lis
     feed_in_order(spark, messages, "place", f"{work}/source", chunks, lambda stream: run_available(lambda: start(stream)))
     return stores.read_or_empty(spark, f"{work}/forecasts", retrained.FORECASTS).select(
         "msg_offset", "symbol", "ts", "price", "prediction_time", "predicted_price", "run", "run_rmse")
+
+
+def run_stream_bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Live bars that correct themselves: the last published revision of every bar, read back from the topic."""
+    work = run_folder(spark, "stream-bar-revisions")
+
+    def start(stream):
+        found = revisions.stream_bar_revisions(stream)
+        return topics.write_topic(found, revisions.revision_json(found), f"{work}/topic", f"{work}/checkpoint")
+
+    _feed(spark, read_table(spark, root, "trades"), "trade_id", work, start)
+    return revisions.last_revisions(spark.read.text(f"{work}/topic"))
+
+
+def run_stream_waiting_news(spark: SparkSession, root: str) -> DataFrame:
+    """Live news held until its price move is known, then adjusted, released once and stored.
+
+    Both tables arrive in parts in time order, and the stream restarts between parts.
+    At the end a clock row in each stream lets the waiting time of what is still held pass.
+    """
+    work = run_folder(spark, "stream-waiting-news")
+    tables = {"articles": (read_table(spark, root, "articles"), "retrieved_at"),
+              "forecasts": (read_table(spark, root, "forecasts"), "ts")}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        released = batch.persist()
+        write_batch(released, f"{work}/released", batch_id)
+        landed = spark.read.schema(tables["articles"][0].schema).option("recursiveFileLookup", "true").parquet(f"{work}/articles")
+        whole = landed.drop("sentiment").join(released.select("news_id", "sentiment"), "news_id").dropDuplicates(["news_id"])
+        stores.merge_news(spark, whole, f"{work}/news")
+        released.unpersist()
+
+    def start():
+        articles, forecasts = (file_stream(spark, t.schema, f"{work}/{name}") for name, (t, _) in tables.items())
+        return (waiting.stream_waiting_news(articles, forecasts).writeStream.foreachBatch(write)
+                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+
+    parts = {name: ordered_chunks(t.withColumn("place", F.unix_micros(time)), "place", CHUNKS) for name, (t, time) in tables.items()}
+    for i in range(max(map(len, parts.values()))):
+        for name, chunks in parts.items():
+            if i < len(chunks):
+                add_chunk(chunks[i].drop("place"), f"{work}/{name}", i)
+        run_available(start)
+    end = max((t.agg(F.max(time)).first()[0] for t, time in tables.values()), key=lambda m: (m is not None, m))
+    if end is not None:
+        for name, (t, time) in tables.items():
+            clock = F.lit(end) + F.make_dt_interval(F.lit(waiting.MAX_WAIT_DAYS + 1))
+            row = [clock.alias(c) if c == time else F.lit(None).cast(t.schema[c].dataType).alias(c) for c in t.columns]
+            add_chunk(spark.range(1).select(*row), f"{work}/{name}", CHUNKS)
+        run_available(start)
+    once = stores.read_or_empty(spark, f"{work}/released", "news_id BIGINT, released_at TIMESTAMP, move DOUBLE, "
+                                                           "probability DOUBLE, sentiment STRING")
+    return once.select("news_id", "released_at", "move", "probability", "sentiment").distinct()
+
+
+STREAM_WAITING_NEWS_SQL = """
+WITH a AS (SELECT DISTINCT news_id, date_time, retrieved_at, sentiment FROM articles),
+f AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, min(ts) AS ts, arg_min(predicted_price, (ts, forecast_id)) AS price
+      FROM forecasts WHERE symbol = 'KORVA:ZEN-USD' GROUP BY 1),
+j AS (SELECT a.*, greatest(a.retrieved_at, d.ts, n.ts) AS known, n.price - d.price AS step,
+             d.ts IS NOT NULL AND n.ts IS NOT NULL
+               AND greatest(a.retrieved_at, d.ts, n.ts) <= a.retrieved_at + INTERVAL 2 DAY AS adjusted
+      FROM a LEFT JOIN f d ON d.day = CAST(a.date_time AT TIME ZONE 'UTC' AS DATE)
+             LEFT JOIN f n ON n.day = CAST(a.date_time AT TIME ZONE 'UTC' AS DATE) + 1),
+m AS (SELECT news_id, sentiment, CASE WHEN adjusted THEN step END AS move,
+             CASE WHEN date_time IS NULL THEN retrieved_at WHEN adjusted THEN known ELSE retrieved_at + INTERVAL 2 DAY END AS released_at
+      FROM j),
+p AS (SELECT *, CASE WHEN move > 0 THEN move / 5983.2 * 1.25 WHEN move < 0 THEN move / 5643.4 * 1.25 ELSE 0.0 END AS probability,
+             CAST(('0x' || substr(md5('adjust:' || news_id), 1, 8)) AS BIGINT) / 4294967296.0 AS draw FROM m)
+SELECT news_id, released_at, move, probability,
+       CASE WHEN draw < abs(probability) AND probability > 0 AND sentiment IN ('Negative', 'Neutral') THEN 'Positive'
+            WHEN draw < abs(probability) AND probability < 0 AND sentiment IN ('Neutral', 'Positive') THEN 'Negative'
+            ELSE sentiment END AS sentiment
+FROM p
+"""

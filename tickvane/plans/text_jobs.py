@@ -84,6 +84,7 @@ def run_random_split(spark: SparkSession, root: str) -> DataFrame:
 
 _TOK = r"[\p{L}\p{N}][\p{L}\p{N}']*|[^\p{L}\p{N}\t\n\x0B\f\r\x{85}\p{Z}]"
 _TOK_LITERAL = _TOK.replace("'", "''")
+TOKEN_LITERAL = f"'{_TOK_LITERAL}'"
 _TOKENS = (
     "SELECT line_no, unnest(t) AS token, CAST(unnest(range(len(t))) AS INTEGER) AS pos "
     "FROM (SELECT line_no, regexp_extract_all(coalesce(text, ''), '" + _TOK_LITERAL + "') AS t FROM labelled_text)")

@@ -19,9 +19,10 @@ def score_batch(batch: DataFrame, forecasts: DataFrame, model, lex: text.Lexicon
     """One batch of articles with predicted and adjusted labels.
 
     Articles need a description and a parseable publication time to be scored;
-    the others keep their stored label. The move comes from the forecasts
-    stored so far.
+    the others have no label. The move comes from the forecasts stored so far.
+    Rows that a replay repeats are scored once.
     """
+    batch = batch.distinct()
     ok = F.col("description").isNotNull() & F.col("date_time").isNotNull()
     good = batch.filter(ok)
     first, last = good.agg(F.min("date_time"), F.max("date_time")).first()
@@ -33,7 +34,7 @@ def score_batch(batch: DataFrame, forecasts: DataFrame, model, lex: text.Lexicon
     scored = (with_moves(pred, forecasts, symbol)
               .withColumn("sentiment", adjust_sentiment("predicted", "p", F.col("news_id")))
               .select(*batch.columns))
-    return scored.unionByName(batch.filter(~ok))
+    return scored.unionByName(batch.filter(~ok).withColumn("sentiment", F.lit(None).cast("string")))
 
 
 def stream_news_sentiment(articles: DataFrame, read_forecasts: Callable[[], DataFrame],
