@@ -12,6 +12,8 @@ LATE_MINUTES = 10
 
 
 ROWS_PER_BLOCK = 1_000_000
+# The bounds of blocks are literals in the plan, so their number stays limited and blocks grow beyond it.
+MAX_BLOCKS = 10_000
 
 
 def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
@@ -25,7 +27,7 @@ def running_max_before(df: DataFrame, order: str, value: str, blocks: int,
     prefix-maximised over the blocks and combined with the running maximum inside
     the block.
     """
-    n_blocks = max(1, blocks, -(-df.count() // rows_per_block))
+    n_blocks = min(MAX_BLOCKS, max(1, blocks, -(-df.count() // rows_per_block)))
     b = df.withColumn("_block", block_number(F.col(order), balanced_bounds(df, order, n_blocks)))
     prefix = (b.groupBy(*by, "_block").agg(F.max(value).alias("_bmax"))
               .select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_block").alias("_own"),

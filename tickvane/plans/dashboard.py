@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickvane.functions.keys import bar_key, time_id_key
+from tickvane.functions.keys import bar_key, exact_sum, time_id_key
 from tickvane.functions.sentiment import sentiment_ratio
-from tickvane.functions.timeparse import in_range, parse_day_bounds
-from tickvane.operators.common import distinct_articles, distinct_bars
+from tickvane.functions.timeparse import in_range, parse_day_bounds, utc_day
+from tickvane.operators.common import broadcast_if_small, distinct_articles, distinct_bars
 from tickvane.operators.news import TRACKED_SYMBOL, sentiment_day_counts
 from tickvane.operators.prices import daily_close, forecast_by_target_day
 
@@ -54,6 +54,25 @@ def market_dashboard(forecasts: DataFrame, articles: DataFrame, start: str, end:
             .withColumn("ratio", sentiment_ratio("pos", "neg", "neu")))
 
 
+def whole_dashboard(bars: DataFrame, forecasts: DataFrame, news: DataFrame) -> DataFrame:
+    """One row per symbol with bars and day on which it has a bar or a forecast's target, or on which any article appeared.
+
+    ``close`` and ``volume`` are the day's last price and total; ``forecast`` is the earliest
+    made of those that target the day; ``news``, ``pos``, ``neg`` and ``neu`` count its articles
+    and their labels. All days that occur are listed.
+    """
+    actual = bars.groupBy("symbol", utc_day("ts").alias("day")).agg(F.max_by("price", bar_key()).alias("close"),
+                                                                   exact_sum("volume").alias("volume"))
+    target = forecasts.groupBy("symbol", utc_day("prediction_time").alias("day")).agg(F.min_by("predicted_price", bar_key()).alias("forecast"))
+    labels = [F.count_if(F.col("sentiment") == label).alias(name) for name, label in (("pos", "Positive"), ("neg", "Negative"), ("neu", "Neutral"))]
+    daily = broadcast_if_small(news.groupBy(utc_day("date_time").alias("day")).agg(F.count("*").alias("news"), *labels))
+    axis = (bars.select("symbol").distinct().crossJoin(daily.select("day"))  # symbols by days: as many rows as the dashboard has
+            .union(actual.select("symbol", "day")).union(target.select("symbol", "day")).distinct())
+    joined = axis.join(actual, ["symbol", "day"], "left").join(target, ["symbol", "day"], "left").join(daily, "day", "left")
+    return (joined.select("symbol", "day", "close", "volume", "forecast", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("news", "pos", "neg", "neu")])
+            .withColumn("ratio", sentiment_ratio("pos", "neg", "neu")))
+
+
 def headline_metrics(forecasts: DataFrame, articles: DataFrame, start: str, end: str) -> DataFrame:
     """Per symbol with a bar in range: article count, volume (exact, 4 places), last price, last forecast.
 

@@ -82,7 +82,11 @@ def run_news_capture_to_store(spark: SparkSession, root: str) -> DataFrame:
 
     Unreadable responses and incomplete articles go to a quarantine with a reason.
     """
-    work = run_folder(spark, "news-capture")
+    return capture_news(spark, root, read_table(spark, root, "forecasts"), run_folder(spark, "news-capture"))
+
+
+def capture_news(spark: SparkSession, root: str, forecasts: DataFrame, work: str) -> DataFrame:
+    """The news table under ``work`` from captured responses, with labels adjusted by the moves of ``forecasts``."""
     articles, rejected = parse_news_responses(read_table(spark, root, "news_responses"))
     missing = F.when(F.col("description").isNull(), "no description").when(F.col("date_time").isNull(), "no time")
     (rejected.select("response_id", F.lit(None).cast("int").alias("pos"), "reason")
@@ -96,7 +100,7 @@ def run_news_capture_to_store(spark: SparkSession, root: str) -> DataFrame:
     model, _, _ = retraining.train_sentiment_model(spark, root)
     lex = text.load_lexicon(read_table(spark, root, "lexicon_tags"), read_table(spark, root, "lexicon_lemmas"))
     scored = models.predict_sentiment(text.clean_text(once, lex, text="description", key="article"), model)
-    labelled = with_moves(scored, read_table(spark, root, "forecasts"))
+    labelled = with_moves(scored, forecasts)
     (labelled.select("response_id", "pos", "title", "description", "date_time", "source", "retrieved_at", "copies",
                      adjust_sentiment("predicted", "p", F.col("article")).alias("sentiment"))
      .write.parquet(f"{work}/news"))

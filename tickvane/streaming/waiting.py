@@ -49,9 +49,9 @@ def _release(wait_us: int):
                 for r in rows.itertuples(index=False):
                     sentiment = r.sentiment if isinstance(r.sentiment, str) else None
                     if r.side < 0:
-                        held[r.id] = (r.us, sentiment)
+                        held[int(r.id)] = (int(r.us), sentiment)
                     else:
-                        one = (r.us, r.id, r.price)
+                        one = (int(r.us), int(r.id), float(r.price))
                         first[r.side] = one if first[r.side] is None else min(first[r.side], one)
         watermark = state.getCurrentWatermarkMs() * 1000
         known = max(f[0] for f in first) if None not in first else None
