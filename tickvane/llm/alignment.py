@@ -268,7 +268,7 @@ def link_counts(docs: DataFrame, byte_file: str, piece_file: str, block_bytes: i
         np.maximum.at(most, (keys & np.uint64(0xFFFFFFFF)) % width, totals)
         return [(int(b), int(most[b])) for b in np.flatnonzero(most)]
 
-    answers = materialised(blocks.totals(coded.select("block", "keys", "counts").mapInArrow(question, blocks.ASKED), most_of_each),
+    answers = materialised(blocks.totals(coded.select("block", "keys", "counts").mapInArrow(question, blocks.ASKED), most_of_each, shards),
                            "link-totals")
     most = np.zeros(int(width), np.uint64)
     for b, count in blocks.summed_up(answers, F.max).items():  # at most one entry per B id

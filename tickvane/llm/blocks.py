@@ -77,12 +77,13 @@ def asked_rows(block: int, keys: np.ndarray, counts: np.ndarray, shards: int, ki
                 pa.array([pack(counts[a:b].astype(np.uint32))], pa.binary())], ["kind", "shard", "block", "keys", "counts"])
 
 
-def totals(asked: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+def totals(asked: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list[tuple[int, int]]], ranges: int) -> DataFrame:
     """The total of every key for each block that asked.
 
-    A task holds one range of keys. A frequent key fills no range: each block
-    names it once. ``summarise`` gives ``(part, value)`` pairs from the distinct
-    keys and totals of a range; they stand in the range's first row.
+    There are as many tasks as ``ranges`` of keys, whatever the session's number of
+    partitions. A frequent key fills no range: each block names it once. ``summarise``
+    gives ``(part, value)`` pairs from the distinct keys and totals of a range; they
+    stand in the range's first row.
     """
 
     def add_up(rows: pa.Table) -> pa.Table:
@@ -98,7 +99,7 @@ def totals(asked: DataFrame, summarise: Callable[[np.ndarray, np.ndarray], list[
             "summary": pa.array([summary] + [None] * (len(parts) - 1),
                                 pa.list_(pa.struct([("part", pa.int64()), ("value", pa.int64())])))})
 
-    return asked.groupBy("kind", "shard").applyInArrow(add_up, TOTALS)
+    return asked.repartition(ranges, "kind", "shard").groupBy("kind", "shard").applyInArrow(add_up, TOTALS)
 
 
 def summed_up(answers: DataFrame, how: Callable = F.sum) -> dict[int, int]:
@@ -109,7 +110,10 @@ def summed_up(answers: DataFrame, how: Callable = F.sum) -> dict[int, int]:
 
 def with_totals(coded: DataFrame, answers: DataFrame, score: Callable[[dict, dict[int, np.ndarray]], pa.Table],
                 schema: str) -> DataFrame:
-    """``score`` of every block: it gets the block's row of ``coded`` and the totals of each kind, in ascending order of keys."""
+    """``score`` of every block: it gets the block's row of ``coded`` and the totals of each kind, in ascending order of keys.
+
+    There are as many tasks as blocks.
+    """
 
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         totals: dict[int, list[np.ndarray]] = {}
@@ -117,5 +121,6 @@ def with_totals(coded: DataFrame, answers: DataFrame, score: Callable[[dict, dic
             totals.setdefault(part["kind"], []).append(unpack(part["totals"], np.uint64))
         return score(rows.to_pylist()[0], {kind: np.concatenate(parts) for kind, parts in totals.items()})
 
-    answered = answers.select("kind", "shard", "block", "totals")
-    return coded.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(run, schema)
+    tasks = max(1, coded.count())
+    own, answered = (df.repartition(tasks, "block").groupBy("block") for df in (coded, answers.select("kind", "shard", "block", "totals")))
+    return own.cogroup(answered).applyInArrow(run, schema)

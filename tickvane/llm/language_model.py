@@ -250,7 +250,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, block
                     yield from blocks.asked_rows(row["block"], keys[ascending], counts[ascending], shards, k)
 
     answers = materialised(blocks.totals(
-        coded.mapInArrow(question, blocks.ASKED), lambda keys, totals: [(0, int(np.count_nonzero(totals)))]), "gram-totals")
+        coded.mapInArrow(question, blocks.ASKED), lambda keys, totals: [(0, int(np.count_nonzero(totals)))], order * shards),
+        "gram-totals")
     train_words = blocks.summed_up(answers.where("kind = 0")).get(0, 0)
 
     def score(row: dict, found: dict[int, np.ndarray]) -> pa.Table:
