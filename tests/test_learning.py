@@ -3,7 +3,9 @@
 import math
 import random
 from datetime import date, timedelta
+from functools import partial
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
@@ -36,6 +38,22 @@ def test_settings_are_judged_on_later_years_only(spark, monkeypatch):
     assert all(found[3, y]["error"] < 0.9 * min(found[1, y]["error"], found[1, y]["baseline_error"]) for y in (2021, 2022))
 
 
+def test_tasks_grow_with_the_windows_to_learn_from(spark, monkeypatch):
+    seen = []
+
+    class Learner(GBTRegressor):
+        def _fit(self, dataset):
+            seen.append(dataset.rdd.getNumPartitions())
+            return super()._fit(dataset)
+
+    monkeypatch.setitem(tuning.SETTINGS, 3, partial(Learner, maxIter=1))
+    windows = tuning.archive_moves(planted_closes(spark, 60)).repartition(8)
+    tuning.fit(windows, 3)
+    monkeypatch.setattr(tuning, "WINDOWS_PER_TASK", 30)
+    tuning.fit(windows, 3)
+    assert seen == [1, 4]
+
+
 def test_windows_do_not_span_two_runs_of_days(spark):
     closes = planted_closes(spark, 40).withColumn("streak", (F.dayofyear("day") > 20).cast("int"))
     assert tuning.archive_moves(closes).count() == 2 * (13 + 13)

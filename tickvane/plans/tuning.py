@@ -26,11 +26,13 @@ MOVES = [f"m{i}" for i in range(1, series.WINDOW)]
 SETTINGS: dict[int, Callable] = {
     1: partial(LinearRegression, solver="normal", regParam=0.0),
     2: partial(RandomForestRegressor, numTrees=30, maxDepth=5, seed=0),
-    3: partial(GBTRegressor, maxIter=12, maxDepth=3, stepSize=0.3, seed=0),
-    4: partial(GBTRegressor, maxIter=20, maxDepth=4, stepSize=0.2, seed=0),
+    3: partial(GBTRegressor, maxIter=12, maxDepth=3, stepSize=0.3, seed=0, checkpointInterval=-1),
+    4: partial(GBTRegressor, maxIter=20, maxDepth=4, stepSize=0.2, seed=0, checkpointInterval=-1),
 }
 # Models that are trained at the same time.
-PARALLEL = 4
+PARALLEL = 8
+# Windows that one task boosts trees on. Boosting runs hundreds of short jobs, so on few windows the number of tasks is the cost.
+WINDOWS_PER_TASK = 100_000
 
 
 def archive_moves(closes: DataFrame) -> DataFrame:
@@ -65,7 +67,12 @@ def fit(windows: DataFrame, setting: int) -> tuple[PipelineModel, DataFrame]:
     """One setting's model and the scales it was trained with."""
     scales = move_scales(windows)
     learner = SETTINGS[setting](featuresCol="features", labelCol="move")
-    return Pipeline(stages=[VectorAssembler(inputCols=MOVES, outputCol="features"), learner]).fit(scaled(windows, scales)), scales
+    examples = scaled(windows, scales).select(*MOVES, "move")
+    if isinstance(learner, GBTRegressor):
+        examples = examples.coalesce(windows.count() // WINDOWS_PER_TASK + 1)
+    # Cut off from its plan, which would otherwise travel with every one of the jobs.
+    examples = examples.localCheckpoint()
+    return Pipeline(stages=[VectorAssembler(inputCols=MOVES, outputCol="features"), learner]).fit(examples), scales
 
 
 def forecast_errors(windows: DataFrame, model: PipelineModel, scales: DataFrame) -> tuple[int, float, float]:
@@ -94,8 +101,9 @@ def tune(windows: DataFrame, settings: list[int] = list(SETTINGS), parallel: int
         return {"setting": setting, "year": year, "n_train": sum(n for y, n in counts.items() if y < year), "n_test": n_test,
                 "baseline_error": baseline, "error": error}
 
+    # The longest trainings start first.
     with ThreadPoolExecutor(parallel) as pool:
-        found = list(pool.map(test, [(s, y) for y in years for s in settings]))
+        found = list(pool.map(test, [(s, y) for s in reversed(settings) for y in reversed(years)]))
     windows.unpersist()
     total = {s: sum(f["n_test"] * f["error"] ** 2 for f in found if f["setting"] == s) for s in settings}
     best = min(settings, key=total.__getitem__)
