@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 import numpy as np
 
 from tickvane.operators import archive_studies as st
-from tickvane.operators import summaries
+from tickvane.operators import news, summaries, text
 
 START = datetime(2020, 1, 1, 23, 4, tzinfo=timezone.utc)
 
@@ -133,3 +133,26 @@ def test_daily_summaries_read_only_their_days(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "trades")).filter("ts >= timestamp'2020-01-01'")
     plan = summaries.trade_days(stored)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts" in plan
+
+
+def test_trending_terms_are_counted_in_tasks_that_grow_with_the_news(spark, monkeypatch):
+    first = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    rows = [(i, f"The rally {i % 3}", "Calm of markets" if i % 2 else None, first + timedelta(days=i // 4), "s") for i in range(60)]
+    articles = spark.createDataFrame(rows + rows[:9], "news_id bigint, title string, description string, date_time timestamp, source string")
+    lex = text.load_lexicon(spark.createDataFrame([("the", "DT"), ("of", "IN")], "word string, tag string"),
+                            spark.createDataFrame([], "word string, pos string, lemma string"))
+    whole = news.trending_terms(articles, lex).collect()
+    monkeypatch.setattr(news, "ARTICLES_PER_TASK", 10)
+    small = news.trending_terms(articles, lex)
+    assert whole and sorted(small.collect()) == sorted(whole)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert shuffles and all(", 7), REPARTITION_BY_NUM" in line for line in shuffles)
+
+
+def test_stop_words_are_dropped_without_sorting_token_rows(spark):
+    lex = text.load_lexicon(spark.createDataFrame([("the", "DT"), ("of", "IN")], "word string, tag string"),
+                            spark.createDataFrame([], "word string, pos string, lemma string"))
+    kept = text.kept_token_rows(spark.createDataFrame([(1, "The end, of Days"), (2, None)], "line_no int, text string"), lex)
+    assert [tuple(r) for r in kept.orderBy("pos").collect()] == [(1, 0, "end"), (1, 1, "Days")]
+    assert "Window" not in kept._jdf.queryExecution().executedPlan().toString()

@@ -10,9 +10,11 @@ from tickvane.functions.keys import time_id_key
 from tickvane.functions.timeparse import in_range, local_time, parse_day_bounds, utc_day
 from tickvane.operators.common import distinct_articles
 from tickvane.operators.prices import first_forecast_of_day
-from tickvane.operators.text import Lexicon, kept_token_rows
+from tickvane.operators.text import Lexicon, kept_tokens, with_pairs
 
 TRACKED_SYMBOL = "KORVA:ZEN-USD"
+# Articles whose terms one task counts; more news makes more tasks, not larger ones.
+ARTICLES_PER_TASK = 10_000
 
 
 def articles_in_days(articles: DataFrame, start: str, end: str, *cols: str) -> DataFrame:
@@ -193,21 +195,18 @@ def trending_terms(articles: DataFrame, lex: Lexicon, top: int = 20, weeks_befor
     give no rows. Each stored article counts once, and once per term. Stop words and
     signs are left out, and no pair spans title and description. Ties go by term.
     """
-    identity = ["title", "date_time", "source", F.sha2("description", 256).alias("hash")]
-    once = (articles.filter("date_time IS NOT NULL").groupBy(*identity)
-            .agg(F.min("news_id").alias("news_id"), F.any_value("description").alias("description")))
-    week = F.to_date(F.date_trunc("week", "date_time"))
-    parts = once.select(week.alias("week"), F.explode(F.array(
-        F.struct((F.col("news_id") * 2).alias("part"), F.col("title").alias("text")),
-        F.struct((F.col("news_id") * 2 + 1).alias("part"), F.col("description").alias("text")))).alias("p")).select("week", "p.*")
-    kept = kept_token_rows(parts, lex, key="part").withColumn("token", F.lower("token"))
-    following = F.lead("token").over(Window.partitionBy("part").orderBy("pos"))
-    named = (kept.withColumn("next", following)
-             .select(F.floor(F.col("part") / 2).alias("news_id"),
-                     F.explode(F.array_compact(F.array("token", F.concat("token", F.lit(" "), "next")))).alias("term")))
-    weeks = once.select("news_id", week.alias("week"))
-    counts = named.select("news_id", "term").distinct().join(weeks, "news_id").groupBy("week", "term").agg(F.count("*").alias("n"))
-    return gains(counts, weeks.groupBy("week").agg(F.count("*").alias("total")), top, weeks_before)
+    identity = ["title", "description", "date_time", "source"]
+    tasks = articles.count() // ARTICLES_PER_TASK + 1
+    # Copies of an article share a slice, and slices are counted on their own before terms are brought together.
+    once = (articles.filter("date_time IS NOT NULL").select(*identity, F.pmod(F.xxhash64(*identity), F.lit(tasks)).alias("slice"))
+            .repartition(tasks, "slice").distinct().withColumn("week", F.to_date(F.date_trunc("week", "date_time"))))
+    parts = kept_tokens(once.select("slice", "week", "title", "description"), lex, "title", "description")
+    lowered = parts.withColumns({c: F.transform(c, F.lower) for c in ("title", "description")})
+    named = lowered.select("slice", "week", F.explode(F.array_distinct(F.concat(
+        with_pairs(F.col("title")), with_pairs(F.col("description"))))).alias("term"))
+    counts = (named.groupBy("slice", "week", "term").agg(F.count("*").alias("n"))
+              .repartition(tasks, "term").groupBy("week", "term").agg(F.sum("n").alias("n")))
+    return gains(counts, once.groupBy("week").agg(F.count("*").alias("total")), top, weeks_before)
 
 
 def gains(counts: DataFrame, totals: DataFrame, top: int, weeks_before: int) -> DataFrame:

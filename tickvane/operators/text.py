@@ -1,7 +1,7 @@
 """Text preparation: tokens, stop words, lemmas, n-grams, vocabularies and id sequences.
 
-Tokens and terms are cut per record with built-in functions. Stop words, tags,
-lemmas and word ids are looked up by hash joins of token rows with the lexicons and
+Tokens and terms are cut, and stop words dropped, per record with built-in functions.
+Tags, lemmas and word ids are looked up by hash joins of token rows with the lexicons and
 indexes (broadcast after a size check), and records are put together again by key.
 """
 
@@ -77,12 +77,22 @@ def token_rows(df: DataFrame, key: str, tokens: Column, name: str = "token") ->
     return df.select(key, F.posexplode(tokens).alias("pos", name)).withColumn("pos", F.col("pos").cast("int"))
 
 
+def kept_tokens(df: DataFrame, lex: Lexicon, *texts: str) -> DataFrame:
+    """The columns ``texts`` as arrays of their tokens without stop words and punctuation.
+
+    The stop words come to every row as one array, so no token row is sorted or shuffled.
+    """
+    stop = lex.stop.agg(F.collect_set("_w").alias("_stop"))
+
+    def kept(text: str) -> Column:
+        return F.filter(tokenize(text), lambda t: _is_word(t) & ~F.array_contains("_stop", F.lower(t)))
+
+    return df.crossJoin(F.broadcast(stop)).withColumns({c: kept(c) for c in texts}).drop("_stop")
+
+
 def kept_token_rows(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no") -> DataFrame:
     """Long form of the kept tokens (position among kept tokens)."""
-    toks = token_rows(df, key, tokenize(text)).filter(_is_word(F.col("token")))
-    kept = toks.join(lex.stop, F.lower(F.col("token")) == F.col("_w"), "left_anti")
-    w = Window.partitionBy(key).orderBy("pos")
-    return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+    return token_rows(kept_tokens(df.select(key, text), lex, text), key, F.col(text))
 
 
 def lemmatized_tokens(df: DataFrame, lex: Lexicon, text: str = "text", key: str = "line_no") -> DataFrame:
@@ -97,7 +107,11 @@ def lemmatized_tokens(df: DataFrame, lex: Lexicon, text: str = "text", key: str
 def terms(cleaned: Column | str) -> Column:
     """Unigrams (lower-cased runs of 2+ word characters) followed by bigrams of adjacent unigrams."""
     c = F.col(cleaned) if isinstance(cleaned, str) else cleaned
-    uni = F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(TERM), 0)
+    return with_pairs(F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(TERM), 0))
+
+
+def with_pairs(uni: Column) -> Column:
+    """An array of words followed by all pairs of neighbouring ones, joined by a space."""
     bi = F.zip_with(F.slice(uni, 1, F.greatest(F.size(uni) - 1, F.lit(0))),
                     F.slice(uni, 2, F.greatest(F.size(uni), F.lit(1))),
                     lambda a, b: F.concat(a, F.lit(" "), b))
